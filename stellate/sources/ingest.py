@@ -15,8 +15,16 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType, Timestam
 from stellate.functions.text import col
 
 # CSV options used on read and write: a header line, comma separated, quotes
-# doubled inside quoted values (RFC 4180), so text round-trips exactly.
-CSV_DEFAULTS = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
+# doubled inside quoted values (RFC 4180), and surrounding blanks kept, so text
+# round-trips exactly (an empty field reads back as NULL).
+CSV_DEFAULTS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 TEXT_FORMATS = ("csv", "json", "orc", "parquet")
 
