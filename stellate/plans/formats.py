@@ -13,6 +13,7 @@ from stellate.functions.parsing import parse_date, parse_timestamp, to_double, t
 from stellate.functions.text import clean, col, has_text
 from stellate.operators import profiles
 from stellate.operators.inference import auto_format, convert_column, infer_types, type_plan
+from stellate.plans import sql_text as sql
 from stellate.plans.common import load_table
 
 
@@ -148,3 +149,79 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column: approximate distinct non-blank values, within a few percent."""
     return profiles.cardinality_estimate(load_table(spark, data_dir, "observations"))
+
+
+# ---- reference SQL (DuckDB) stating the expected results -------------------
+
+_OBS_TEXT_EXCLUDE = ("ingested_at",)
+
+INFERRED_REPORT_TYPES_SQL = f"SELECT * FROM {sql.inferred_types('observations', _OBS_TEXT_EXCLUDE)}"
+
+
+def _shape_profile_sql(table: str, exclude: tuple[str, ...], measures: dict[str, str]) -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE {cond}) AS {name}" for name, cond in measures.items())
+    return (f"SELECT '{table}' AS table_name, column_name, count(*) FILTER (WHERE trim(v) <> '') AS votes, "
+            f"{counts} FROM {sql.unpivot_text(table, exclude)} GROUP BY column_name")
+
+
+REPORT_TIMESTAMP_SHAPES_SQL = (
+    "SELECT column_name, votes, matches FROM ("
+    + _shape_profile_sql("observations", _OBS_TEXT_EXCLUDE, {"matches": f"{sql.timestamp('trim(v)')} IS NOT NULL"})
+    + ")")
+
+DATE_SHAPES_SQL = (
+    _shape_profile_sql("observations", _OBS_TEXT_EXCLUDE, {"matches": f"{sql.date('trim(v)')} IS NOT NULL"})
+    + " UNION ALL "
+    + _shape_profile_sql("case_records", (), {"matches": f"{sql.date('trim(v)')} IS NOT NULL"}))
+
+_INT_MEASURES = {
+    "int_matches": f"regexp_full_match(trim(v), '{sql.INT_RE}') AND TRY_CAST(trim(v) AS INTEGER) IS NOT NULL",
+    "bigint_matches": f"regexp_full_match(trim(v), '{sql.INT_RE}') AND TRY_CAST(trim(v) AS BIGINT) IS NOT NULL",
+}
+INT_SHAPES_SQL = (
+    _shape_profile_sql("observations", _OBS_TEXT_EXCLUDE, _INT_MEASURES)
+    + " UNION ALL "
+    + _shape_profile_sql("report_corrections", ("correction_id", "delivered_at"), _INT_MEASURES))
+
+REPORT_NUMBER_SHAPES_SQL = (
+    "SELECT column_name, votes, matches FROM ("
+    + _shape_profile_sql("observations", _OBS_TEXT_EXCLUDE, {"matches": f"{sql.number('trim(v)')} IS NOT NULL"})
+    + ")")
+
+UPDATE_TIMES_SQL = (f"SELECT sno, last_update, {sql.timestamp('trim(last_update)')} AS last_update_ts "
+                    "FROM observations")
+REPORT_DAYS_SQL = (f"SELECT sno, observation_date, {sql.date('trim(observation_date)')} AS obs_date "
+                   "FROM observations")
+CASE_AGES_SQL = (f"SELECT case_id, age, {sql.whole('trim(age)', 32, leading_zeros=True)} AS age_years "
+                 "FROM case_records")
+CONFIRMED_VALUES_SQL = (f"SELECT sno, confirmed, {sql.number('trim(confirmed)')} AS confirmed_value "
+                        "FROM observations")
+WHOLE_RATES_SQL = (
+    "SELECT sno, incidence_rate, CASE WHEN abs(x) < 9.223372036854775e18 THEN CAST(trunc(x) AS BIGINT) END "
+    f"AS rate_whole FROM (SELECT *, {sql.number('trim(incidence_rate)')} AS x FROM observations)")
+
+FORMATTED_CORRECTIONS_SQL = (
+    f"SELECT correction_id, {sql.whole('trim(sno)', 64)} AS sno, change, "
+    f"{sql.date('trim(observation_date)')} AS observation_date, province_state, country_region, "
+    f"{sql.number('trim(confirmed)')} AS confirmed, {sql.number('trim(deaths)')} AS deaths, "
+    f"{sql.number('trim(recovered)')} AS recovered, delivered_at FROM report_corrections")
+
+FORMATTED_CASES_SQL = (
+    f"SELECT {sql.whole('trim(case_id)', 64)} AS case_id, "
+    f"{sql.date('trim(reported_date)', sql.DEFAULT_LAYOUTS + ('dd.MM.yyyy',))} AS reported_date, "
+    f"{sql.whole('trim(age)', 32, leading_zeros=True)} AS age, sex, country_region, province_state, "
+    "symptom_onset, symptoms, travel_history, chronic_disease, outcome FROM case_records")
+
+NO_LOSS_SQL = (f"SELECT column_name, inferred_type AS data_type, CAST(0 AS BIGINT) AS lost "
+               f"FROM {sql.inferred_types('observations', _OBS_TEXT_EXCLUDE)}")
+
+REPORT_SUMMARY_SQL = (f"SELECT position, column_name, inferred_type AS data_type, "
+                      f"(SELECT count(*) FROM observations) AS row_count "
+                      f"FROM {sql.inferred_types('observations', _OBS_TEXT_EXCLUDE)}")
+
+REPORT_NULL_PROFILE_SQL = (
+    "SELECT column_name, count(*) FILTER (WHERE v IS NULL) AS nulls, "
+    "count(*) FILTER (WHERE trim(v) = '') AS blanks, "
+    "count(DISTINCT v) FILTER (WHERE trim(v) <> '') AS distinct_values FROM "
+    "(SELECT * REPLACE (CAST(ingested_at AS VARCHAR) AS ingested_at) FROM observations) "
+    "UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))) GROUP BY column_name")

@@ -76,3 +76,23 @@ def typed_source_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     if formatted.schema != capacity.schema:
         raise AssertionError("formatting changed a typed source's schema")
     return formatted
+
+
+# ---- reference SQL (DuckDB) stating the expected results -------------------
+
+_REPORT_TEXT = ("sno", "observation_date", "province_state", "country_region", "last_update", "confirmed",
+                "deaths", "recovered", "fips", "incidence_rate", "source_file")
+
+REPORTS_CSV_TEXT_SQL = (
+    "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in _REPORT_TEXT)
+    + ", strftime(ingested_at, '%Y-%m-%d %H:%M:%S') AS ingested_at FROM observations")
+
+FILTERED_REPORTS_SQL = f"SELECT * FROM observations WHERE {SOURCE_FILTER}"
+
+REPORTS_WITHOUT_DROPPED_SQL = ("SELECT observation_date, province_state, country_region, confirmed, deaths, "
+                               "recovered, incidence_rate, source_file, ingested_at FROM observations")
+
+FORMAT_ROUNDTRIP_SQL = ("SELECT fmt, (SELECT count(*) FROM observations) AS rows, CAST(0 AS BIGINT) AS mismatched "
+                        "FROM (VALUES ('csv'), ('json'), ('orc'), ('parquet')) AS f(fmt)")
+
+CAPACITY_AS_IS_SQL = "SELECT * FROM hospital_capacity"
