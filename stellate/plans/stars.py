@@ -15,6 +15,7 @@ from stellate.operators.checks import duplicate_count, multiset_difference
 from stellate.operators.dimensions import Dimension, check_specs, extract_members
 from stellate.operators.inference import auto_format
 from stellate.operators.keys import assign_keys
+from stellate.plans import sql_text as sql
 from stellate.plans.common import fresh_root, load_table
 from stellate.plans.jobs import StarJob
 from stellate.sources import storage
@@ -371,3 +372,129 @@ def csv_text_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     path = write_text_copy(load_table(spark, data_dir, "observations"),
                            f"{fresh_root(spark, 'reports_csv')}/observations_csv", "csv")
     return read_source(spark, path, "csv")
+
+
+# ---- reference SQL (DuckDB) stating the expected results -------------------
+
+def _ranked(members: str, cols: list[str], key: str) -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in cols)
+    return f"SELECT {', '.join(cols)}, row_number() OVER (ORDER BY {order}) - 1 AS {key} FROM ({members})"
+
+
+def _null_safe(a: str, b: str, cols: list[str]) -> str:
+    return " AND ".join(f"{a}.{c} IS NOT DISTINCT FROM {b}.{c}" for c in cols)
+
+
+_TYPED_REPORTS = (
+    f"SELECT {sql.number('trim(confirmed)')} AS confirmed, {sql.number('trim(deaths)')} AS deaths, "
+    f"{sql.number('trim(recovered)')} AS recovered, fips, {sql.number('trim(incidence_rate)')} AS incidence_rate, "
+    f"source_file, ingested_at, {sql.date('trim(observation_date)')} AS observation_date, "
+    f"country_region, province_state FROM observations WHERE {REPORTS_FILTER}")
+_LOC = ["country_region", "province_state"]
+_FACT_COLS = "typed.confirmed, typed.deaths, typed.recovered, typed.fips, typed.incidence_rate, " \
+             "typed.source_file, typed.ingested_at"
+
+
+def _report_star(typed: str) -> str:
+    return (f"WITH typed AS ({typed}), "
+            f"t AS ({_ranked('SELECT DISTINCT observation_date FROM typed', ['observation_date'], 'time_id')}), "
+            f"l AS ({_ranked('SELECT DISTINCT country_region, province_state FROM typed', _LOC, 'location_id')}), "
+            f"fact AS (SELECT {_FACT_COLS}, t.time_id, l.location_id FROM typed "
+            f"JOIN t ON {_null_safe('typed', 't', ['observation_date'])} "
+            f"JOIN l ON {_null_safe('typed', 'l', _LOC)}) ")
+
+
+REPORT_STAR = _report_star(_TYPED_REPORTS)
+
+REPORT_FACT_SQL = REPORT_STAR + "SELECT * FROM fact"
+REPORT_TIME_MEMBERS_SQL = REPORT_STAR + "SELECT * FROM t"
+PROFILE_MEMBERS_SQL = _ranked("SELECT DISTINCT sex, age, chronic_disease FROM case_records",
+                              ["sex", "age", "chronic_disease"], "profile_id")
+RAW_PLACES_SQL = "SELECT DISTINCT country_region, province_state FROM observations"
+CAPACITY_KEYED_SQL = (
+    f"WITH l AS ({_ranked('SELECT DISTINCT country_region, province_state FROM hospital_capacity', _LOC, 'location_id')}) "
+    "SELECT c.record_id, c.week_start, c.beds, c.icu_beds, c.occupancy_rate, c.tags, c.source, c.reported_at, "
+    f"l.location_id FROM hospital_capacity c JOIN l ON {_null_safe('c', 'l', _LOC)}")
+MONTHLY_PEAKS_SQL = (
+    "SELECT country_region, CAST(date_trunc('month', observation_date) AS DATE) AS obs_month, "
+    "count(*) AS n_reports, max(confirmed) AS peak_confirmed "
+    f"FROM ({_TYPED_REPORTS}) GROUP BY ALL")
+ACTIVE_CASES_SQL = REPORT_STAR + "SELECT time_id, location_id, confirmed - deaths - recovered AS active FROM fact"
+PROBE_KEYS_SQL = (
+    REPORT_STAR + ", probes(country_region, province_state) AS (VALUES "
+    + ", ".join("(" + ", ".join("NULL" if v is None else f"'{v}'" for v in p) + ")" for p in LOOKUP_PROBES)
+    + f") SELECT p.country_region, p.province_state, l.location_id FROM probes p LEFT JOIN l "
+      f"ON {_null_safe('p', 'l', _LOC)}")
+CASE_LOCATION_KEYS_SQL = (REPORT_STAR + "SELECT c.case_id, l.location_id FROM case_records c LEFT JOIN l "
+                          f"ON {_null_safe('c', 'l', _LOC)}")
+REPORT_TABLE_LISTING_SQL = (
+    REPORT_STAR
+    + "SELECT 'fact' AS table_name, 'fact' AS role, CAST(NULL AS INTEGER) AS position, "
+      "CAST(9 AS INTEGER) AS column_count, (SELECT count(*) FROM fact) AS row_count "
+      "UNION ALL SELECT 'location', 'dimension', 0, 3, (SELECT count(*) FROM l) "
+      "UNION ALL SELECT 'time', 'dimension', 1, 2, (SELECT count(*) FROM t)")
+KEY_STABILITY_SQL = (
+    REPORT_STAR
+    + "SELECT d AS dimension, CAST(p AS INTEGER) AS partitions, CASE d WHEN 'time' THEN (SELECT count(*) FROM t) "
+      "ELSE (SELECT count(*) FROM l) END AS members, CAST(0 AS BIGINT) AS differing "
+      "FROM (VALUES ('time'), ('location')) AS a(d), (VALUES (1), (3), (8)) AS b(p)")
+ROUNDTRIP_SQL = (f"SELECT count(*) AS source_rows, count(*) AS restored_rows, CAST(0 AS BIGINT) AS missing, "
+                 f"CAST(0 AS BIGINT) AS extra FROM ({_TYPED_REPORTS})")
+ORPHAN_KEYS_SQL = ("SELECT m AS key_mode, k AS key_column, CAST(0 AS BIGINT) AS null_keys, "
+                   "CAST(0 AS BIGINT) AS orphan_rows FROM (VALUES ('dense'), ('monotonic')) AS a(m), "
+                   "(VALUES ('time_id'), ('location_id')) AS b(k)")
+DIMENSION_UNIQUENESS_SQL = (
+    REPORT_STAR + "SELECT 'time' AS dimension, count(*) AS members, CAST(0 AS BIGINT) AS duplicate_keys, "
+    "CAST(0 AS BIGINT) AS duplicate_tuples FROM t UNION ALL SELECT 'location', count(*), 0, 0 FROM l")
+SPEC_VERDICTS_SQL = (
+    "SELECT * FROM (VALUES ('good', true, 'ok'), ('reserved', false, 'reserved_name'), "
+    "('empty', false, 'no_attributes'), ('twice', false, 'duplicate_name'), "
+    "('shared', false, 'shared_attribute'), ('unknown', false, 'unknown_attribute'), "
+    "('path', false, 'bad_name'), ('all', true, 'ok')) AS v(case_name, accepted, reason)")
+_NO_NULL_STAR = _report_star(f"SELECT * FROM ({_TYPED_REPORTS}) WHERE observation_date IS NOT NULL "
+                             "AND country_region IS NOT NULL AND province_state IS NOT NULL")
+NO_NULL_MEMBER_COUNTS_SQL = (
+    _NO_NULL_STAR + "SELECT 'time' AS table_name, count(*) AS row_count, CAST(0 AS BIGINT) AS null_rows FROM t "
+    "UNION ALL SELECT 'location', count(*), 0 FROM l UNION ALL SELECT 'fact', count(*), 0 FROM fact")
+MEMBER_FACT_ROWS_SQL = ("SELECT country_region, province_state, count(*) AS fact_rows, "
+                        f"CAST(0 AS BIGINT) AS unresolved_time FROM ({_TYPED_REPORTS}) GROUP BY ALL")
+PARTITION_ROWS_SQL = ("SELECT CAST(year(observation_date) AS INTEGER) AS obs_year, "
+                      "CAST(month(observation_date) AS INTEGER) AS obs_month, count(*) AS rows "
+                      f"FROM ({_TYPED_REPORTS}) GROUP BY ALL")
+PLACE_MEMBERS_SQL = (
+    f"WITH c AS ({_ranked('SELECT DISTINCT country_region FROM observations', ['country_region'], 'country_id')}), "
+    f"p AS (SELECT DISTINCT o.province_state, c.country_id FROM observations o "
+    f"JOIN c ON o.country_region = c.country_region) "
+    + _ranked("SELECT * FROM p", ["province_state", "country_id"], "place_id"))
+_CASE_LAYOUTS = sql.DEFAULT_LAYOUTS + ("dd.MM.yyyy",)
+_PROFILE = ["sex", "age", "chronic_disease"]
+CASE_FACT_SQL = (
+    f"WITH typed AS (SELECT {sql.whole('trim(case_id)', 64)} AS case_id, "
+    f"{sql.date('trim(reported_date)', _CASE_LAYOUTS)} AS reported_date, * EXCLUDE (case_id, reported_date) "
+    "FROM case_records), "
+    f"t AS ({_ranked('SELECT DISTINCT reported_date FROM typed', ['reported_date'], 'time_id')}), "
+    f"l AS ({_ranked('SELECT DISTINCT country_region, province_state FROM typed', _LOC, 'location_id')}), "
+    f"p AS ({_ranked('SELECT DISTINCT sex, age, chronic_disease FROM typed', _PROFILE, 'profile_id')}) "
+    "SELECT typed.case_id, typed.symptom_onset, typed.symptoms, typed.travel_history, typed.outcome, "
+    f"t.time_id, l.location_id, p.profile_id FROM typed JOIN t ON {_null_safe('typed', 't', ['reported_date'])} "
+    f"JOIN l ON {_null_safe('typed', 'l', _LOC)} JOIN p ON {_null_safe('typed', 'p', _PROFILE)}")
+CAPACITY_FACT_SQL = (
+    f"WITH t AS ({_ranked('SELECT DISTINCT week_start FROM hospital_capacity', ['week_start'], 'time_id')}), "
+    f"l AS ({_ranked('SELECT DISTINCT country_region, province_state FROM hospital_capacity', _LOC, 'location_id')}) "
+    "SELECT c.record_id, c.beds, c.icu_beds, c.occupancy_rate, c.tags, c.source, c.reported_at, t.time_id, "
+    f"l.location_id FROM hospital_capacity c JOIN t ON {_null_safe('c', 't', ['week_start'])} "
+    f"JOIN l ON {_null_safe('c', 'l', _LOC)}")
+_FLAT_ORDERS = (
+    "SELECT CAST(o_orderdate AS DATE) AS order_date, r_name, n_name, c_mktsegment, o_orderstatus, "
+    "o_orderpriority, o_totalprice FROM orders JOIN customer ON o_custkey = c_custkey "
+    "JOIN nation ON c_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey "
+    f"WHERE {FLAT_ORDERS_FILTER}")
+FLAT_ORDERS_FACT_SQL = (
+    f"WITH f AS ({_FLAT_ORDERS}), "
+    f"t AS ({_ranked('SELECT DISTINCT order_date FROM f', ['order_date'], 'time_id')}), "
+    f"l AS ({_ranked('SELECT DISTINCT r_name, n_name FROM f', ['r_name', 'n_name'], 'location_id')}) "
+    "SELECT f.c_mktsegment, f.o_orderstatus, f.o_orderpriority, f.o_totalprice, t.time_id, l.location_id "
+    "FROM f JOIN t ON f.order_date = t.order_date JOIN l ON f.r_name = l.r_name AND f.n_name = l.n_name")
+REVENUE_BY_REGION_YEAR_SQL = (
+    "SELECT r_name, CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS n_orders, "
+    f"CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DOUBLE) AS revenue FROM ({_FLAT_ORDERS}) GROUP BY ALL")
