@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stellate.functions.text import clean, col, has_text, name_key
 from stellate.operators.quarantine import Declared, split_typed
+from stellate.plans import sql_text as sql
 from stellate.plans.common import fresh_root, load_table
 from stellate.sources import storage
 
@@ -171,3 +172,37 @@ def case_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                        json.dumps({"heldout_macro_recall": recall, "holdout": f"1/{HOLDOUT_BUCKETS}"}))
     unlabeled = case_features(cases).where(F.col("outcome").isNull()).withColumn("weight", F.lit(1.0))
     return _predict(model, unlabeled).select("case_id", "predicted_outcome")
+
+
+# ---- reference SQL (DuckDB) stating the expected results -------------------
+
+OUTCOME_RATES_SQL = (
+    f"WITH c AS (SELECT DISTINCT {sql.country_key()} AS country_key, case_id, "
+    "CASE WHEN lower(trim(outcome)) <> '' THEN lower(trim(outcome)) END AS outcome FROM case_records) "
+    "SELECT country_key, count(*) AS labeled, count(*) FILTER (WHERE outcome = 'died') AS died, "
+    "count(*) FILTER (WHERE outcome = 'hospitalized') AS hospitalized, "
+    "count(*) FILTER (WHERE outcome = 'recovered') AS recovered, "
+    "count(*) FILTER (WHERE outcome = 'died') / count(*) AS death_rate "
+    "FROM c WHERE outcome IS NOT NULL GROUP BY country_key")
+
+SYMPTOM_COUNTS_SQL = (
+    "WITH c AS (SELECT DISTINCT case_id, symptoms FROM case_records), "
+    "p AS (SELECT DISTINCT case_id, lower(trim(s)) AS symptom FROM "
+    "(SELECT case_id, unnest(regexp_split_to_array(symptoms, '[,;]')) AS s FROM c) WHERE lower(trim(s)) <> '') "
+    "SELECT symptom, count(*) AS cases, count(*) / (SELECT count(DISTINCT case_id) FROM c "
+    "WHERE trim(symptoms) <> '') AS share FROM p GROUP BY symptom")
+
+
+def _misfit(column: str, value_sql: str) -> str:
+    return f"CASE WHEN trim({column}) <> '' AND {value_sql} IS NULL THEN '{column}' END"
+
+
+CASE_QUARANTINE_SQL = (
+    "SELECT case_id, bad_columns FROM (SELECT case_id, concat_ws(',', "
+    + ", ".join([
+        _misfit("case_id", sql.whole("trim(case_id)", 64, leading_zeros=True)),
+        _misfit("reported_date", sql.date("trim(reported_date)", CASE_DECLARED["reported_date"].layouts)),
+        _misfit("age", sql.whole("trim(age)", 32, leading_zeros=True)),
+        _misfit("symptom_onset", sql.date("trim(symptom_onset)", CASE_DECLARED["symptom_onset"].layouts)),
+    ])
+    + ") AS bad_columns FROM case_records) WHERE bad_columns <> ''")

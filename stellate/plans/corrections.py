@@ -14,6 +14,7 @@ from stellate.functions.text import clean, col
 from stellate.operators import corrections as corr
 from stellate.operators.dimensions import attach_key
 from stellate.operators.keys import dense_keys
+from stellate.plans import sql_text as sql
 from stellate.plans.common import fresh_root, load_table
 from stellate.plans.stars import REPORTS_DIMENSIONS, REPORTS_FILTER, build_reports_star
 from stellate.sources import storage
@@ -105,3 +106,32 @@ def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
                                             before.alias("rows_before"),
                                             F.count(F.lit(1)).alias("rows_after")))
     return reduce(DataFrame.unionAll, parts)
+
+
+# ---- reference SQL (DuckDB) stating the expected results -------------------
+
+_REASON = (
+    "CASE WHEN change IS NULL OR trim(change) = '' THEN 'no_change' "
+    "WHEN lower(trim(change)) NOT IN ('update', 'delete', 'insert') THEN 'unknown_change' "
+    "WHEN NOT regexp_full_match(trim(sno), '[0-9]{1,19}') THEN 'bad_sno' "
+    f"WHEN {sql.date('trim(observation_date)', ('M/d/yyyy',))} IS NULL THEN 'bad_date' "
+    "WHEN lower(trim(change)) IN ('update', 'insert') AND (confirmed IS NULL OR trim(confirmed) = '') "
+    "THEN 'no_counts' END")
+
+QUARANTINED_CORRECTIONS_SQL = (
+    f"SELECT correction_id, reason FROM (SELECT DISTINCT *, {_REASON} AS reason FROM report_corrections) "
+    "WHERE reason IS NOT NULL")
+
+_FIELDS = ("observation_date", "province_state", "country_region", "confirmed", "deaths", "recovered")
+
+MERGED_REPORTS_SQL = (
+    "WITH v AS (SELECT trim(sno) AS sno, lower(trim(change)) AS change, delivered_at, correction_id, "
+    f"{', '.join(_FIELDS)} FROM (SELECT DISTINCT *, {_REASON} AS reason FROM report_corrections) "
+    "WHERE reason IS NULL), "
+    "w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sno ORDER BY delivered_at DESC, "
+    "correction_id DESC) AS rn FROM v) WHERE rn = 1), "
+    f"b AS (SELECT DISTINCT sno, {', '.join(_FIELDS)} FROM observations) "
+    "SELECT coalesce(b.sno, w.sno) AS sno, "
+    + ", ".join(f"CASE WHEN w.change IN ('update', 'insert') THEN w.{c} ELSE b.{c} END AS {c}" for c in _FIELDS)
+    + ", coalesce(w.change IN ('update', 'insert'), false) AS corrected "
+      "FROM b FULL OUTER JOIN w ON b.sno = w.sno WHERE coalesce(w.change, '') <> 'delete'")

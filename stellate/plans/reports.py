@@ -16,6 +16,7 @@ from stellate.functions.parsing import parse_date, to_double
 from stellate.functions.text import clean, col, has_text, name_key, province_key
 from stellate.operators.keys import dense_keys
 from stellate.operators.graph import connected_components
+from stellate.plans import sql_text as sql
 from stellate.plans.common import load_table
 from stellate.sources.storage import size_bytes
 
@@ -255,3 +256,100 @@ def case_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.date_add("last_date", F.col("horizon")).alias("forecast_date"),
                         F.col("horizon").cast("int").alias("horizon_days"),
                         F.round(forecast, 1).alias("forecast_confirmed"), "history_days")
+
+
+# ---- reference SQL (DuckDB) stating the expected results -------------------
+
+_CLEAN_REPORTS = (
+    f"SELECT sno, {sql.country_key()} AS country_key, {sql.province_key()} AS province_key, "
+    f"{sql.date('trim(observation_date)')} AS obs_date, {sql.number('trim(confirmed)')} AS confirmed, "
+    f"{sql.number('trim(deaths)')} AS deaths, {sql.number('trim(recovered)')} AS recovered, ingested_at "
+    "FROM observations")
+_PLACE = "country_key, province_key"
+
+DAILY_NEW_CASES_SQL = (
+    f"WITH p AS (SELECT {_PLACE}, obs_date, max(confirmed) AS confirmed FROM ({_CLEAN_REPORTS}) "
+    "WHERE obs_date IS NOT NULL AND confirmed IS NOT NULL GROUP BY ALL) "
+    f"SELECT {_PLACE}, obs_date, confirmed, confirmed - lag(confirmed) OVER "
+    f"(PARTITION BY {_PLACE} ORDER BY obs_date) AS new_cases FROM p")
+
+LATEST_PLACE_TOTALS_SQL = (
+    f"WITH r AS (SELECT *, CAST(trim(sno) AS DECIMAL(38,0)) AS sno_n FROM ({_CLEAN_REPORTS}) "
+    "WHERE obs_date IS NOT NULL), "
+    f"d AS (SELECT {_PLACE}, count(DISTINCT obs_date) AS n_days FROM r GROUP BY ALL), "
+    f"b AS (SELECT *, row_number() OVER (PARTITION BY {_PLACE} ORDER BY obs_date DESC, "
+    "confirmed DESC NULLS LAST, sno_n DESC) AS rn FROM r) "
+    "SELECT b.country_key, b.province_key, b.obs_date, b.confirmed, b.deaths, b.recovered, d.n_days "
+    "FROM b JOIN d ON b.country_key = d.country_key AND b.province_key IS NOT DISTINCT FROM d.province_key "
+    "WHERE b.rn = 1")
+
+DUPLICATE_SERIALS_SQL = (
+    "SELECT sno, count(*) AS copies, count(DISTINCT o) = 1 AS identical FROM "
+    "(SELECT sno, o FROM observations AS o) GROUP BY sno HAVING count(*) > 1")
+
+CONFLICTING_DAYS_SQL = (
+    f"WITH per AS (SELECT {_PLACE}, obs_date, sno, max(confirmed) AS c FROM ({_CLEAN_REPORTS}) "
+    "WHERE obs_date IS NOT NULL GROUP BY ALL) "
+    f"SELECT {_PLACE}, obs_date, count(*) AS n_reports, min(c) AS min_confirmed, max(c) AS max_confirmed "
+    "FROM per GROUP BY ALL HAVING count(*) >= 2 AND count(DISTINCT c) >= 2")
+
+LATE_REPORTS_SQL = (
+    "WITH s AS (SELECT sno, max(obs_date) AS obs_date, min(ingested_at) AS ingested_at "
+    f"FROM ({_CLEAN_REPORTS}) GROUP BY sno), "
+    "d AS (SELECT *, date_diff('second', CAST(obs_date AS TIMESTAMP), ingested_at) AS secs FROM s "
+    "WHERE obs_date IS NOT NULL) "
+    f"SELECT sno, obs_date, ingested_at, CAST(floor(secs / 86400) AS INTEGER) AS delay_days FROM d "
+    f"WHERE secs > {LATE_AFTER_SECONDS}")
+
+TOP_PLACES_SQL = (
+    f"WITH c AS (SELECT {_PLACE}, count(*) AS n_rows FROM ({_CLEAN_REPORTS}) GROUP BY ALL) "
+    f"SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, country_key NULLS FIRST, province_key NULLS FIRST) "
+    f"AS INTEGER) AS rank, {_PLACE}, n_rows, n_rows / (SELECT count(*) FROM observations) AS share FROM c "
+    "ORDER BY n_rows DESC, country_key NULLS FIRST, province_key NULLS FIRST LIMIT 10")
+
+WEEKLY_CAPACITY_SQL = (
+    "WITH per AS (SELECT country_key, CAST(date_trunc('week', obs_date) AS DATE) AS week_start, sno, "
+    f"max(confirmed) AS c FROM ({_CLEAN_REPORTS}) WHERE obs_date IS NOT NULL GROUP BY ALL), "
+    "rep AS (SELECT country_key, week_start, count(*) AS reports, max(c) AS peak_confirmed FROM per "
+    "GROUP BY ALL), "
+    f"cap AS (SELECT {sql.country_key()} AS country_key, week_start, CAST(sum(beds) AS BIGINT) AS beds "
+    "FROM hospital_capacity GROUP BY ALL) "
+    "SELECT coalesce(cap.country_key, rep.country_key) AS country_key, "
+    "coalesce(cap.week_start, rep.week_start) AS week_start, cap.beds, "
+    "CAST(coalesce(rep.reports, 0) AS BIGINT) AS reports, rep.peak_confirmed FROM cap FULL OUTER JOIN rep "
+    "ON cap.country_key = rep.country_key AND cap.week_start = rep.week_start")
+
+HEAVY_COUNTRIES_SQL = (
+    f"SELECT {sql.country_key()} AS country_key, count(*) AS n_rows FROM observations GROUP BY 1 "
+    f"HAVING count(*) >= {HEAVY_SHARE} * (SELECT count(*) FROM observations)")
+
+_NORMALIZED = (
+    f"WITH r AS (SELECT {sql.country_key()} AS ck, {sql.province_key()} AS pk, trim(country_region) AS cs, "
+    f"CASE WHEN {sql.province_key()} IS NOT NULL THEN trim(province_state) END AS ps FROM observations), "
+    "cc AS (SELECT ck, pk, cs, count(*) AS n FROM r GROUP BY ALL), "
+    "pc AS (SELECT ck, pk, ps, count(*) AS n FROM r GROUP BY ALL), "
+    "c1 AS (SELECT ck, pk, cs, row_number() OVER (PARTITION BY ck, pk ORDER BY n DESC, cs) AS rn FROM cc), "
+    "p1 AS (SELECT ck, pk, ps, row_number() OVER (PARTITION BY ck, pk ORDER BY n DESC, ps NULLS FIRST) AS rn "
+    "FROM pc), "
+    "tot AS (SELECT ck, pk, count(*) AS n_rows FROM r GROUP BY ALL), "
+    "m AS (SELECT tot.ck, tot.pk, c1.cs AS country_region, p1.ps AS province_state, tot.n_rows, "
+    "row_number() OVER (ORDER BY tot.ck NULLS FIRST, tot.pk NULLS FIRST) - 1 AS location_id FROM tot "
+    "JOIN c1 ON c1.ck = tot.ck AND c1.pk IS NOT DISTINCT FROM tot.pk AND c1.rn = 1 "
+    "JOIN p1 ON p1.ck = tot.ck AND p1.pk IS NOT DISTINCT FROM tot.pk AND p1.rn = 1) ")
+
+NORMALIZED_LOCATIONS_SQL = _NORMALIZED + "SELECT country_region, province_state, n_rows, location_id FROM m"
+
+ENRICHED_LOCATIONS_SQL = (
+    _NORMALIZED + "SELECT m.location_id, m.country_region, m.province_state, c.country_id, c.iso_code, "
+    f"c.continent, c.population FROM m LEFT JOIN countries c ON {sql.country_key('c.country_region')} = m.ck")
+
+ALIAS_GROUPS_SQL = (
+    f"WITH RECURSIVE r AS (SELECT country_region AS c, province_state AS p, {sql.country_key()} AS ck, "
+    f"{sql.province_key()} AS pk, trim(fips) AS fips FROM observations), "
+    "hub AS (SELECT DISTINCT c, p, 'name:' || ck || '|' || pk AS h FROM r WHERE pk IS NOT NULL "
+    "UNION SELECT DISTINCT c, p, 'fips:' || fips FROM r WHERE pk IS NOT NULL AND fips <> ''), "
+    "edge AS (SELECT DISTINCT a.c AS c1, a.p AS p1, b.c AS c2, b.p AS p2 FROM hub a JOIN hub b ON a.h = b.h), "
+    "reach(c1, p1, c2, p2) AS (SELECT * FROM edge UNION "
+    "SELECT reach.c1, reach.p1, edge.c2, edge.p2 FROM reach JOIN edge ON reach.c2 = edge.c1 AND reach.p2 = edge.p1) "
+    "SELECT c1 AS country_region, p1 AS province_state, min({'c': c2, 'p': p2}).c AS group_country, "
+    "min({'c': c2, 'p': p2}).p AS group_province FROM reach GROUP BY c1, p1")

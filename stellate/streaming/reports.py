@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from stellate.functions.parsing import parse_date, to_double
 from stellate.functions.text import clean, col
 from stellate.operators import corrections as corr
+from stellate.plans import sql_text as sql
 from stellate.streaming.versions import latest_before, write_version
 
 # Raw daily reports as they arrive: text columns plus the arrival time.
@@ -123,3 +124,18 @@ def merged_reports(spark: SparkSession, reports: DataFrame, state: str) -> DataF
         winners = spark.createDataFrame([], corr.latest_per_sno(
             corr.valid_corrections(spark.createDataFrame([], CORRECTION_SCHEMA))).schema)
     return corr.apply_winners(reports, winners)
+
+
+# ---- reference SQL (DuckDB) stating the expected results -------------------
+
+TYPED_REPORTS_ONCE_SQL = (
+    f"SELECT DISTINCT sno, {sql.date('trim(observation_date)')} AS observation_date, province_state, "
+    f"country_region, last_update, {sql.number('trim(confirmed)')} AS confirmed, "
+    f"{sql.number('trim(deaths)')} AS deaths, {sql.number('trim(recovered)')} AS recovered, fips, "
+    f"{sql.number('trim(incidence_rate)')} AS incidence_rate, source_file, ingested_at FROM observations")
+
+REPORTS_PER_DAY_SQL = (
+    f"WITH r AS (SELECT DISTINCT sno, {sql.date('trim(observation_date)')} AS observation_date, "
+    f"{sql.number('trim(deaths)')} AS deaths, ingested_at FROM observations) "
+    "SELECT observation_date, count(*) AS n_reports, coalesce(sum(deaths), 0.0) AS total_deaths, "
+    "max(ingested_at) AS last_arrival FROM r GROUP BY observation_date")
