@@ -494,7 +494,7 @@ FLAT_ORDERS_FACT_SQL = (
     f"t AS ({_ranked('SELECT DISTINCT order_date FROM f', ['order_date'], 'time_id')}), "
     f"l AS ({_ranked('SELECT DISTINCT r_name, n_name FROM f', ['r_name', 'n_name'], 'location_id')}) "
     "SELECT f.c_mktsegment, f.o_orderstatus, f.o_orderpriority, f.o_totalprice, t.time_id, l.location_id "
-    "FROM f JOIN t ON f.order_date = t.order_date JOIN l ON f.r_name = l.r_name AND f.n_name = l.n_name")
+    f"FROM f JOIN t ON {_null_safe('f', 't', ['order_date'])} JOIN l ON {_null_safe('f', 'l', ['r_name', 'n_name'])}")
 REVENUE_BY_REGION_YEAR_SQL = (
     "SELECT r_name, CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS n_orders, "
     f"CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DOUBLE) AS revenue FROM ({_FLAT_ORDERS}) GROUP BY ALL")
