@@ -41,12 +41,24 @@ from stellate.sources.warehouse import BUILDING_MARKER, MANIFEST, Warehouse
 NULL_MODES = ("keep", "drop")
 
 
-def refuse_input_root(spark: SparkSession, df: DataFrame, root: str) -> None:
-    """Raise when ``root`` holds any file ``df`` reads: overwriting would destroy it."""
+def refuse_input_root(spark: SparkSession, df: DataFrame, root: str,
+                      source_paths: Sequence[str] | None = None) -> None:
+    """Raise when ``root`` holds data ``df`` reads: overwriting would destroy it.
+
+    A root that does not exist yet holds nothing, so the (possibly long) list
+    of input files is only fetched when the root already exists; callers that
+    know their source paths pass them instead.
+    """
     prefix = storage.qualify(spark, root).rstrip("/") + "/"
-    for f in df.inputFiles():
-        if storage.qualify(spark, f).startswith(prefix):
-            raise ValueError(f"output root {root!r} holds input file {f!r}")
+    if source_paths is not None:
+        candidates = list(source_paths)
+    elif storage.exists(spark, root):
+        candidates = df.inputFiles()
+    else:
+        return
+    for f in candidates:
+        if (storage.qualify(spark, f).rstrip("/") + "/").startswith(prefix):
+            raise ValueError(f"output root {root!r} holds input {f!r}")
 
 
 @dataclass
@@ -69,6 +81,7 @@ class StarBuild:
     partition_by: Sequence[str] | None = None
     derive: Mapping[str, Column] | None = None
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+    source_paths: Sequence[str] | None = None
     _working: DataFrame | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -95,7 +108,7 @@ class StarBuild:
         return base
 
     def start(self) -> None:
-        refuse_input_root(self.spark, self.df, self.root)
+        refuse_input_root(self.spark, self.df, self.root, self.source_paths)
         storage.write_text(self.spark, f"{self.root}/{BUILDING_MARKER}", "building\n")
 
     def write_dimensions(self) -> None:

@@ -68,7 +68,8 @@ class StarJob:
 
     def builder(self, spark: SparkSession, **extra) -> StarBuild:
         return StarBuild(self.read(spark), self.dimensions, self.root, drop=self.drop,
-                         nulls=self.nulls, keys=self.keys, partition_by=self.partition_by or None, **extra)
+                         nulls=self.nulls, keys=self.keys, partition_by=self.partition_by or None,
+                         source_paths=[self.source], **extra)
 
 
 def run_star_job(spark: SparkSession, job: StarJob | Mapping) -> Warehouse:

@@ -201,3 +201,12 @@ def test_job_config(spark, demo_csv, workdir):
     wh = run_star_job(spark, conf)
     assert StarJob.from_dict(conf).dimensions[1].attrs == ("Country_Region", "Province_State")
     assert wh.fact.count() == 6
+
+
+def test_job_refuses_a_root_around_its_source(spark, workdir):
+    root = os.path.join(workdir, "root")
+    spark.createDataFrame([("a", "1")], "k string, v string").write.parquet(f"{root}/raw")
+    job = StarJob(source=f"{root}/raw", root=root, dimensions=(Dimension("kind", ["k"]),))
+    with pytest.raises(ValueError):
+        run_star_job(spark, job)
+    assert spark.read.parquet(f"{root}/raw").count() == 1
