@@ -38,6 +38,7 @@ from stellate.functions.parsing import (
     to_whole,
 )
 from stellate.functions.text import clean, col
+from stellate.sources.ingest import spread
 
 # Inferred type names, in the order a column tries them.
 TYPE_ORDER = ("date", "timestamp_ntz", "int", "bigint", "double", "string")
@@ -115,37 +116,45 @@ def infer_types(
     row (``"first_row"``, as a single-row guess) or a random sample
     (``"sample"``).  Other columns report their own simple type name.
     ``layouts`` adds date layouts per column; ``overrides`` forces types.
+
+    The text columns are unpivoted to ``(position, value)`` pairs so the
+    classification expression is generated once, not once per column, and
+    the pairs are reduced by a grouped min/max with map-side partial
+    aggregation: one pass, one small row per column and partition shuffled.
     """
     overrides = dict(overrides or {})
     bad = {k: v for k, v in overrides.items() if v not in FORCEABLE_TYPES}
     if bad:
         raise ValueError(f"unsupported forced types: {bad}")
     source = _sampled(df, inference, sample_fraction, seed)
-    entries = []
-    aggs = []
+    if inference != "first_row":
+        source = spread(source)
+    spark = df.sparkSession
+    fixed = []
+    by_layouts: dict[tuple[str, ...], list[tuple[int, str]]] = {}
     for pos, field in enumerate(df.schema.fields):
         name = field.name
         if isinstance(field.dataType, StringType) and name not in overrides:
-            code = value_class(col(name), column_layouts(name, layouts))
-            i = len(aggs)
-            aggs += [F.count(code).alias(f"v{i}"), F.min(code).alias(f"l{i}"), F.max(code).alias(f"h{i}")]
-            entries.append((pos, name, i))
-        else:
-            fixed = overrides.get(name, field.dataType.simpleString())
-            entries.append((pos, name, fixed))
-    if aggs:
-        base = source.agg(*aggs)
-    else:
-        base = source.sparkSession.range(1).select()
-    rows = []
-    for pos, name, what in entries:
-        if isinstance(what, int):
-            kind = type_from_classes(F.col(f"v{what}"), F.col(f"l{what}"), F.col(f"h{what}"))
+            by_layouts.setdefault(column_layouts(name, layouts), []).append((pos, name))
+            fixed.append((pos, name, None))
         else:
-            kind = F.lit(what)
-        rows.append(F.struct(F.lit(pos).alias("position"), F.lit(name).alias("column_name"),
-                             kind.alias("inferred_type")))
-    return base.select(F.inline(F.array(*rows)))
+            fixed.append((pos, name, overrides.get(name, field.dataType.simpleString())))
+    columns = spark.createDataFrame(fixed, "position int, column_name string, fixed_type string")
+    parts = []
+    for lay, cols in by_layouts.items():
+        pairs = F.array(*[F.struct(F.lit(pos).alias("position"), col(name).alias("v")) for pos, name in cols])
+        long = source.select(F.inline(pairs))
+        parts.append(long.select("position", value_class(F.col("v"), lay).alias("k")))
+    if not parts:
+        return columns.select("position", "column_name", F.col("fixed_type").alias("inferred_type"))
+    codes = parts[0]
+    for p in parts[1:]:
+        codes = codes.unionAll(p)
+    classes = codes.groupBy("position").agg(F.count("k").alias("votes"), F.min("k").alias("lo"),
+                                            F.max("k").alias("hi"))
+    kind = F.coalesce(F.col("fixed_type"), type_from_classes(F.col("votes"), F.col("lo"), F.col("hi")))
+    return columns.join(F.broadcast(classes), "position", "left").select(
+        "position", "column_name", kind.alias("inferred_type"))
 
 
 def type_plan(df: DataFrame, **kwargs) -> list[tuple[str, str]]:

@@ -1,8 +1,8 @@
 """Column profiles: per-column counts computed in one aggregate pass.
 
-Profiles are built by aggregating every column at once and then turning the
-single wide result row into one row per column with ``inline``, so the table
-is read once and only one small row crosses the shuffle per partition.
+Columns are unpivoted to ``(column, value)`` pairs and counted in one grouped
+aggregate, so the table is read once, every test is generated once whatever
+the width of the table, and only a few small rows per partition are shuffled.
 """
 
 from __future__ import annotations
@@ -15,67 +15,58 @@ from pyspark.sql.types import StringType
 
 from stellate.functions.parsing import is_int_text, is_number_text, parse_date, parse_timestamp
 from stellate.functions.text import clean, col, has_text
+from stellate.sources.ingest import spread
 
 
 def text_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
-def per_column(
-    df: DataFrame,
-    columns: Sequence[str],
-    measures: Mapping[str, Callable[[str], Column]],
-    labels: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """One row per column: ``labels``, ``column_name`` and each measure.
+def unpivot_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(position, column_name, v)`` for every value of the named text columns."""
+    pairs = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), col(c).alias("v"))
+             for i, c in enumerate(columns)]
+    return spread(df).select(F.inline(F.array(*pairs)))
 
-    ``measures`` maps an output name to a function from a column name to an
-    aggregate expression; all of them run in a single ``agg``.
-    """
-    aggs = []
-    for i, c in enumerate(columns):
-        for j, (_, fn) in enumerate(measures.items()):
-            aggs.append(fn(c).alias(f"m{i}_{j}"))
-    wide = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(columns):
-        fields = [v.alias(k) for k, v in (labels or {}).items()]
-        fields.append(F.lit(c).alias("column_name"))
-        fields += [F.col(f"m{i}_{j}").alias(name) for j, name in enumerate(measures)]
-        rows.append(F.struct(*fields))
-    return wide.select(F.inline(F.array(*rows)))
-
-
-def votes(c: str) -> Column:
+
+def votes(v: Column) -> Column:
     """Values that are neither NULL nor blank."""
-    return F.count_if(has_text(col(c)))
+    return F.count_if(has_text(v))
 
 
-def timestamp_matches(c: str) -> Column:
-    return F.count_if(parse_timestamp(clean(col(c))).isNotNull())
+def timestamp_matches(v: Column) -> Column:
+    return F.count_if(parse_timestamp(clean(v)).isNotNull())
 
 
-def date_matches(c: str) -> Column:
-    return F.count_if(parse_date(clean(col(c))).isNotNull())
+def date_matches(v: Column) -> Column:
+    return F.count_if(parse_date(clean(v)).isNotNull())
 
 
-def int_matches(c: str) -> Column:
-    return F.count_if(is_int_text(clean(col(c)), 32))
+def int_matches(v: Column) -> Column:
+    return F.count_if(is_int_text(clean(v), 32))
 
 
-def bigint_matches(c: str) -> Column:
-    return F.count_if(is_int_text(clean(col(c)), 64))
+def bigint_matches(v: Column) -> Column:
+    return F.count_if(is_int_text(clean(v), 64))
 
 
-def number_matches(c: str) -> Column:
-    return F.count_if(is_number_text(clean(col(c))))
+def number_matches(v: Column) -> Column:
+    return F.count_if(is_number_text(clean(v)))
 
 
-def shape_profile(df: DataFrame, measures: Mapping[str, Callable[[str], Column]],
+def shape_profile(df: DataFrame, measures: Mapping[str, Callable[[Column], Column]],
                   table_name: str | None = None) -> DataFrame:
-    """``votes`` plus the given match counts for every text column of ``df``."""
-    labels = {"table_name": F.lit(table_name)} if table_name is not None else None
-    return per_column(df, text_columns(df), {"votes": votes, **measures}, labels)
+    """``votes`` plus the given match counts for every text column of ``df``.
+
+    Columns are unpivoted so each test is generated once and every column is
+    counted in the same grouped aggregate (partial counts map-side).
+    """
+    columns = text_columns(df)
+    v = F.col("v")
+    counts = unpivot_text(df, columns).groupBy("position", "column_name").agg(
+        votes(v).alias("votes"), *[fn(v).alias(name) for name, fn in measures.items()])
+    labels = [F.lit(table_name).alias("table_name")] if table_name is not None else []
+    return counts.select(*labels, "column_name", "votes", *measures)
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -125,9 +116,9 @@ __all__ = [
     "int_matches",
     "null_profile",
     "number_matches",
-    "per_column",
     "shape_profile",
     "text_columns",
     "timestamp_matches",
+    "unpivot_text",
     "votes",
 ]

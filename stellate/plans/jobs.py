@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stellate.operators.build import StarBuild
 from stellate.operators.dimensions import Dimension
 from stellate.operators.inference import auto_format
-from stellate.sources.ingest import read_source
+from stellate.sources.ingest import read_source, spread
 from stellate.sources.warehouse import Warehouse
 
 
@@ -63,6 +63,7 @@ class StarJob:
         raw = read_source(spark, self.source, self.format, self.filter, self.options)
         if not self.format_source:
             return raw
+        raw = spread(raw)
         return auto_format(raw, inference=self.inference, fractional=self.fractional,
                            layouts=self.layouts, overrides=self.overrides)
 
