@@ -38,7 +38,6 @@ from stellate.functions.parsing import (
     to_whole,
 )
 from stellate.functions.text import clean, col
-from stellate.sources.ingest import spread
 
 # Inferred type names, in the order a column tries them.
 TYPE_ORDER = ("date", "timestamp_ntz", "int", "bigint", "double", "string")
@@ -127,8 +126,6 @@ def infer_types(
     if bad:
         raise ValueError(f"unsupported forced types: {bad}")
     source = _sampled(df, inference, sample_fraction, seed)
-    if inference != "first_row":
-        source = spread(source)
     spark = df.sparkSession
     fixed = []
     by_layouts: dict[tuple[str, ...], list[tuple[int, str]]] = {}

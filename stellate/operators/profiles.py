@@ -15,7 +15,6 @@ from pyspark.sql.types import StringType
 
 from stellate.functions.parsing import is_int_text, is_number_text, parse_date, parse_timestamp
 from stellate.functions.text import clean, col, has_text
-from stellate.sources.ingest import spread
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -26,7 +25,7 @@ def unpivot_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(position, column_name, v)`` for every value of the named text columns."""
     pairs = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), col(c).alias("v"))
              for i, c in enumerate(columns)]
-    return spread(df).select(F.inline(F.array(*pairs)))
+    return df.select(F.inline(F.array(*pairs)))
 
 
 def votes(v: Column) -> Column:

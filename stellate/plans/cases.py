@@ -27,7 +27,7 @@ def outcome_label(c: str = "outcome"):
 
 def case_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country: labeled cases by outcome and the share that died."""
-    cases = load_table(spark, data_dir, "case_records")
+    cases = load_table(spark, data_dir, "case_records", spread=True)
     # Copies of a case are identical: reduce to one row per case first.
     per_case = cases.groupBy(name_key("country_region").alias("country_key"), "case_id").agg(
         F.max(outcome_label()).alias("outcome"))
@@ -41,7 +41,7 @@ def case_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symptom_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symptom named in the free-text lists: cases naming it and their share."""
-    cases = load_table(spark, data_dir, "case_records").select("case_id", "symptoms")
+    cases = load_table(spark, data_dir, "case_records", spread=True).select("case_id", "symptoms")
     pieces = F.array_distinct(F.filter(
         F.transform(F.split(F.col("symptoms"), "[,;]"), lambda p: F.lower(clean(p))), lambda p: p != ""))
     named = cases.select("case_id", F.explode(pieces).alias("symptom"))
@@ -61,7 +61,7 @@ CASE_DECLARED = {
 
 def typed_case_ingest(spark: SparkSession, data_dir: str, root: str) -> tuple[str, str]:
     """Write fitting case rows as a typed table and misfits with their reasons."""
-    typed, quarantined = split_typed(load_table(spark, data_dir, "case_records"), CASE_DECLARED)
+    typed, quarantined = split_typed(load_table(spark, data_dir, "case_records", spread=True), CASE_DECLARED)
     typed.write.mode("overwrite").parquet(f"{root}/typed")
     quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
     return f"{root}/typed", f"{root}/quarantine"
@@ -165,7 +165,7 @@ def train_outcome_model(cases: DataFrame):
 
 def case_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted outcome for every unlabeled case; held-out recall is recorded."""
-    cases = load_table(spark, data_dir, "case_records")
+    cases = load_table(spark, data_dir, "case_records", spread=True)
     model, recall = train_outcome_model(cases)
     root = fresh_root(spark, "outcome_model")
     storage.write_text(spark, f"{root}/metrics.json",

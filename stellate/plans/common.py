@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stellate.sources.ingest import spread as spread_small
 from stellate.sources.storage import run_dir
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One Parquet table ``<data_dir>/<name>.parquet``.
+
+    ``spread=True`` is for jobs that parse every value: a small table stored
+    as a single split is spread over all cores first (see
+    :func:`stellate.sources.ingest.spread`); large tables are left as they are.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small(df) if spread else df
 
 
 def fresh_root(spark: SparkSession, job: str) -> str:

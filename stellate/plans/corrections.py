@@ -24,7 +24,7 @@ from stellate.sources.warehouse import BUILDING_MARKER, Warehouse
 
 def corrections_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correction rows that cannot be applied, with the first reason, written aside."""
-    bad = corr.quarantine(load_table(spark, data_dir, "report_corrections"))
+    bad = corr.quarantine(load_table(spark, data_dir, "report_corrections", spread=True))
     path = f"{fresh_root(spark, 'corrections_quarantine')}/quarantine"
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("correction_id", "reason")
@@ -40,8 +40,8 @@ def upsert_reports(spark: SparkSession, reports: DataFrame, corrections: DataFra
 
 def corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reports after applying every valid correction, latest first."""
-    return upsert_reports(spark, load_table(spark, data_dir, "observations"),
-                          load_table(spark, data_dir, "report_corrections"), fresh_root(spark, "upsert"))
+    return upsert_reports(spark, load_table(spark, data_dir, "observations", spread=True),
+                          load_table(spark, data_dir, "report_corrections", spread=True), fresh_root(spark, "upsert"))
 
 
 def _typed_like(df: DataFrame, target: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def merge_into_star(spark: SparkSession, wh: Warehouse, corrections: DataFrame,
 def star_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrections into a stored report star; per table, rows before and after."""
     base = build_reports_star(spark, data_dir, drop=("last_update",), overrides={"sno": "string"})
-    merged = merge_into_star(spark, base, load_table(spark, data_dir, "report_corrections"),
+    merged = merge_into_star(spark, base, load_table(spark, data_dir, "report_corrections", spread=True),
                              fresh_root(spark, "star_merge"))
     parts = []
     for name in ["fact"] + merged.dimension_names:

@@ -19,12 +19,12 @@ from stellate.plans.common import load_table
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type plan of the daily reports from all values: one row per column."""
-    return infer_types(load_table(spark, data_dir, "observations"))
+    return infer_types(load_table(spark, data_dir, "observations", spread=True))
 
 
 def infer_types_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reports typed from a single row; later misfits become NULL."""
-    return auto_format(load_table(spark, data_dir, "observations"), inference="first_row")
+    return auto_format(load_table(spark, data_dir, "observations", spread=True), inference="first_row")
 
 
 # Share of rows profiled by the sampled type inference, and its seed.
@@ -34,19 +34,19 @@ SAMPLE_SEED = 17
 
 def sampled_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type plan of the daily reports from a random sample of rows."""
-    return infer_types(load_table(spark, data_dir, "observations"), inference="sample",
+    return infer_types(load_table(spark, data_dir, "observations", spread=True), inference="sample",
                        sample_fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
 
 
 def detect_timestamp_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of the daily reports: votes and values that are timestamps."""
-    return profiles.shape_profile(load_table(spark, data_dir, "observations"),
+    return profiles.shape_profile(load_table(spark, data_dir, "observations", spread=True),
                                   {"matches": profiles.timestamp_matches})
 
 
 def detect_date_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of the reports and the case list: votes and whole dates."""
-    parts = [profiles.shape_profile(load_table(spark, data_dir, t), {"matches": profiles.date_matches}, t)
+    parts = [profiles.shape_profile(load_table(spark, data_dir, t, spread=True), {"matches": profiles.date_matches}, t)
              for t in ("observations", "case_records")]
     return reduce(DataFrame.unionAll, parts)
 
@@ -54,50 +54,50 @@ def detect_date_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_int_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of the reports and corrections: 32- and 64-bit whole numbers."""
     measures = {"int_matches": profiles.int_matches, "bigint_matches": profiles.bigint_matches}
-    parts = [profiles.shape_profile(load_table(spark, data_dir, t), measures, t)
+    parts = [profiles.shape_profile(load_table(spark, data_dir, t, spread=True), measures, t)
              for t in ("observations", "report_corrections")]
     return reduce(DataFrame.unionAll, parts)
 
 
 def detect_double_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per text column of the daily reports: votes and decimal or float numbers."""
-    return profiles.shape_profile(load_table(spark, data_dir, "observations"),
+    return profiles.shape_profile(load_table(spark, data_dir, "observations", spread=True),
                                   {"matches": profiles.number_matches})
 
 
 def cast_timestamp_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update times converted with the month-first layouts; misfits are NULL."""
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", spread=True)
     return obs.select("sno", "last_update", parse_timestamp(clean("last_update")).alias("last_update_ts"))
 
 
 def cast_date_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report days converted with the four accepted layouts."""
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", spread=True)
     return obs.select("sno", "observation_date", parse_date(clean("observation_date")).alias("obs_date"))
 
 
 def cast_int_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case ages converted to 32-bit integers; ranges and fractions are NULL."""
-    cases = load_table(spark, data_dir, "case_records")
+    cases = load_table(spark, data_dir, "case_records", spread=True)
     return cases.select("case_id", "age", to_integer(clean("age"), 32, leading_zeros=True).alias("age_years"))
 
 
 def cast_double_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed counts converted to doubles."""
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", spread=True)
     return obs.select("sno", "confirmed", to_double(clean("confirmed")).alias("confirmed_value"))
 
 
 def cast_double_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidence rates cut toward zero to whole numbers."""
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", spread=True)
     return obs.select("sno", "incidence_rate", to_whole(clean("incidence_rate")).alias("rate_whole"))
 
 
 def auto_format_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections table inferred and converted in one pass."""
-    return auto_format(load_table(spark, data_dir, "report_corrections"))
+    return auto_format(load_table(spark, data_dir, "report_corrections", spread=True))
 
 
 # Case-list formatting: day-first dates are also accepted for the report day,
@@ -108,13 +108,13 @@ CASE_OVERRIDES = {"age": "int"}
 
 def type_overrides_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case list formatted with an extra date layout and a forced type."""
-    return auto_format(load_table(spark, data_dir, "case_records"), layouts=CASE_LAYOUTS,
+    return auto_format(load_table(spark, data_dir, "case_records", spread=True), layouts=CASE_LAYOUTS,
                        overrides=CASE_OVERRIDES)
 
 
 def format_no_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: non-blank source values that formatting turned into NULL (expected 0)."""
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", spread=True)
     plan = type_plan(obs)
     text = set(profiles.text_columns(obs))
     pairs = []
@@ -133,7 +133,7 @@ def format_no_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema of the typed daily reports beside their exact row count."""
-    typed = auto_format(load_table(spark, data_dir, "observations"))
+    typed = auto_format(load_table(spark, data_dir, "observations", spread=True))
     rows = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
                      F.lit(f.dataType.simpleString()).alias("data_type"),
                      F.col("row_count").alias("row_count"))
@@ -143,12 +143,12 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column: NULLs, blanks and exact distinct non-blank values."""
-    return profiles.null_profile(load_table(spark, data_dir, "observations"))
+    return profiles.null_profile(load_table(spark, data_dir, "observations", spread=True))
 
 
 def dimension_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw column: approximate distinct non-blank values, within a few percent."""
-    return profiles.cardinality_estimate(load_table(spark, data_dir, "observations"))
+    return profiles.cardinality_estimate(load_table(spark, data_dir, "observations", spread=True))
 
 
 # ---- reference SQL (DuckDB) stating the expected results -------------------

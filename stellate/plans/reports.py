@@ -40,7 +40,7 @@ def cleaned_reports(obs: DataFrame) -> DataFrame:
 
 def _place_day_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest confirmed per (place, day), over rows with a date and a count."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations"))
+    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True))
     rows = rows.where(F.col("obs_date").isNotNull() & F.col("confirmed").isNotNull())
     return rows.groupBy("country_key", "province_key", "obs_date").agg(F.max("confirmed").alias("confirmed"))
 
@@ -55,7 +55,7 @@ def daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place: the latest day's best report and the number of reporting days."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("obs_date").isNotNull())
+    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True)).where(F.col("obs_date").isNotNull())
     # Within a day: largest confirmed (NULL last), then largest serial number.
     best = F.struct(F.col("confirmed").isNotNull().alias("has"), F.col("confirmed").alias("c"),
                     clean("sno").cast("decimal(38,0)").alias("s"),
@@ -70,7 +70,7 @@ def latest_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial numbers loaded more than once, and whether all their copies agree."""
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", spread=True)
     whole = F.struct(*[col(c) for c in obs.columns])
     return (obs.groupBy("sno")
             .agg(F.count(F.lit(1)).alias("copies"), F.min(whole).alias("lo"), F.max(whole).alias("hi"))
@@ -80,7 +80,7 @@ def duplicate_report_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places and days reported under several serials with different confirmed counts."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("obs_date").isNotNull())
+    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True)).where(F.col("obs_date").isNotNull())
     keys = ["country_key", "province_key", "obs_date"]
     per_report = rows.groupBy(*keys, "sno").agg(F.max("confirmed").alias("confirmed"))
     per_day = per_report.groupBy(*keys).agg(
@@ -95,7 +95,7 @@ LATE_AFTER_SECONDS = 30 * 86400
 
 def late_report_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports that reached the platform more than thirty days after their day."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations"))
+    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True))
     first = rows.groupBy("sno").agg(F.max("obs_date").alias("obs_date"), F.min("ingested_at").alias("ingested_at"))
     seconds = F.timestamp_diff("SECOND", F.col("obs_date").cast("timestamp_ntz"), F.col("ingested_at"))
     return (first.where(F.col("obs_date").isNotNull() & (seconds > LATE_AFTER_SECONDS))
@@ -104,7 +104,7 @@ def late_report_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_locations_by_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The places with the most report rows and their share of all rows."""
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", spread=True)
     counts = obs.groupBy(name_key("country_region").alias("country_key"),
                          province_key("province_state").alias("province_key")).agg(
         F.count(F.lit(1)).alias("n_rows"))
@@ -124,7 +124,7 @@ def week_start(d: Column) -> Column:
 
 def capacity_vs_reports_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and week: capacity beds beside distinct reports and peak confirmed."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("obs_date").isNotNull())
+    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True)).where(F.col("obs_date").isNotNull())
     keys = ["country_key", "week_start"]
     per_report = rows.groupBy("country_key", week_start(F.col("obs_date")).alias("week_start"), "sno").agg(
         F.max("confirmed").alias("confirmed"))
@@ -144,7 +144,7 @@ QUANTILE_ACCURACY = 10000
 
 def measure_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of confirmed per country."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("confirmed").isNotNull())
+    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True)).where(F.col("confirmed").isNotNull())
     q = F.percentile_approx("confirmed", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return rows.groupBy("country_key").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "country_key", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
@@ -161,7 +161,7 @@ def heavy_hitter_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffle carries one small row per country and partition, and the counts
     are exact, which is within any approximation bound.
     """
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", spread=True)
     counts = obs.groupBy(name_key("country_region").alias("country_key")).agg(F.count(F.lit(1)).alias("n_rows"))
     total = counts.agg(F.sum("n_rows")).scalar()
     return counts.where(F.col("n_rows") >= F.lit(HEAVY_SHARE) * total)
@@ -195,13 +195,13 @@ def normalized_locations(obs: DataFrame) -> DataFrame:
 
 def location_dimension_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location members on cleaned names, so case and blanks do not split them."""
-    members = normalized_locations(load_table(spark, data_dir, "observations"))
+    members = normalized_locations(load_table(spark, data_dir, "observations", spread=True))
     return members.select("country_region", "province_state", "n_rows", "location_id")
 
 
 def country_enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned location members with their country's attributes from the lookup table."""
-    members = normalized_locations(load_table(spark, data_dir, "observations"))
+    members = normalized_locations(load_table(spark, data_dir, "observations", spread=True))
     countries = load_table(spark, data_dir, "countries")
     lookup = countries.select(name_key("country_region").alias("country_key"), "country_id", "iso_code",
                               "continent", "population")
@@ -213,7 +213,7 @@ def country_enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group raw place spellings linked by equal cleaned names or a shared area code."""
-    obs = load_table(spark, data_dir, "observations")
+    obs = load_table(spark, data_dir, "observations", spread=True)
     rows = obs.select(
         F.struct(col("country_region").alias("c"), col("province_state").alias("p")).alias("node"),
         F.struct(name_key("country_region").alias("c"), province_key("province_state").alias("p")).alias("key"),
