@@ -23,7 +23,7 @@ from stellate.sources.ingest import read_source, write_text_copy
 from stellate.sources.warehouse import UnfinishedRootError, Warehouse
 
 # The daily-report star: provinces spelled 'null' or 'Unknown' (and NULL ones,
-# since the comparison is then NULL) are left out, as in the original demo.
+# since the comparison is then NULL) are left out.
 REPORTS_FILTER = "province_state <> 'null' AND province_state <> 'Unknown'"
 REPORTS_DIMENSIONS = (
     Dimension("time", ("observation_date",)),
@@ -446,7 +446,7 @@ ORPHAN_KEYS_SQL = ("SELECT m AS key_mode, k AS key_column, CAST(0 AS BIGINT) AS
 DIMENSION_UNIQUENESS_SQL = (
     REPORT_STAR + "SELECT 'time' AS dimension, count(*) AS members, CAST(0 AS BIGINT) AS duplicate_keys, "
     "CAST(0 AS BIGINT) AS duplicate_tuples FROM t UNION ALL SELECT 'location', count(*), 0, 0 FROM l")
-SPEC_VERDICTS_SQL = (
+SPEC_DECISIONS_SQL = (
     "SELECT * FROM (VALUES ('good', true, 'ok'), ('reserved', false, 'reserved_name'), "
     "('empty', false, 'no_attributes'), ('twice', false, 'duplicate_name'), "
     "('shared', false, 'shared_attribute'), ('unknown', false, 'unknown_attribute'), "

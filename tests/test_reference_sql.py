@@ -26,7 +26,7 @@ JOBS = {
     "star_roundtrip_check": (stars.star_roundtrip_check, stars.ROUNDTRIP_SQL),
     "orphan_key_check": (stars.orphan_key_check, stars.ORPHAN_KEYS_SQL),
     "dimension_uniqueness_check": (stars.dimension_uniqueness_check, stars.DIMENSION_UNIQUENESS_SQL),
-    "star_spec_validation": (stars.star_spec_validation, stars.SPEC_VERDICTS_SQL),
+    "star_spec_validation": (stars.star_spec_validation, stars.SPEC_DECISIONS_SQL),
     "star_build_drop_null_members": (stars.star_build_drop_null_members, stars.NO_NULL_MEMBER_COUNTS_SQL),
     "star_build_monotonic_keys": (stars.star_build_monotonic_keys, stars.MEMBER_FACT_ROWS_SQL),
     "partitioned_fact_write": (stars.partitioned_fact_write, stars.PARTITION_ROWS_SQL),

@@ -12,7 +12,7 @@ from stellate.operators.keys import dense_keys
 from stellate.plans.jobs import StarJob, run_star_job
 from stellate.sources.warehouse import UnfinishedRootError
 
-# Daily reports shaped like the original demo input; all rows are made up.
+# Daily case reports with unknown provinces and a missing country; all rows are made up for the test.
 DEMO_CSV = """SNo,ObservationDate,Province_State,Country_Region,Last_Update,Cases,Rate
 1,01/22/2020,North,Alpha,1/22/2020 17:00,1,0.5
 2,01/22/2020,South,Alpha,1/22/2020 17:00,14,1.75
