@@ -258,6 +258,45 @@ def case_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.round(forecast, 1).alias("forecast_confirmed"), "history_days")
 
 
+def capacity_occupancy_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cleaned country and week: beds, beds with a known occupancy, and beds in use.
+
+    ``occupied_share`` is the bed-weighted occupancy over the rows that report
+    one (NULL when none do), so large hospitals weigh more than small ones;
+    it is rounded to six decimals so the result does not depend on the order
+    in which partial sums are combined.
+    """
+    capacity = load_table(spark, data_dir, "hospital_capacity")
+    known = F.col("occupancy_rate").isNotNull()
+    per_week = capacity.groupBy(name_key("country_region").alias("country_key"), "week_start").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("beds").cast("bigint").alias("beds"),
+        F.sum(F.when(known, F.col("beds"))).cast("bigint").alias("reported_beds"),
+        F.sum(F.when(known, F.col("beds") * F.col("occupancy_rate"))).alias("beds_in_use"))
+    return per_week.select("country_key", "week_start", "records", "beds", "reported_beds",
+                           F.round(F.col("beds_in_use") / F.col("reported_beds"), 6).alias("occupied_share"))
+
+
+def source_file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered daily file: rows, distinct serials, repeated rows, arrival span and late rows.
+
+    A row is late when it arrived more than thirty days after its report day
+    began; rows whose day cannot be read are counted as undated.
+    """
+    obs = load_table(spark, data_dir, "observations", spread=True)
+    day = parse_date(clean("observation_date"))
+    seconds = F.timestamp_diff("SECOND", day.cast("timestamp_ntz"), F.col("ingested_at"))
+    per_file = obs.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("sno").alias("serials"),
+        F.min("ingested_at").alias("first_arrival"),
+        F.max("ingested_at").alias("last_arrival"),
+        F.count_if(day.isNull()).alias("undated_rows"),
+        F.count_if(seconds > LATE_AFTER_SECONDS).alias("late_rows"))
+    return per_file.select("source_file", "rows", "serials", (F.col("rows") - F.col("serials")).alias("repeated_rows"),
+                           "first_arrival", "last_arrival", "undated_rows", "late_rows")
+
+
 # ---- reference SQL (DuckDB) stating the expected results -------------------
 
 _CLEAN_REPORTS = (
@@ -353,3 +392,19 @@ ALIAS_GROUPS_SQL = (
     "SELECT reach.c1, reach.p1, edge.c2, edge.p2 FROM reach JOIN edge ON reach.c2 = edge.c1 AND reach.p2 = edge.p1) "
     "SELECT c1 AS country_region, p1 AS province_state, min({'c': c2, 'p': p2}).c AS group_country, "
     "min({'c': c2, 'p': p2}).p AS group_province FROM reach GROUP BY c1, p1")
+
+OCCUPANCY_WEEKLY_SQL = (
+    f"SELECT {sql.country_key()} AS country_key, week_start, count(*) AS records, "
+    "CAST(sum(beds) AS BIGINT) AS beds, "
+    "CAST(sum(beds) FILTER (WHERE occupancy_rate IS NOT NULL) AS BIGINT) AS reported_beds, "
+    "round(sum(beds * occupancy_rate) FILTER (WHERE occupancy_rate IS NOT NULL) "
+    "/ sum(beds) FILTER (WHERE occupancy_rate IS NOT NULL), 6) AS occupied_share "
+    "FROM hospital_capacity GROUP BY ALL")
+
+FILE_INGEST_SQL = (
+    f"WITH r AS (SELECT source_file, sno, ingested_at, {sql.date('trim(observation_date)')} AS d FROM observations) "
+    "SELECT source_file, count(*) AS rows, count(DISTINCT sno) AS serials, count(*) - count(DISTINCT sno) "
+    "AS repeated_rows, min(ingested_at) AS first_arrival, max(ingested_at) AS last_arrival, "
+    "count(*) FILTER (WHERE d IS NULL) AS undated_rows, "
+    f"count(*) FILTER (WHERE date_diff('second', CAST(d AS TIMESTAMP), ingested_at) > {LATE_AFTER_SECONDS}) "
+    "AS late_rows FROM r GROUP BY source_file")

@@ -66,6 +66,8 @@ JOBS = {
     "location_dimension_normalized": (reports.location_dimension_normalized, reports.NORMALIZED_LOCATIONS_SQL),
     "country_enrichment_join": (reports.country_enrichment_join, reports.ENRICHED_LOCATIONS_SQL),
     "location_alias_groups": (reports.location_alias_groups, reports.ALIAS_GROUPS_SQL),
+    "capacity_occupancy_weekly": (reports.capacity_occupancy_weekly, reports.OCCUPANCY_WEEKLY_SQL),
+    "source_file_ingest_summary": (reports.source_file_ingest_summary, reports.FILE_INGEST_SQL),
     "case_outcome_rates": (cases.case_outcome_rates, cases.OUTCOME_RATES_SQL),
     "symptom_frequency": (cases.symptom_frequency, cases.SYMPTOM_COUNTS_SQL),
     "typed_ingest_with_quarantine": (cases.typed_ingest_with_quarantine, cases.CASE_QUARANTINE_SQL),
