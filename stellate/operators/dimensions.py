@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from stellate.functions.text import col
 from stellate.sources.storage import size_bytes
 
-# Stored dimensions up to this many bytes are broadcast to the join; larger
-# ones go through a shuffle join, where adaptive execution splits hot keys.
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+# Stored dimensions up to this many bytes (compressed Parquet; several times
+# more in memory) are broadcast to the join; larger ones go through a shuffle
+# join, where adaptive execution splits hot keys.
+DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 
 FACT = "fact"
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")

@@ -5,6 +5,7 @@ typed ingest with quarantine, and an outcome classifier.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,6 +168,7 @@ def case_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted outcome for every unlabeled case; held-out recall is recorded."""
     cases = load_table(spark, data_dir, "case_records", spread=True)
     model, recall = train_outcome_model(cases)
+    logging.getLogger(__name__).info("held-out macro-averaged recall: %.3f", recall)
     root = fresh_root(spark, "outcome_model")
     storage.write_text(spark, f"{root}/metrics.json",
                        json.dumps({"heldout_macro_recall": recall, "holdout": f"1/{HOLDOUT_BUCKETS}"}))

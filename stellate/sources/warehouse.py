@@ -17,8 +17,9 @@ BUILDING_MARKER = "_BUILDING"
 MANIFEST = "_STAR.json"
 FACT_TABLE = "fact"
 
-# Stored dimensions up to this size are broadcast when joined back to the fact.
-BROADCAST_BYTES = 32 * 1024 * 1024
+# Stored dimensions up to this size (compressed Parquet) are broadcast when
+# joined back to the fact or to probes; larger ones use a shuffle join.
+BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 class UnfinishedRootError(RuntimeError):

@@ -104,3 +104,11 @@ def test_incremental_merge_keeps_existing_keys(spark, small, workdir):
                           "AND province_state <> 'Unknown'").count()
     assert merged.fact.count() == kept + added
     assert merged.fact.where(F.col("time_id").isNull() | F.col("location_id").isNull()).count() == 0
+
+
+def test_upsert_rerun_changes_nothing(spark, small, workdir):
+    reports_df = load_table(spark, small, "observations")
+    fixes = load_table(spark, small, "report_corrections")
+    first = sorted(tuple(r) for r in corrections.upsert_reports(spark, reports_df, fixes, workdir).collect())
+    again = sorted(tuple(r) for r in corrections.upsert_reports(spark, reports_df, fixes, workdir).collect())
+    assert first == again
