@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stellate.functions.text import as_column, clean
+from stellate.functions.text import as_column
 
 # Date layouts: Spark datetime pattern -> regular expression of its shape.
 # The first four are the accepted default layouts (month first where the year
@@ -133,8 +133,3 @@ def to_integer(text: Column | str, bits: int = 32, leading_zeros: bool = False)
     target = "int" if bits == 32 else "bigint"
     shape = SIGNED_DIGITS_SHAPE if leading_zeros else INT_SHAPE
     return F.when(t.rlike(shape), t.try_cast(target))
-
-
-def trimmed(c: Column | str) -> Column:
-    """Alias of :func:`clean`, for readability in conversion chains."""
-    return clean(c)

@@ -91,7 +91,7 @@ class StarBuild:
         if self.nulls not in NULL_MODES:
             raise ValueError(f"nulls must be one of {NULL_MODES}")
         validate_specs(self.dimensions, self.df.columns)
-        self.drop_names = [c for c in parse_drop_list(self.drop)]
+        self.drop_names = parse_drop_list(self.drop)
         extra = list(self.derive or {})
         for p in self.partition_by or ():
             if p not in self.df.columns and p not in extra:
