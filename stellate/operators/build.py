@@ -82,6 +82,7 @@ class StarBuild:
     derive: Mapping[str, Column] | None = None
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
     source_paths: Sequence[str] | None = None
+    cleanup: Sequence[str] = ()
     _working: DataFrame | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
@@ -145,6 +146,9 @@ class StarBuild:
         }
         storage.write_text(self.spark, f"{self.root}/{MANIFEST}", json.dumps(manifest, indent=1))
         storage.remove_file(self.spark, f"{self.root}/{BUILDING_MARKER}")
+        # Staged copies made for this build are no longer read once the fact is written.
+        for path in self.cleanup:
+            storage.remove_tree(self.spark, path)
         return Warehouse.load(self.spark, self.root)
 
     def run(self) -> Warehouse:

@@ -12,6 +12,7 @@ from stellate.operators.build import StarBuild
 from stellate.operators.dimensions import Dimension
 from stellate.operators.inference import auto_format
 from stellate.sources.ingest import read_source, spread
+from stellate.sources.storage import run_dir
 from stellate.sources.warehouse import Warehouse
 
 
@@ -21,6 +22,11 @@ class StarJob:
 
     ``format_source`` turns type inference on (the default) or off; ``layouts``
     adds date layouts per column and ``overrides`` forces column types.
+    ``stage`` ("auto", "always" or "never") writes the typed rows once as
+    Parquet before the build: text formats cannot prune columns, so without it
+    every dimension pass and the fact pass would re-read and re-parse every
+    byte.  "auto" stages text sources (CSV, JSON) built into two or more
+    dimensions.
     """
 
     source: str
@@ -38,6 +44,7 @@ class StarJob:
     keys: str = "dense"
     nulls: str = "keep"
     partition_by: tuple[str, ...] = ()
+    stage: str = "auto"
 
     @classmethod
     def from_dict(cls, conf: Mapping) -> "StarJob":
@@ -67,8 +74,21 @@ class StarJob:
         return auto_format(raw, inference=self.inference, fractional=self.fractional,
                            layouts=self.layouts, overrides=self.overrides)
 
+    def staged(self) -> bool:
+        if self.stage not in ("auto", "always", "never"):
+            raise ValueError("stage must be 'auto', 'always' or 'never'")
+        if self.stage == "auto":
+            return self.format in ("csv", "json", "text") and len(self.dimensions) >= 2
+        return self.stage == "always"
+
     def builder(self, spark: SparkSession, **extra) -> StarBuild:
-        return StarBuild(self.read(spark), self.dimensions, self.root, drop=self.drop,
+        source = self.read(spark)
+        if self.staged():
+            stage_path = run_dir(spark, "staged_source")
+            source.write.parquet(stage_path)
+            source = spark.read.parquet(stage_path)
+            extra.setdefault("cleanup", [stage_path])
+        return StarBuild(source, self.dimensions, self.root, drop=self.drop,
                          nulls=self.nulls, keys=self.keys, partition_by=self.partition_by or None,
                          source_paths=[self.source], **extra)
 

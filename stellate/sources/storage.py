@@ -59,6 +59,13 @@ def remove_file(spark: SparkSession, path: str) -> None:
     fs.delete(p, False)
 
 
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder and its contents.  Only used for staging folders this
+    library created earlier in the same run, never for a caller's path."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """Total stored bytes under ``path`` (metadata only, no data read)."""
     fs, p = _path(spark, path)
