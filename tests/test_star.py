@@ -210,3 +210,14 @@ def test_job_refuses_a_root_around_its_source(spark, workdir):
     with pytest.raises(ValueError):
         run_star_job(spark, job)
     assert spark.read.parquet(f"{root}/raw").count() == 1
+
+
+def test_staged_and_direct_builds_agree(spark, demo_csv, workdir):
+    conf = {"source": demo_csv, "format": "csv", "filter": DEMO_FILTER, "drop": "SNo,Last_Update",
+            "dimensions": [{"name": "time", "attrs": ["ObservationDate"]},
+                           {"name": "location", "attrs": ["Country_Region", "Province_State"]}]}
+    staged = run_star_job(spark, {**conf, "root": os.path.join(workdir, "a"), "stage": "always"})
+    direct = run_star_job(spark, {**conf, "root": os.path.join(workdir, "b"), "stage": "never"})
+    for name in ("fact", "time", "location"):
+        a, b = staged.table(name), direct.table(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
