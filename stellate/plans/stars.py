@@ -355,6 +355,7 @@ def build_flat_orders_star(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def flat_orders_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star from orders flattened to text with their region and nation; returns the stored fact."""
     return build_flat_orders_star(spark, data_dir).fact
 
 
