@@ -236,13 +236,22 @@ SPEC_CASES = {
 
 
 def star_spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accept or reject each spec list, with the reason, before anything is written."""
+    """Accept or reject each spec list, with the reason, before anything is written.
+
+    Accepted lists are built over the whole table (a list that takes every
+    column gives a keys-only fact with one row per source row); rejected lists
+    must leave their root unwritten.
+    """
     source = load_table(spark, data_dir, "observations")
     rows = []
     for name, specs in SPEC_CASES.items():
         accepted, reason = check_specs(specs, source.columns)
-        if not accepted:
-            root = fresh_root(spark, "spec_validation")
+        root = fresh_root(spark, "spec_validation")
+        if accepted:
+            built = StarBuild(source, specs, root).run()
+            if built.fact.count() != source.count():
+                raise AssertionError(f"spec list {name!r} lost fact rows")
+        else:
             try:
                 StarBuild(source, specs, root)
             except ValueError:
