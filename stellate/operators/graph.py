@@ -12,22 +12,30 @@ which cuts the lineage and survives executor loss.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellate.sources.storage import ensure_checkpoint_dir
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` reliably, computing it once (it is cached while written)."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def connected_components(links: DataFrame, node: str = "node", hub: str = "hub",
                          max_rounds: int = 1000) -> DataFrame:
     """``(node, label)`` for every node; ``label`` is the smallest node of its component."""
     ensure_checkpoint_dir(links.sparkSession)
-    edges = links.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct().checkpoint(eager=True)
-    labels = edges.groupBy("n").agg(F.min("n").alias("label")).checkpoint(eager=True)
+    edges = _cut(links.select(F.col(node).alias("n"), F.col(hub).alias("h")).distinct())
+    labels = _cut(edges.groupBy("n").agg(F.min("n").alias("label")))
     for _ in range(max_rounds):
         hub_min = edges.join(labels, "n").groupBy("h").agg(F.min("label").alias("hub_label"))
-        nxt = edges.join(hub_min, "h").groupBy("n").agg(F.min("hub_label").alias("label"))
-        nxt = nxt.checkpoint(eager=True)
+        nxt = _cut(edges.join(hub_min, "h").groupBy("n").agg(F.min("hub_label").alias("label")))
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "n").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = nxt

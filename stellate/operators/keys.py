@@ -5,8 +5,10 @@ Dense keys are the 0-based rank of a member in ascending attribute order
 one task:
 
 1. range-partition the members on the sort columns and sort each partition;
-2. checkpoint the result to the shared checkpoint folder, so the sampled
-   range bounds and the row order are fixed and survive executor loss;
+2. write them to the shared work folder, each row tagged with its range
+   partition and its position inside that partition.  The write fixes the
+   sampled range bounds and survives executor loss; a retried task rewrites
+   the same rows, because a range holds the same members in the same order;
 3. count rows per partition (one small row per partition), turn the counts
    into start offsets and broadcast them (their size is bounded by the
    partition count, not by the data);
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.functions.text import col
-from stellate.sources.storage import ensure_checkpoint_dir
+from stellate.sources.storage import run_dir
 
 KEY_MODES = ("dense", "monotonic")
 
@@ -37,21 +39,22 @@ _BASE = "__stellate_base"
 
 def dense_keys(members: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
     """Add ``key``: the 0-based rank of each (distinct) member by ``order_by``."""
-    ensure_checkpoint_dir(members.sparkSession)
+    spark = members.sparkSession
     sort = [col(c).asc_nulls_first() for c in order_by]
-    staged = members.repartitionByRange(*sort).sortWithinPartitions(*sort).checkpoint(eager=True)
-    tagged = staged.select(
-        "*",
-        F.spark_partition_id().alias(_PART),
-        F.monotonically_increasing_id().alias(_POS),
-    )
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
+    part = F.spark_partition_id()
+    # monotonically_increasing_id is the partition index in the upper bits and
+    # the row's position (here: its sorted position) in the lower 33 bits.
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    ranked = members.repartitionByRange(*sort).sortWithinPartitions(*sort).select(
+        "*", part.alias(_PART), position.alias(_POS))
+    path = run_dir(spark, "ranked_members")
+    ranked.write.parquet(path)
+    staged = spark.read.parquet(path)
+    counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(_BASE))
-    # The position inside a partition is the id minus the partition's id prefix.
-    local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
-    return tagged.join(F.broadcast(offsets), _PART).select(
-        *[col(c) for c in members.columns], (F.col(_BASE) + local).cast("bigint").alias(key)
+    return staged.join(F.broadcast(offsets), _PART).select(
+        *[col(c) for c in members.columns], (F.col(_BASE) + F.col(_POS)).cast("bigint").alias(key)
     )
 
 
