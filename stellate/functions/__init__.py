@@ -1,0 +1 @@
+"""Column expressions built from Spark functions: text cleaning and value parsing."""

@@ -1,0 +1 @@
+"""DataFrame operators: typing, keys, dimensions, star builds, profiles, corrections."""

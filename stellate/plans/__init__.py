@@ -1,0 +1 @@
+"""Named jobs over the case-report tables; each takes (spark, data_dir) and returns a DataFrame."""

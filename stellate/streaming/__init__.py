@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving reports and corrections."""
