@@ -7,7 +7,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -75,8 +75,9 @@ def size_bytes(spark: SparkSession, path: str) -> int:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local session in tests), a fresh folder is
-    created and registered as the checkpoint directory.
+    A local session that names none gets a fresh folder, registered as the
+    checkpoint directory.  On a cluster such a folder would lie on one machine
+    only, so there the setting is required.
     """
     named = spark.conf.get("spark.checkpoint.dir", None)
     if named:
@@ -84,6 +85,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not (master == "local" or master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="stellate-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -98,3 +102,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
     return f"{shared_dir(spark)}/stellate/{job}/{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to a fresh shared folder; the table read back, and the folder.
+
+    Unlike a checkpoint, this computes ``df`` once.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def drop_staged(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`stage` wrote in this run."""
+    remove_tree(spark, path)
