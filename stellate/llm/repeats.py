@@ -28,6 +28,8 @@ from stellate.llm.texts import powers
 #: Bytes of text in a block, and bytes of text whose anchors share a bucket.
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
+#: Units that an index covers at most, unless one anchor has more.
+INDEX_UNITS = 1 << 16
 
 
 class Units(NamedTuple):
@@ -159,27 +161,31 @@ def mark_repeats(
         ids = table[id_column].to_numpy()
         return ids[np.searchsorted(part.bounds, start, "right") - 1]
 
+    def distinct(table: pa.Table, part: Units, wanted: np.ndarray):
+        """The block's candidate segments, one of each content, in an order that its texts alone decide."""
+        anchor, start, windows = candidates(part, wanted)
+        size = windows + length - 1
+        content = _segment_hashes(part, start, size)
+        owner = owners(table, part, start)
+        order = np.lexsort((owner, content))
+        first = np.flatnonzero(np.diff(content[order], prepend=~content[order[:1]]))
+        dealt, parts = _by_bucket(anchor[order[first]], buckets)
+        times = np.diff(np.append(first, len(order)))[dealt]
+        return anchor, start, windows, owner, content, order[first][dealt], times, parts
+
     def offer(table: pa.Table, replies: pa.Table) -> pa.Table:
         rows = []
-        if table.num_rows and replies.num_rows:
+        if replies.num_rows:
             part = read(table[text_column])
-            anchor, start, windows = candidates(part, np.sort(unpack(replies["keys"], np.uint64)[0]))
-            if len(start):
-                size = windows + length - 1
-                content = _segment_hashes(part, start, size)
-                order = np.lexsort((owners(table, part, start), content))
-                first = np.flatnonzero(np.diff(content[order], prepend=~content[order[:1]]))
-                times = np.diff(np.append(first, len(order)))
-                pick = order[first]
-                dealt, parts = _by_bucket(anchor[pick], buckets)
-                pick, times = pick[dealt], times[dealt]
-                owner = owners(table, part, start)[pick]
-                block = table[home][0].as_py()
-                for bucket, a, b in parts:
-                    p = pick[a:b]
-                    rows.append((bucket, block, pack(anchor[p]), pack(content[p]), pack(size[p].astype(np.int32)),
-                                 pack(owner[a:b]), pack(np.minimum(times[a:b], 2).astype(np.int8)),
-                                 pack(part.units[ranges(start[p], size[p])])))
+            anchor, start, windows, owner, content, pick, times, parts = distinct(
+                table, part, np.sort(unpack(replies["keys"], np.uint64)[0]))
+            for bucket, a, b in parts:
+                p = pick[a:b]
+                size = windows[p] + length - 1
+                text = pa.compress(pack(part.units[ranges(start[p], size)]), "zstd", asbytes=True)
+                rows.append((bucket, table[home][0].as_py(), pack(anchor[p]), pack(content[p]),
+                             pack(size.astype(np.int32)), pack(owner[p]),
+                             pack(np.minimum(times[a:b], 2).astype(np.int8)), text))
         columns = list(zip(*rows)) or [()] * 8
         kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 6
         names = ["bucket", "block", "keys", "content", "size", "owner", "times", "units"]
@@ -189,36 +195,46 @@ def mark_repeats(
         content, sizes = unpack(table["content"], np.uint64)
         size = unpack(table["size"], np.int32)[0].astype(np.int64)
         owner = unpack(table["owner"], np.int64)[0]
-        units = unpack(table["units"], np.uint8 if first_stays else np.uint64)[0]
         keys = unpack(table["keys"], np.uint64)[0]
         times = unpack(table["times"], np.int8)[0].astype(np.int64)
+        cuts = np.cumsum(sizes)[:-1]
+        kind = np.dtype(np.uint8 if first_stays else np.uint64)
+        units = np.concatenate([
+            np.frombuffer(pa.decompress(x, int(n.sum()) * kind.itemsize, "zstd"), kind)
+            for x, n in zip(table["units"].to_pylist(), np.split(size, cuts))])
         _, first, place = np.unique(content, return_index=True, return_inverse=True)
         least = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(least, place, owner)
         times = np.bincount(place, times, len(first)).astype(np.int64)
         windows = size[first] - length + 1
-        begin = np.cumsum(size) - size
+        begin = (np.cumsum(size) - size)[first]
+        offset = np.cumsum(windows) - windows
         # A key with one segment left has nothing to compare: its windows stand where the segment does.
-        _, kin, variants = np.unique(keys[first], return_inverse=True, return_counts=True)
-        several = variants[kin] > 1
         alone = least if first_stays else np.where(times > 1, -1, np.iinfo(np.int64).max)
         rival = np.repeat(alone, windows)
-        if several.any():
-            some = np.flatnonzero(several)
-            found = index(Segments(units[ranges(begin[first[some]], size[first[some]])],
-                                   np.append(0, np.cumsum(size[first[some]])), least[some], times[some]), length)
-            rival[np.repeat(several, windows)] = found
+        by_key = np.argsort(keys[first], kind="stable")
+        kin = np.flatnonzero(np.diff(keys[first][by_key], prepend=~keys[first][by_key[:1]]))
+        variants = np.diff(np.append(kin, len(by_key)))
+        by_key = by_key[np.repeat(variants > 1, variants)]
+        # The rest is indexed in parts that fit the processor's cache; equal keys stay together.
+        filled = np.cumsum(size[first[by_key]]) // INDEX_UNITS
+        new_key = np.diff(keys[first[by_key]], prepend=0) != 0
+        part = np.maximum.accumulate(np.where(new_key, filled, 0))
+        edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+        for a, b in zip(edges[:-1], edges[1:]):
+            some = by_key[a:b]
+            long = size[first[some]]
+            found = index(Segments(units[ranges(begin[some], long)], np.append(0, np.cumsum(long)), least[some],
+                                   times[some]), length)
+            rival[ranges(offset[some], windows[some])] = found
         # one mask per offered segment: its windows that stand in a document before its own
-        offset = np.cumsum(windows) - windows
         count = windows[place]
         bit = ranges(np.zeros_like(count), count).astype(np.uint64)
         earlier = rival[ranges(offset[place], count)] < np.repeat(owner, count)
         mask = np.add.reduceat(np.where(earlier, np.uint64(1) << bit, np.uint64(0)), np.cumsum(count) - count)
-        cuts = np.cumsum(sizes)[:-1]
         return pa.table({
             "block": table["block"],
-            "content": pa.array([pack(x) for x in np.split(content, cuts)], pa.binary()),
-            "owner": pa.array([pack(x) for x in np.split(owner, cuts)], pa.binary()),
+            "bucket": table["bucket"],
             "mask": pa.array([pack(x) for x in np.split(mask, cuts)], pa.binary()),
             "keys": pa.array([pack(np.unique(x)) for x in np.split(keys, cuts)], pa.binary()),
         })
@@ -226,16 +242,16 @@ def mark_repeats(
     def apply(table: pa.Table, replies: pa.Table) -> pa.Table:
         part = read(table[text_column])
         steps = np.zeros(len(part.units) + 1, np.int32)
-        if table.num_rows and replies.num_rows:
-            content, mask, owner = (unpack(replies[c], k)[0] for c, k in
-                                    (("content", np.uint64), ("mask", np.uint64), ("owner", np.int64)))
-            order = np.argsort(content)
-            content, mask, owner = content[order], mask[order], owner[order]
-            _, start, windows = candidates(part, np.unique(unpack(replies["keys"], np.uint64)[0]))
-            place = np.searchsorted(content, _segment_hashes(part, start, windows + length - 1))
+        if replies.num_rows:
+            _, start, windows, owner, content, pick, _, _ = distinct(
+                table, part, np.sort(unpack(replies["keys"], np.uint64)[0]))
+            by_content = np.argsort(content[pick])
+            mask = unpack(replies.sort_by("bucket")["mask"], np.uint64)[0][by_content]
+            pick = pick[by_content]
+            place = np.searchsorted(content[pick], content)
             bit = ranges(np.zeros_like(windows), windows).astype(np.uint64)
             gone = (np.repeat(mask[place], windows) >> bit & np.uint64(1)).astype(bool)
-            gone |= np.repeat(owners(table, part, start) > owner[place], windows)
+            gone |= np.repeat(owner > owner[pick][place], windows)
             at = ranges(start, windows)[gone]
             steps[at] += 1  # window starts are distinct, and so are their ends
             steps[at + length] -= 1
@@ -247,5 +263,5 @@ def mark_repeats(
         offer, "bucket long, block long, keys binary, content binary, size binary, owner binary, times binary, "
                "units binary")
     settled = offered.groupBy("bucket").applyInArrow(
-        settle, "block long, content binary, owner binary, mask binary, keys binary")
+        settle, "block long, bucket long, mask binary, keys binary")
     return blocks.groupBy(home).cogroup(settled.groupBy("block")).applyInArrow(apply, schema)

@@ -3,11 +3,11 @@
 Texts that may share a string meet in one bucket (see
 :mod:`stellate.llm.repeats`).  There, each shard of texts is sorted into its
 own Burrows-Wheeler transform.  The transforms are merged by refining their
-interleave: every round reads the shards' symbols in merged order and sorts
-them stably, after which the merged order is right for two more symbols.  After
-as many symbols as the window is long, suffixes still in one group share that
-window, so the groups are the repeated intervals.  Merging never sorts a suffix
-again.
+interleave: every round reads the shards' preceding symbols (eight at a time) in
+merged order and sorts them stably, after which the merged order is right for
+that many more symbols.  After as many symbols as the window is long, suffixes
+still in one group have a common prefix of that length, so the groups are the
+repeated intervals.  Merging never sorts a suffix again.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from stellate.llm.anchors import BYTE_VALUES
 from stellate.llm.texts import text_bytes, text_column
 
 SHARDS = 2
+#: Symbols that one round of merging refines by.
+CHUNK = 8
 
 
 def _ahead(bounds: np.ndarray, step: int) -> np.ndarray:
@@ -37,36 +39,44 @@ def _ahead(bounds: np.ndarray, step: int) -> np.ndarray:
     return at
 
 
-def sort_rotations(units: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
-    """Order of all rotations of the texts by their first ``depth`` symbols or more."""
-    rank, width = units.astype(np.uint64), 1
-    while width < min(8, depth):
-        rank = rank << np.uint64(8 * width) | rank[_ahead(bounds, width)]
+def next_symbols(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The ``CHUNK`` symbols from each position on, as one integer that sorts like them."""
+    packed, width = units.astype(np.uint64), 1
+    while width < CHUNK:
+        packed = packed << np.uint64(8 * width) | packed[_ahead(bounds, width)]
         width *= 2
-    while True:
-        order = np.argsort(rank)
-        if width >= depth:
-            return order
-        ranked = rank[order]
-        dense = np.zeros(len(order), np.uint64)
-        dense[order[1:]] = np.cumsum(ranked[1:] != ranked[:-1])
+    return packed
+
+
+def dense_ranks(values: np.ndarray) -> np.ndarray:
+    """Ranks without gaps, in the smallest type that holds them (16-bit values sort in linear time)."""
+    names, rank = np.unique(values, return_inverse=True)
+    return rank.astype(np.uint16 if len(names) <= 1 << 16 else np.uint32)
+
+
+def sort_rotations(rank: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
+    """Order of all rotations of the texts by ``depth`` symbols; ``rank`` orders them by ``CHUNK``."""
+    width = CHUNK
+    while width < depth:
         step = min(width, depth - width)
-        rank = dense << np.uint64(32) | dense[_ahead(bounds, step)]
+        pair = rank.astype(np.uint64) << np.uint64(32) | rank[_ahead(bounds, step)]
         width += step
+        if width >= depth:
+            return np.argsort(pair)
+        rank = dense_ranks(pair)
+    return np.argsort(rank)
 
 
-def merged_groups(shards: list[tuple[np.ndarray, np.ndarray]], length: int) -> tuple[np.ndarray, np.ndarray]:
+def merged_groups(shards: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Merge sorted shards; ``(shard of each merged suffix, its group)``.
 
-    A shard gives, in its sorted order, the symbol before each suffix and the
-    one before that.  Suffixes of one group share their first ``length`` symbols.
+    For each round, a shard gives the symbols before each of its suffixes, in
+    its sorted order.  Suffixes of one group agree on the symbols of all rounds.
     """
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(x[0]) for x in shards])
     group = np.zeros(len(source), np.int32)
-    pairs = [before2.astype(np.uint16) << np.uint16(8) | before for before, before2 in shards]
-    singles = [before.astype(np.uint16) for before, _ in shards]
-    for columns in [singles] * (length % 2) + [pairs] * (length // 2):
-        symbol = np.empty(len(source), np.uint16)
+    for columns in zip(*shards):
+        symbol = np.empty(len(source), columns[0].dtype)
         for k, column in enumerate(columns):
             symbol[source == k] = column
         order = np.argsort(symbol, kind="stable")
@@ -80,17 +90,20 @@ def earliest_owners(segments: Segments, length: int) -> np.ndarray:
     """For each window of each segment, the smallest id of a document where it starts."""
     units, bounds, owner = segments.units, segments.bounds, segments.owner
     size = np.diff(bounds)
+    ahead = next_symbols(units, bounds)
+    rank = dense_ranks(ahead)
+    before = [rank[_ahead(bounds, -CHUNK)]] * (length // CHUNK)
+    if rest := length % CHUNK:
+        before.insert(0, dense_ranks(ahead[_ahead(bounds, -rest)] >> np.uint64(8 * (CHUNK - rest))))
     cut = np.searchsorted(bounds, bounds[-1] * np.arange(1, SHARDS) // SHARDS)
     edges = np.unique(np.concatenate(([0], cut, [len(size)])))
     shards, orders = [], []
     for a, b in zip(edges[:-1], edges[1:]):
-        low = bounds[a]
-        part, own = units[low:bounds[b]], bounds[a:b + 1] - low
-        order = sort_rotations(part, own, length)
-        back = part[_ahead(own, -1)], part[_ahead(own, -2)]
-        shards.append((back[0][order], back[1][order]))
-        orders.append(order + low)
-    source, group = merged_groups(shards, length)
+        low, high = bounds[a], bounds[b]
+        order = sort_rotations(rank[low:high], bounds[a:b + 1] - low, length) + low
+        shards.append([column[order] for column in before])
+        orders.append(order)
+    source, group = merged_groups(shards)
     place = np.empty(len(units), np.int64)
     for k, order in enumerate(orders):
         place[source == k] = order

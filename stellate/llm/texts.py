@@ -19,6 +19,8 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Byte values that read A-Z as a-z.
 LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[65:91] = BYTE_VALUES[97:123]
+#: Everything but letters, digits and bytes of longer characters, for words without their punctuation.
+PARTS_WORDS = np.array([not (chr(b).isalnum() and b < 128 or b >= 128) for b in range(256)])
 _INVERSE = np.uint64(pow(int(MIX), -1, 2**64))
 _SLICE = 1 << 16
 
@@ -70,8 +72,9 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, values: np.ndarray = BYTE_VALUES) -> Words:
-    """Find and hash the words of every row."""
+def split_words(data: np.ndarray, bounds: np.ndarray, values: np.ndarray = BYTE_VALUES,
+                between: np.ndarray = IS_SPACE) -> Words:
+    """Find and hash the words of every row; ``between`` marks the bytes that part them."""
     starts, stops, hashes, counts = [], [], [], []
     first, rows = 0, len(bounds) - 1
     while first < rows:
@@ -81,7 +84,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray, values: np.ndarray = BYTE_
         n = high - low
         up, down = powers(max(n, 4 * _SLICE))
         inside = np.zeros(n + 2, bool)
-        np.logical_not(IS_SPACE[part], out=inside[1:-1])
+        np.logical_not(between[part], out=inside[1:-1])
         begins = inside[1:] & ~inside[:-1]
         ends = inside[:-1] & ~inside[1:]
         edges = bounds[first + 1:last] - low
