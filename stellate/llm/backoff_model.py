@@ -28,7 +28,7 @@ from stellate.llm.texts import LOWER_VALUES, split_words, text_bytes
 from stellate.sources.storage import stage
 
 BLOCK_BYTES = 16 << 20
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 12 << 20
 #: Words scored in one go; longer texts continue in the state the last word led to.
 PIECE = 2048
 START, END = np.uint64(0x1234567), np.uint64(0x89ABCDE)
