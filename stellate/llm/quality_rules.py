@@ -11,7 +11,6 @@ own functions.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,13 +79,14 @@ def measures(docs: DataFrame, id_column: str, text_column: str, language_column:
         F.array(*[f"w{i}" for i in range(len(COMMON_WORDS))], F.col("n_words") - F.col("n_common")).alias("frequent"))
 
 
-def distance(counts: Column, reference: Column, size: int) -> Column:
-    """Jensen-Shannon distance (0 to 1) of two histograms of ``size`` counts."""
-    total = lambda h: F.greatest(reduce(lambda a, b: a + b, [h[i] for i in range(size)]).cast("double"), F.lit(1.0))
-    share = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    parts = [share(p, q) + share(q, p) for i in range(size)
-             for p, q in [(counts[i] / total(counts), reference[i] / total(reference))]]
-    return F.sqrt(F.greatest(reduce(lambda a, b: a + b, parts) / 2, F.lit(0.0)))
+def distance(counts: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance (0 to 1) of two histograms."""
+    add = lambda total, x: total + x
+    total = lambda h: F.greatest(F.aggregate(h, F.lit(0.0), add), F.lit(1.0))
+    shares = lambda h: _with(total(h), lambda t: F.transform(h, lambda x: x / t))
+    gain = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
+    parts = F.zip_with(shares(counts), shares(reference), lambda p, q: gain(p, q) + gain(q, p))
+    return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), add) / 2, F.lit(0.0)))
 
 
 def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -112,8 +112,8 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                        F.col("lang").eqNullSafe(F.col("reference")), "left").select(
         F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).alias("base_failed"),
-        *[distance(F.col(name), F.col(f"{name}_reference"), size).alias(out) for (name, size), out in
-          zip(sizes.items(), ("kind_distance", "word_distance"))])
+        *[distance(F.col(name), F.col(f"{name}_reference")).alias(out) for name, out in
+          zip(sizes, ("kind_distance", "word_distance"))])
     strays = ((F.col("word_chars") >= least_chars) & (F.col("kind_distance") > most_kinds)
               | (F.col("n_words") >= least_words) & (F.col("kind_distance") > both_kinds)
               & (F.col("word_distance") > both_words))

@@ -41,6 +41,6 @@ def test_distance_of_known_histograms(spark):
 
     from stellate.llm.quality_rules import distance
     h = lambda *x: F.array(*map(F.lit, x))
-    row = spark.range(1).select(distance(h(1, 1), h(5, 5), 2), distance(h(3, 0), h(0, 2), 2),
-                                distance(h(1, 0), h(1, 1), 2)).first()
+    row = spark.range(1).select(distance(h(1, 1), h(5, 5)), distance(h(3, 0), h(0, 2)),
+                                distance(h(1, 0), h(1, 1))).first()
     assert tuple(row) == pytest.approx((0, 1, math.sqrt(0.5 * (math.log2(4 / 3) + 0.5 * math.log2(2 / 3) + 0.5))))
