@@ -21,12 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stellate.llm.texts import LOWER_VALUES, PARTS_WORDS, split_words, text_bytes
+from stellate.llm.texts import LOWER_VALUES, PARTS_WORDS, Words, split_words, text_bytes
 
-#: Bytes of items in one index; larger benchmarks are searched part by part.
-INDEX_BYTES = 32 << 20
-#: Postings under one block maximum.
-BLOCK = 32
+#: Bytes of items searched in one pass over the documents, and items in one index.
+PASS_BYTES = 2 << 20
+INDEX_ITEMS = 1024
+#: Items or postings under one block maximum.
+BLOCK = 4
 SHINGLE = 5
 
 
@@ -46,10 +47,12 @@ class Item(NamedTuple):
 
 
 class ItemIndex(NamedTuple):
+    """Terms by hash; ``range_upper`` has each term's largest impact on every ``BLOCK`` neighbouring items."""
+
     items: list[Item]
     hashes: np.ndarray
     postings: list[Postings]
-    upper: np.ndarray
+    range_upper: np.ndarray
     longest: int
 
 
@@ -86,8 +89,10 @@ def build_index(rows: list[tuple[int, str | None]], k1: float = 1.2, b: float =
         ids, impacts = map(list, zip(*found[t]))
         postings.append(Postings(ids, impacts, max(impacts),
                                  [max(impacts[i:i + BLOCK]) for i in range(0, len(ids), BLOCK)]))
-    return ItemIndex(items, np.array(hashes, np.uint64), postings, np.array([p.upper for p in postings]),
-                     max(map(len, whole), default=0))
+    range_upper = np.zeros((len(hashes), -(-len(items) // BLOCK)), np.float32)
+    for t, p in enumerate(postings):
+        np.maximum.at(range_upper[t], np.array(p.items) // BLOCK, p.impacts)
+    return ItemIndex(items, np.array(hashes, np.uint64), postings, range_upper, max(map(len, whole), default=0))
 
 
 def block_max_wand(lists: list[Postings], least: float) -> list[tuple[int, float]]:
@@ -130,30 +135,33 @@ def block_max_wand(lists: list[Postings], least: float) -> list[tuple[int, float
                 advance(c, pivot)
 
 
-def leaks_in(column: pa.Array, index: ItemIndex, least_score: float, least_overlap: float) -> dict:
+def hopeful_passages(piece: np.ndarray, term: np.ndarray, index: ItemIndex, least: float):
+    """``(passage, its terms)`` wherever the bound of some block of items reaches ``least``."""
+    first = np.flatnonzero(np.diff(piece, prepend=-1))
+    edges = np.append(first, len(piece))
+    for i in range(0, len(first), 1000):
+        low, high = edges[i], edges[min(i + 1000, len(first))]
+        bound = np.add.reduceat(index.range_upper[term[low:high]], first[i:i + 1000] - low, axis=0).max(axis=1)
+        for k in (i + np.flatnonzero(bound >= least - 1e-4)).tolist():
+            yield int(piece[edges[k]]), term[edges[k]:edges[k + 1]]
+
+
+def leaks_in(words: Words, index: ItemIndex, least_score: float, least_overlap: float) -> dict:
     """``(row, item): (score, question share, answer share)`` for every verified leak."""
     found: dict[tuple[int, int], tuple[float, float, float]] = {}
     if not index.items:
         return found
-    words = split_words(*text_bytes(column), LOWER_VALUES, PARTS_WORDS)
     stride = max(32, index.longest)  # passages are two strides long and start at every stride
     place = np.minimum(np.searchsorted(index.hashes, words.hashes), len(index.hashes) - 1)
     known = np.flatnonzero(index.hashes[place] == words.hashes)
-    row = np.searchsorted(words.bounds, known, "right") - 1
+    row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[known]
     first_piece = np.append(0, np.cumsum(np.diff(words.bounds) // stride + 1))
-    piece = first_piece[row] + (known - words.bounds[row]) // stride
-    pairs = np.unique(piece << 32 | place[known])
-    piece, term = pairs >> 32, pairs & 0xFFFFFFFF
-    bound = np.bincount(piece, index.upper[term], first_piece[-1] + 1)
-    hopeful = np.flatnonzero(bound[:-1] + bound[1:] >= least_score)
-    row = np.searchsorted(first_piece, hopeful, "right") - 1
-    start, stop = np.searchsorted(piece, hopeful), np.searchsorted(piece, hopeful + 2)
-    for p, r, a, b in zip(hopeful.tolist(), row.tolist(), start.tolist(), stop.tolist()):
-        if p + 1 == first_piece[r + 1]:
-            b = int(np.searchsorted(piece, p + 1))  # the next piece belongs to another document
-        terms = np.unique(term[a:b])
-        if index.upper[terms].sum() < least_score - 1e-9:
-            continue
+    nth = (known - words.bounds[row]) // stride
+    pairs = first_piece[row] + nth << 32 | place[known]
+    pairs = np.sort(np.concatenate((pairs, (pairs - (1 << 32))[nth > 0])))
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    for p, terms in hopeful_passages(pairs >> 32, pairs & 0xFFFFFFFF, index, least_score):
+        r = int(np.searchsorted(first_piece, p, "right")) - 1
         at = int(words.bounds[r] + (p - first_piece[r]) * stride)
         passage = None
         for n, score in block_max_wand([index.postings[t] for t in terms], least_score):
@@ -185,16 +193,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-total // INDEX_BYTES))
+    parts = max(1, -(-total // PASS_BYTES))
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def search(part: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        shared = spark.sparkContext.broadcast(build_index([tuple(r) for r in chosen.orderBy("item", "text").collect()]))
+        held = [tuple(r) for r in chosen.orderBy("item", "text").collect()]  # about PASS_BYTES of text
+        shared = spark.sparkContext.broadcast(
+            [build_index(held[i:i + INDEX_ITEMS]) for i in range(0, len(held), INDEX_ITEMS)])
 
         def run(batches):
             for batch in batches:
-                found = leaks_in(batch.column("text"), shared.value, least_score, least_overlap)
+                words = split_words(*text_bytes(batch.column("text")), LOWER_VALUES, PARTS_WORDS)
+                found = {}
+                for index in shared.value:
+                    found |= leaks_in(words, index, least_score, least_overlap)
                 ids = batch.column("id")
                 yield pa.record_batch(
                     [ids.take(pa.array([r for r, _ in found], pa.int64())), pa.array([i for _, i in found], pa.int64())]
