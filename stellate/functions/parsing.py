@@ -40,8 +40,8 @@ SIGNED_DIGITS_SHAPE = r"\A[+-]?\d+\z"
 # Decimal numbers: sign, digits, dot, digits, optional exponent.
 DECIMAL_SHAPE = r"\A[+-]?\d+\.\d+(?:[eE][+-]?\d+)?\z"
 
-# Widest value a double can hold and still convert to a 64-bit integer.
-_LONG_LIMIT = 9.223372036854775e18
+# Doubles from -2**63 up to, but not including, 2**63 convert to a 64-bit integer.
+_LONG_LIMIT = 2.0**63
 
 
 def _layouts(layouts: Sequence[str] | None) -> tuple[str, ...]:
@@ -124,7 +124,7 @@ def to_double(text: Column | str) -> Column:
 def to_whole(text: Column | str) -> Column:
     """Number text cut toward zero to a 64-bit integer; NULL when out of range."""
     d = to_double(text)
-    return F.when(F.abs(d) < F.lit(_LONG_LIMIT), d.cast("bigint"))
+    return F.when((d >= -_LONG_LIMIT) & (d < _LONG_LIMIT), d.cast("bigint"))
 
 
 def to_integer(text: Column | str, bits: int = 32, leading_zeros: bool = False) -> Column:

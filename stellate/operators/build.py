@@ -132,6 +132,8 @@ class StarBuild:
         if self._working is None:
             self.write_dimensions()
         fact = self._working.select(*[col(c) for c in self._working.columns if c not in self.drop_names])
+        if self.partition_by:  # else every task would write a file into every partition
+            fact = fact.hint("rebalance", *self.partition_by)
         writer = fact.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

@@ -43,10 +43,6 @@ from stellate.functions.text import clean, col
 TYPE_ORDER = ("date", "timestamp_ntz", "int", "bigint", "double", "string")
 FORCEABLE_TYPES = frozenset(TYPE_ORDER)
 
-# No date, timestamp or number in an accepted shape is longer than this
-# (a timestamp with a six-digit fraction is 26 characters; numbers with a
-# long fraction or exponent get generous room).
-_LONGEST_TYPED = 64
 _FIRST_CHARS = tuple("+-0123456789")
 
 
@@ -62,9 +58,9 @@ def value_class(text: Column, layouts: Sequence[str] | None = None) -> Column:
     """Class code (see module doc) of one raw value; NULL when it does not vote."""
     t = clean(text)
     whole = F.when(t.try_cast("int").isNotNull(), 2).when(t.try_cast("bigint").isNotNull(), 3)
-    # Every non-text shape starts with a digit or sign and is short, so long
-    # prose and names are classed as text before any regular expression runs.
-    maybe_typed = (F.length(t) <= _LONGEST_TYPED) & F.substring(t, 1, 1).isin(*_FIRST_CHARS)
+    # Every non-text shape starts with a digit or sign, so prose and names are
+    # classed as text before any regular expression runs.
+    maybe_typed = F.substring(t, 1, 1).isin(*_FIRST_CHARS)
     return (
         F.when(t.isNull() | (t == ""), F.lit(None).cast("int"))
         .when(~maybe_typed, 5)
@@ -208,6 +204,8 @@ def apply_types(
         if isinstance(field.dataType, StringType) and kind != "string":
             exprs.append(convert_column(name, kind, column_layouts(name, layouts), fractional,
                                         forced=name in overrides))
+        elif name in overrides and kind != field.dataType.simpleString():
+            exprs.append(col(name).try_cast(kind).alias(name))
         else:
             exprs.append(col(name))
     return df.select(*exprs)

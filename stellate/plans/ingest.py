@@ -15,12 +15,15 @@ from stellate.operators.inference import auto_format
 from stellate.plans.common import fresh_root, load_table
 from stellate.sources import ingest as src
 
+# Values may hold line breaks; the copies read with this option are written in many small files.
+MULTILINE = {"multiLine": "true"}
+
 
 def source_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reports written as header CSV and read back as an all-text table."""
     obs = load_table(spark, data_dir, "observations")
     path = src.write_text_copy(obs, f"{fresh_root(spark, 'reports_csv')}/observations", "csv")
-    return src.read_source(spark, path, "csv")
+    return src.read_source(spark, path, "csv", options=MULTILINE)
 
 
 # A caller's predicate on the raw text: known provinces outside the hot country.
@@ -58,7 +61,8 @@ def multi_format_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for fmt in src.TEXT_FORMATS:
         path = src.write_text_copy(text, f"{root}/{fmt}", fmt)
-        back = src.read_source(spark, path, fmt, schema=schema if fmt == "json" else None)
+        back = src.read_source(spark, path, fmt, schema=schema if fmt == "json" else None,
+                               options=MULTILINE if fmt == "csv" else None)
         expected = text
         if fmt == "csv":
             # CSV cannot tell an empty field from a missing one.

@@ -8,11 +8,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stellate.operators.build import StarBuild
+from stellate.operators.build import StarBuild, refuse_input_root
 from stellate.operators.dimensions import Dimension
 from stellate.operators.inference import auto_format
-from stellate.sources.ingest import read_source, spread
-from stellate.sources.storage import run_dir
+from stellate.sources import storage
+from stellate.sources.ingest import read_source
 from stellate.sources.warehouse import Warehouse
 
 
@@ -70,7 +70,6 @@ class StarJob:
         raw = read_source(spark, self.source, self.format, self.filter, self.options)
         if not self.format_source:
             return raw
-        raw = spread(raw)
         return auto_format(raw, inference=self.inference, fractional=self.fractional,
                            layouts=self.layouts, overrides=self.overrides)
 
@@ -82,15 +81,16 @@ class StarJob:
         return self.stage == "always"
 
     def builder(self, spark: SparkSession, **extra) -> StarBuild:
+        build = lambda source, **more: StarBuild(
+            source, self.dimensions, self.root, drop=self.drop, nulls=self.nulls, keys=self.keys,
+            partition_by=self.partition_by or None, source_paths=[self.source], **extra, **more)
         source = self.read(spark)
-        if self.staged():
-            stage_path = run_dir(spark, "staged_source")
-            source.write.parquet(stage_path)
-            source = spark.read.parquet(stage_path)
-            extra.setdefault("cleanup", [stage_path])
-        return StarBuild(source, self.dimensions, self.root, drop=self.drop,
-                         nulls=self.nulls, keys=self.keys, partition_by=self.partition_by or None,
-                         source_paths=[self.source], **extra)
+        direct = build(source)  # rejects bad specs before anything is written
+        if not self.staged():
+            return direct
+        refuse_input_root(spark, source, self.root, [self.source])
+        staged, path = storage.stage(source, "staged_source")
+        return build(staged, cleanup=[path])
 
 
 def run_star_job(spark: SparkSession, job: StarJob | Mapping) -> Warehouse:

@@ -40,7 +40,7 @@ def cleaned_reports(obs: DataFrame) -> DataFrame:
 
 def _place_day_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest confirmed per (place, day), over rows with a date and a count."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True))
+    rows = cleaned_reports(load_table(spark, data_dir, "observations"))
     rows = rows.where(F.col("obs_date").isNotNull() & F.col("confirmed").isNotNull())
     return rows.groupBy("country_key", "province_key", "obs_date").agg(F.max("confirmed").alias("confirmed"))
 
@@ -55,10 +55,10 @@ def daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place: the latest day's best report and the number of reporting days."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True)).where(F.col("obs_date").isNotNull())
+    rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("obs_date").isNotNull())
     # Within a day: largest confirmed (NULL last), then largest serial number.
     best = F.struct(F.col("confirmed").isNotNull().alias("has"), F.col("confirmed").alias("c"),
-                    clean("sno").cast("decimal(38,0)").alias("s"),
+                    clean("sno").try_cast("decimal(38,0)").alias("s"),
                     F.col("deaths").alias("d"), F.col("recovered").alias("r"))
     days = rows.groupBy("country_key", "province_key", "obs_date").agg(F.max(best).alias("best"))
     latest = days.groupBy("country_key", "province_key").agg(
@@ -70,7 +70,7 @@ def latest_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial numbers loaded more than once, and whether all their copies agree."""
-    obs = load_table(spark, data_dir, "observations", spread=True)
+    obs = load_table(spark, data_dir, "observations")
     whole = F.struct(*[col(c) for c in obs.columns])
     return (obs.groupBy("sno")
             .agg(F.count(F.lit(1)).alias("copies"), F.min(whole).alias("lo"), F.max(whole).alias("hi"))
@@ -80,7 +80,7 @@ def duplicate_report_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places and days reported under several serials with different confirmed counts."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True)).where(F.col("obs_date").isNotNull())
+    rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("obs_date").isNotNull())
     keys = ["country_key", "province_key", "obs_date"]
     per_report = rows.groupBy(*keys, "sno").agg(F.max("confirmed").alias("confirmed"))
     per_day = per_report.groupBy(*keys).agg(
@@ -90,21 +90,25 @@ def conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # A report is late when it arrives more than this long after its day began.
-LATE_AFTER_SECONDS = 30 * 86400
+LATE_AFTER_DAYS = 30
+
+
+def _is_late(day: Column, arrival: Column) -> Column:
+    return arrival > F.date_add(day, LATE_AFTER_DAYS).cast("timestamp_ntz")
 
 
 def late_report_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports that reached the platform more than thirty days after their day."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True))
+    rows = cleaned_reports(load_table(spark, data_dir, "observations"))
     first = rows.groupBy("sno").agg(F.max("obs_date").alias("obs_date"), F.min("ingested_at").alias("ingested_at"))
     seconds = F.timestamp_diff("SECOND", F.col("obs_date").cast("timestamp_ntz"), F.col("ingested_at"))
-    return (first.where(F.col("obs_date").isNotNull() & (seconds > LATE_AFTER_SECONDS))
+    return (first.where(F.col("obs_date").isNotNull() & _is_late(F.col("obs_date"), F.col("ingested_at")))
             .select("sno", "obs_date", "ingested_at", F.floor(seconds / 86400).cast("int").alias("delay_days")))
 
 
 def top_locations_by_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The places with the most report rows and their share of all rows."""
-    obs = load_table(spark, data_dir, "observations", spread=True)
+    obs = load_table(spark, data_dir, "observations")
     counts = obs.groupBy(name_key("country_region").alias("country_key"),
                          province_key("province_state").alias("province_key")).agg(
         F.count(F.lit(1)).alias("n_rows"))
@@ -124,7 +128,7 @@ def week_start(d: Column) -> Column:
 
 def capacity_vs_reports_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country and week: capacity beds beside distinct reports and peak confirmed."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True)).where(F.col("obs_date").isNotNull())
+    rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("obs_date").isNotNull())
     keys = ["country_key", "week_start"]
     per_report = rows.groupBy("country_key", week_start(F.col("obs_date")).alias("week_start"), "sno").agg(
         F.max("confirmed").alias("confirmed"))
@@ -144,7 +148,7 @@ QUANTILE_ACCURACY = 10000
 
 def measure_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of confirmed per country."""
-    rows = cleaned_reports(load_table(spark, data_dir, "observations", spread=True)).where(F.col("confirmed").isNotNull())
+    rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("confirmed").isNotNull())
     q = F.percentile_approx("confirmed", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return rows.groupBy("country_key").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "country_key", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
@@ -161,7 +165,7 @@ def heavy_hitter_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     shuffle carries one small row per country and partition, and the counts
     are exact, which is within any approximation bound.
     """
-    obs = load_table(spark, data_dir, "observations", spread=True)
+    obs = load_table(spark, data_dir, "observations")
     counts = obs.groupBy(name_key("country_region").alias("country_key")).agg(F.count(F.lit(1)).alias("n_rows"))
     total = counts.agg(F.sum("n_rows")).scalar()
     return counts.where(F.col("n_rows") >= F.lit(HEAVY_SHARE) * total)
@@ -195,13 +199,13 @@ def normalized_locations(obs: DataFrame) -> DataFrame:
 
 def location_dimension_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location members on cleaned names, so case and blanks do not split them."""
-    members = normalized_locations(load_table(spark, data_dir, "observations", spread=True))
+    members = normalized_locations(load_table(spark, data_dir, "observations"))
     return members.select("country_region", "province_state", "n_rows", "location_id")
 
 
 def country_enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned location members with their country's attributes from the lookup table."""
-    members = normalized_locations(load_table(spark, data_dir, "observations", spread=True))
+    members = normalized_locations(load_table(spark, data_dir, "observations"))
     countries = load_table(spark, data_dir, "countries")
     lookup = countries.select(name_key("country_region").alias("country_key"), "country_id", "iso_code",
                               "continent", "population")
@@ -213,7 +217,7 @@ def country_enrichment_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group raw place spellings linked by equal cleaned names or a shared area code."""
-    obs = load_table(spark, data_dir, "observations", spread=True)
+    obs = load_table(spark, data_dir, "observations")
     rows = obs.select(
         F.struct(col("country_region").alias("c"), col("province_state").alias("p")).alias("node"),
         F.struct(name_key("country_region").alias("c"), province_key("province_state").alias("p")).alias("key"),
@@ -242,9 +246,9 @@ def case_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     peak = _place_day_peak(spark, data_dir)
     x = F.datediff("obs_date", F.lit("2020-01-01").cast("date"))
-    place = Window.partitionBy("country_key", "province_key")
-    recent = (peak.withColumn("x", x).withColumn("last_x", F.max("x").over(place))
-              .where(F.col("x") > F.col("last_x") - FORECAST_HISTORY_DAYS))
+    latest_first = Window.partitionBy("country_key", "province_key").orderBy(F.col("obs_date").desc())
+    recent = (peak.withColumn("x", x).withColumn("nth", F.row_number().over(latest_first))
+              .where(F.col("nth") <= FORECAST_HISTORY_DAYS))
     fit = recent.groupBy("country_key", "province_key").agg(
         F.regr_slope("confirmed", "x").alias("slope"), F.regr_intercept("confirmed", "x").alias("intercept"),
         F.max("x").alias("last_x"), F.max_by("confirmed", "x").alias("last_confirmed"),
@@ -274,7 +278,7 @@ def capacity_occupancy_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(known, F.col("beds"))).cast("bigint").alias("reported_beds"),
         F.sum(F.when(known, F.col("beds") * F.col("occupancy_rate"))).alias("beds_in_use"))
     return per_week.select("country_key", "week_start", "records", "beds", "reported_beds",
-                           F.round(F.col("beds_in_use") / F.col("reported_beds"), 6).alias("occupied_share"))
+                           F.round(F.try_divide("beds_in_use", "reported_beds"), 6).alias("occupied_share"))
 
 
 def source_file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,16 +287,15 @@ def source_file_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is late when it arrived more than thirty days after its report day
     began; rows whose day cannot be read are counted as undated.
     """
-    obs = load_table(spark, data_dir, "observations", spread=True)
+    obs = load_table(spark, data_dir, "observations")
     day = parse_date(clean("observation_date"))
-    seconds = F.timestamp_diff("SECOND", day.cast("timestamp_ntz"), F.col("ingested_at"))
     per_file = obs.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("sno").alias("serials"),
         F.min("ingested_at").alias("first_arrival"),
         F.max("ingested_at").alias("last_arrival"),
         F.count_if(day.isNull()).alias("undated_rows"),
-        F.count_if(seconds > LATE_AFTER_SECONDS).alias("late_rows"))
+        F.count_if(_is_late(day, F.col("ingested_at"))).alias("late_rows"))
     return per_file.select("source_file", "rows", "serials", (F.col("rows") - F.col("serials")).alias("repeated_rows"),
                            "first_arrival", "last_arrival", "undated_rows", "late_rows")
 
@@ -313,7 +316,7 @@ DAILY_NEW_CASES_SQL = (
     f"(PARTITION BY {_PLACE} ORDER BY obs_date) AS new_cases FROM p")
 
 LATEST_PLACE_TOTALS_SQL = (
-    f"WITH r AS (SELECT *, CAST(trim(sno) AS DECIMAL(38,0)) AS sno_n FROM ({_CLEAN_REPORTS}) "
+    f"WITH r AS (SELECT *, TRY_CAST(trim(sno) AS DECIMAL(38,0)) AS sno_n FROM ({_CLEAN_REPORTS}) "
     "WHERE obs_date IS NOT NULL), "
     f"d AS (SELECT {_PLACE}, count(DISTINCT obs_date) AS n_days FROM r GROUP BY ALL), "
     f"b AS (SELECT *, row_number() OVER (PARTITION BY {_PLACE} ORDER BY obs_date DESC, "
@@ -338,7 +341,7 @@ LATE_REPORTS_SQL = (
     "d AS (SELECT *, date_diff('second', CAST(obs_date AS TIMESTAMP), ingested_at) AS secs FROM s "
     "WHERE obs_date IS NOT NULL) "
     f"SELECT sno, obs_date, ingested_at, CAST(floor(secs / 86400) AS INTEGER) AS delay_days FROM d "
-    f"WHERE secs > {LATE_AFTER_SECONDS}")
+    f"WHERE ingested_at > CAST(obs_date AS TIMESTAMP) + INTERVAL {LATE_AFTER_DAYS} DAY")
 
 TOP_PLACES_SQL = (
     f"WITH c AS (SELECT {_PLACE}, count(*) AS n_rows FROM ({_CLEAN_REPORTS}) GROUP BY ALL) "
@@ -398,7 +401,7 @@ OCCUPANCY_WEEKLY_SQL = (
     "CAST(sum(beds) AS BIGINT) AS beds, "
     "CAST(sum(beds) FILTER (WHERE occupancy_rate IS NOT NULL) AS BIGINT) AS reported_beds, "
     "round(sum(beds * occupancy_rate) FILTER (WHERE occupancy_rate IS NOT NULL) "
-    "/ sum(beds) FILTER (WHERE occupancy_rate IS NOT NULL), 6) AS occupied_share "
+    "/ nullif(sum(beds) FILTER (WHERE occupancy_rate IS NOT NULL), 0), 6) AS occupied_share "
     "FROM hospital_capacity GROUP BY ALL")
 
 FILE_INGEST_SQL = (
@@ -406,5 +409,5 @@ FILE_INGEST_SQL = (
     "SELECT source_file, count(*) AS rows, count(DISTINCT sno) AS serials, count(*) - count(DISTINCT sno) "
     "AS repeated_rows, min(ingested_at) AS first_arrival, max(ingested_at) AS last_arrival, "
     "count(*) FILTER (WHERE d IS NULL) AS undated_rows, "
-    f"count(*) FILTER (WHERE date_diff('second', CAST(d AS TIMESTAMP), ingested_at) > {LATE_AFTER_SECONDS}) "
+    f"count(*) FILTER (WHERE ingested_at > CAST(d AS TIMESTAMP) + INTERVAL {LATE_AFTER_DAYS} DAY) "
     "AS late_rows FROM r GROUP BY source_file")

@@ -20,6 +20,7 @@ from stellate.plans.common import fresh_root, load_table
 from stellate.plans.jobs import StarJob
 from stellate.sources import storage
 from stellate.sources.ingest import read_source, write_text_copy
+from stellate.sources.storage import ensure_checkpoint_dir
 from stellate.sources.warehouse import UnfinishedRootError, Warehouse
 
 # The daily-report star: provinces spelled 'null' or 'Unknown' (and NULL ones,
@@ -162,12 +163,14 @@ def star_rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_stability_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense keys built from 1, 3 and 8 shuffled partitions agree with each other."""
+    ensure_checkpoint_dir(spark)
     typed = typed_reports(spark, data_dir)
     parts = []
     for dim in REPORTS_DIMENSIONS:
         builds = {}
         for n in (1, 3, 8):
-            copy = typed.orderBy(F.rand(seed=n)).repartition(n)
+            # the checkpoint fixes the shuffled order, which a later distinct would let Spark skip
+            copy = typed.select(*dim.attrs).repartition(n).sortWithinPartitions(F.rand(seed=n)).checkpoint()
             builds[n] = make_dimension(copy, dim)
         ref = builds[1].withColumnRenamed(dim.key, "ref_key")
         for n, members in builds.items():
@@ -381,7 +384,7 @@ def csv_text_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily reports written as header CSV and read back as text."""
     path = write_text_copy(load_table(spark, data_dir, "observations"),
                            f"{fresh_root(spark, 'reports_csv')}/observations_csv", "csv")
-    return read_source(spark, path, "csv")
+    return read_source(spark, path, "csv", options={"multiLine": "true"})
 
 
 # ---- reference SQL (DuckDB) stating the expected results -------------------

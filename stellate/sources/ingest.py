@@ -97,20 +97,3 @@ def write_text_copy(df: DataFrame, path: str, format: str = "csv", options: Mapp
     opts.update(options or {})
     as_text(df).write.mode("overwrite").format(format).options(**opts).save(path)
     return path
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over every core before per-value CPU work.
-
-    Spark splits a small input into about one partition per core, yet a file
-    stored as a single row group is still read by one task, so parsing every
-    value (type profiles, conversions) would run on one core.  When the scan
-    has at most one partition per core, the input is at most one split (by
-    default 128 MB) per core, and a round-robin repartition costs a bounded
-    shuffle.  Larger inputs already run one task per split and are returned
-    unchanged, so they pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() > cores:
-        return df
-    return df.repartition(cores)

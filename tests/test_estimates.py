@@ -48,7 +48,7 @@ def test_forecast_matches_least_squares(spark, mid):
             daily.province_key.isna() if row.province_key is None else daily.province_key == row.province_key)
         hist = daily[mask].sort_values("obs_date")
         x = np.array([(d - hist.obs_date.iloc[-1]).days for d in hist.obs_date])
-        keep = x > -reports.FORECAST_HISTORY_DAYS
+        keep = slice(-reports.FORECAST_HISTORY_DAYS, None)  # the last reported days, gaps or not
         xs, ys = x[keep], hist.confirmed.to_numpy()[keep]
         last = ys[-1]
         if len(xs) >= 2 and np.ptp(xs) > 0:

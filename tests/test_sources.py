@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stellate.sources.ingest import as_text, drop_columns, read_source, spread, write_text_copy
+from stellate.sources.ingest import as_text, drop_columns, read_source, write_text_copy
 
 # Awkward text values, made up for the test: separators, quotes, accents,
 # surrounding blanks, an empty string and a NULL.
@@ -48,9 +48,8 @@ def test_timestamps_render_as_text(spark):
     assert as_text(df).collect()[0] == ("2021-04-14 03:49:31", "5")
 
 
-def test_spread_only_touches_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    big = spark.range(0, 1000, numPartitions=cores * 4)
-    assert spread(big) is big
-    small = spark.range(0, 1000, numPartitions=1)
-    assert spread(small).rdd.getNumPartitions() == cores
+def test_line_breaks_in_csv_values_survive(spark, workdir):
+    df = spark.createDataFrame([("a\nb", "1"), ('"q"\r\n,', "2")], "x string, y string")
+    path = write_text_copy(df, os.path.join(workdir, "lines"), "csv")
+    back = read_source(spark, path, "csv", options={"multiLine": "true"})
+    assert sorted(back.collect()) == sorted(df.collect())

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stellate.sources.storage import ensure_checkpoint_dir
 from stellate import Dimension, SpecError, Warehouse, auto_format, build_star, read_source
 from stellate.operators.build import StarBuild
 from stellate.operators.keys import dense_keys
@@ -70,11 +71,12 @@ def test_null_attributes_are_members_and_no_row_is_lost(spark, workdir):
 
 
 def test_dense_keys_do_not_depend_on_partitioning(spark):
+    ensure_checkpoint_dir(spark)
     base = spark.range(0, 500).select((F.col("id") % 37).cast("string").alias("a"),
                                       F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") % 3).alias("b"))
     builds = []
     for n in (1, 3, 8):
-        members = base.orderBy(F.rand(n)).repartition(n).select("a", "b").distinct()
+        members = base.repartition(n).sortWithinPartitions(F.rand(n)).checkpoint().select("a", "b").distinct()
         builds.append(sorted((tuple(r) for r in dense_keys(members, ["a", "b"], "k").collect()),
                              key=lambda r: r[2]))
     assert builds[0] == builds[1] == builds[2]
