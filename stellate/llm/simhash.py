@@ -123,7 +123,7 @@ def _middle(values: np.ndarray, low: np.ndarray, high: np.ndarray, bit: int) ->
 
 def _band_masks(count: int, budget: int) -> list[int]:
     """Bit masks such that fingerprints within the budget agree under one of them at least."""
-    bands = budget + 1
+    bands = budget + 2
     while bands < 64 and count > MEETING << (64 * (bands - budget) // bands):
         bands += 1
     edges = [64 * i // bands for i in range(bands + 1)]
