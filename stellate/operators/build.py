@@ -61,6 +61,19 @@ def refuse_input_root(spark: SparkSession, df: DataFrame, root: str,
             raise ValueError(f"output root {root!r} holds input {f!r}")
 
 
+def finish_root(spark: SparkSession, root: str, dimensions: Sequence[Dimension], keys: str = "dense",
+                partition_by: Sequence[str] = ()) -> None:
+    """Write the manifest of a star whose tables are complete, and open its root to readers."""
+    manifest = {
+        "fact": FACT,
+        "keys": keys,
+        "dimensions": [{"name": d.name, "attrs": list(d.attrs), "key": d.key} for d in dimensions],
+        "partition_by": list(partition_by),
+    }
+    storage.write_text(spark, f"{root}/{MANIFEST}", json.dumps(manifest, indent=1))
+    storage.remove_file(spark, f"{root}/{BUILDING_MARKER}")
+
+
 @dataclass
 class StarBuild:
     """One star build into ``root``; :meth:`run` performs every step.
@@ -120,9 +133,14 @@ class StarBuild:
             # A spec naming an earlier key (snowflake) reads the joined rows;
             # every other spec reads the base rows, so no join is recomputed.
             source = working if produced.intersection(dim.attrs) else base
-            members = assign_keys(extract_members(source, dim.attrs), dim.attrs, dim.key, self.keys)
             path = f"{self.root}/{dim.name}"
-            members.write.mode("overwrite").parquet(path)
+            ranked: list[str] = []
+            try:
+                members = assign_keys(extract_members(source, dim.attrs), dim.attrs, dim.key, self.keys, ranked)
+                members.write.mode("overwrite").parquet(path)
+            finally:
+                for copy in ranked:
+                    storage.drop_staged(self.spark, copy)
             stored = self.spark.read.parquet(path)
             working = attach_key(working, stored, dim.attrs, dim.key, path, self.broadcast_bytes)
             produced.add(dim.key)
@@ -140,24 +158,24 @@ class StarBuild:
         writer.parquet(f"{self.root}/{FACT}")
 
     def finish(self) -> Warehouse:
-        manifest = {
-            "fact": FACT,
-            "keys": self.keys,
-            "dimensions": [{"name": d.name, "attrs": list(d.attrs), "key": d.key} for d in self.dimensions],
-            "partition_by": list(self.partition_by or ()),
-        }
-        storage.write_text(self.spark, f"{self.root}/{MANIFEST}", json.dumps(manifest, indent=1))
-        storage.remove_file(self.spark, f"{self.root}/{BUILDING_MARKER}")
-        # Staged copies made for this build are no longer read once the fact is written.
-        for path in self.cleanup:
-            storage.remove_tree(self.spark, path)
+        finish_root(self.spark, self.root, self.dimensions, self.keys, self.partition_by or ())
+        self.drop_copies()
         return Warehouse.load(self.spark, self.root)
 
+    def drop_copies(self) -> None:
+        """Remove the staged copies made for this build, which only the build itself reads."""
+        for path in self.cleanup:
+            storage.drop_staged(self.spark, path)
+
     def run(self) -> Warehouse:
-        self.start()
-        self.write_dimensions()
-        self.write_fact()
-        return self.finish()
+        try:
+            self.start()
+            self.write_dimensions()
+            self.write_fact()
+            return self.finish()
+        except BaseException:
+            self.drop_copies()
+            raise
 
 
 def build_star(

@@ -37,8 +37,13 @@ _POS = "__stellate_pos"
 _BASE = "__stellate_base"
 
 
-def dense_keys(members: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
-    """Add ``key``: the 0-based rank of each (distinct) member by ``order_by``."""
+def dense_keys(members: DataFrame, order_by: Sequence[str], key: str,
+               staged_paths: list[str] | None = None) -> DataFrame:
+    """Add ``key``: the 0-based rank of each (distinct) member by ``order_by``.
+
+    The result reads a copy in the shared work folder.  Its path is added to
+    ``staged_paths``, for callers that store the result and then drop the copy.
+    """
     spark = members.sparkSession
     sort = [col(c).asc_nulls_first() for c in order_by]
     part = F.spark_partition_id()
@@ -48,6 +53,8 @@ def dense_keys(members: DataFrame, order_by: Sequence[str], key: str) -> DataFra
     ranked = members.repartitionByRange(*sort).sortWithinPartitions(*sort).select(
         "*", part.alias(_PART), position.alias(_POS))
     path = run_dir(spark, "ranked_members")
+    if staged_paths is not None:
+        staged_paths.append(path)
     ranked.write.parquet(path)
     staged = spark.read.parquet(path)
     counts = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"))
@@ -63,9 +70,10 @@ def sparse_keys(members: DataFrame, key: str) -> DataFrame:
     return members.withColumn(key, F.monotonically_increasing_id())
 
 
-def assign_keys(members: DataFrame, order_by: Sequence[str], key: str, mode: str = "dense") -> DataFrame:
+def assign_keys(members: DataFrame, order_by: Sequence[str], key: str, mode: str = "dense",
+                staged_paths: list[str] | None = None) -> DataFrame:
     if mode == "dense":
-        return dense_keys(members, order_by, key)
+        return dense_keys(members, order_by, key, staged_paths)
     if mode == "monotonic":
         return sparse_keys(members, key)
     raise ValueError(f"keys must be one of {KEY_MODES}, not {mode!r}")

@@ -13,6 +13,7 @@ from stellate.functions.parsing import parse_date, parse_timestamp, to_double, t
 from stellate.functions.text import clean, col, has_text
 from stellate.operators import profiles
 from stellate.operators.inference import auto_format, convert_column, infer_types, type_plan
+from stellate.operators.summaries import summarize
 from stellate.plans import sql_text as sql
 from stellate.plans.common import load_table
 
@@ -133,12 +134,7 @@ def format_no_loss_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema of the typed daily reports beside their exact row count."""
-    typed = auto_format(load_table(spark, data_dir, "observations"))
-    rows = [F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
-                     F.lit(f.dataType.simpleString()).alias("data_type"),
-                     F.col("row_count").alias("row_count"))
-            for i, f in enumerate(typed.schema.fields)]
-    return typed.agg(F.count(F.lit(1)).alias("row_count")).select(F.inline(F.array(*rows)))
+    return summarize(auto_format(load_table(spark, data_dir, "observations")))
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stellate.operators.checks import multiset_difference
-from stellate.operators.inference import auto_format
+from stellate.operators.summaries import preview
 from stellate.plans.common import fresh_root, load_table
+from stellate.plans.jobs import StarJob
 from stellate.sources import ingest as src
 
 # Values may hold line breaks; the copies read with this option are written in many small files.
@@ -44,13 +45,9 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.drop_columns(load_table(spark, data_dir, "observations"), DROP_LIST)
 
 
-# Rows shown by a preview.
-PREVIEW_ROWS = 20
-
-
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to twenty unchanged rows of the daily reports."""
-    return load_table(spark, data_dir, "observations").limit(PREVIEW_ROWS)
+    return preview(load_table(spark, data_dir, "observations"))
 
 
 def multi_format_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +71,19 @@ def multi_format_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_source_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hospital capacity adopted as a typed source: formatting changes nothing."""
+    """Hospital capacity adopted as a typed source, with formatting on and off: both leave it as it is."""
     capacity = load_table(spark, data_dir, "hospital_capacity")
-    formatted = auto_format(capacity)
-    if formatted.schema != capacity.schema:
-        raise AssertionError("formatting changed a typed source's schema")
-    return formatted
+    taken = {}
+    for formatting in (True, False):
+        job = StarJob(source=f"{data_dir.rstrip('/')}/hospital_capacity.parquet", root="", dimensions=(),
+                      format_source=formatting)
+        taken[formatting] = job.read(spark)
+        if taken[formatting].schema != capacity.schema:
+            raise AssertionError("adopting a typed source changed its schema")
+        diff = multiset_difference(capacity, taken[formatting]).first()
+        if diff["missing"] or diff["extra"]:
+            raise AssertionError("adopting a typed source changed its rows")
+    return taken[True]
 
 
 # ---- reference SQL (DuckDB) stating the expected results -------------------

@@ -53,6 +53,20 @@ def daily_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("confirmed") - F.lag("confirmed").over(w)).alias("new_cases"))
 
 
+def seven_day_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New confirmed cases of the last seven days per 100,000 people, per country and reported day."""
+    per_day = daily_new_cases(spark, data_dir).groupBy("country_key", "obs_date").agg(F.sum("new_cases").alias("n"))
+    day = F.datediff("obs_date", F.lit("1970-01-01").cast("date"))
+    week = Window.partitionBy("country_key").orderBy(day).rangeBetween(-6, Window.currentRow)
+    weekly = per_day.select("country_key", "obs_date", F.coalesce(F.sum("n").over(week), F.lit(0.0)).alias("new_cases_7d"))
+    countries = load_table(spark, data_dir, "countries").groupBy(name_key("country_region").alias("country_key")).agg(
+        F.min_by(F.struct("iso_code", "population"), "country_id").alias("c"))
+    people = F.col("c.population")
+    return weekly.join(countries, "country_key", "left").select(
+        "country_key", "obs_date", "c.iso_code", "c.population", "new_cases_7d",
+        F.try_divide(F.col("new_cases_7d") * 100000, people).alias("incidence_7d"))
+
+
 def latest_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place: the latest day's best report and the number of reporting days."""
     rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("obs_date").isNotNull())
@@ -315,6 +329,15 @@ DAILY_NEW_CASES_SQL = (
     f"SELECT {_PLACE}, obs_date, confirmed, confirmed - lag(confirmed) OVER "
     f"(PARTITION BY {_PLACE} ORDER BY obs_date) AS new_cases FROM p")
 
+SEVEN_DAY_INCIDENCE_SQL = (
+    f"WITH d AS (SELECT country_key, obs_date, sum(new_cases) AS n FROM ({DAILY_NEW_CASES_SQL}) GROUP BY ALL), "
+    "w AS (SELECT country_key, obs_date, coalesce(sum(n) OVER (PARTITION BY country_key ORDER BY obs_date "
+    "RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW), 0) AS new_cases_7d FROM d), "
+    f"c AS (SELECT {sql.country_key()} AS country_key, iso_code, population FROM countries "
+    f"QUALIFY row_number() OVER (PARTITION BY {sql.country_key()} ORDER BY country_id) = 1) "
+    "SELECT w.country_key, obs_date, iso_code, population, new_cases_7d, "
+    "new_cases_7d * 100000 / nullif(population, 0) AS incidence_7d FROM w LEFT JOIN c ON w.country_key = c.country_key")
+
 LATEST_PLACE_TOTALS_SQL = (
     f"WITH r AS (SELECT *, TRY_CAST(trim(sno) AS DECIMAL(38,0)) AS sno_n FROM ({_CLEAN_REPORTS}) "
     "WHERE obs_date IS NOT NULL), "

@@ -19,7 +19,7 @@ from stellate.plans import sql_text as sql
 from stellate.plans.common import fresh_root, load_table
 from stellate.plans.jobs import StarJob
 from stellate.sources import storage
-from stellate.sources.ingest import read_source, write_text_copy
+from stellate.sources.ingest import write_text_copy
 from stellate.sources.storage import ensure_checkpoint_dir
 from stellate.sources.warehouse import UnfinishedRootError, Warehouse
 
@@ -89,10 +89,11 @@ def key_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def confirmed_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and peak cumulative confirmed per country and month, from the stored star."""
     wh = build_reports_star(spark, data_dir).reload()
-    rows = wh.restore(["time", "location"])
-    return rows.groupBy(
+    per_key = wh.fact.groupBy("time_id", "location_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("confirmed").alias("peak"))
+    return wh.restore(rows=per_key).groupBy(
         col("country_region"), F.trunc("observation_date", "month").alias("obs_month")
-    ).agg(F.count(F.lit(1)).alias("n_reports"), F.max("confirmed").alias("peak_confirmed"))
+    ).agg(F.sum("n").alias("n_reports"), F.max("peak").alias("peak_confirmed"))
 
 
 def fact_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,13 +325,29 @@ def case_records_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.builder(spark).run().fact
 
 
+def build_capacity_star(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Build and store the star of the typed capacity table."""
+    capacity = auto_format(load_table(spark, data_dir, "hospital_capacity"))
+    return build_star(capacity, [Dimension("time", ("week_start",)),
+                                 Dimension("location", ("country_region", "province_state"))],
+                      fresh_root(spark, "capacity_star"))
+
+
 def capacity_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Star from the typed capacity table; nested and typed columns pass through."""
-    capacity = auto_format(load_table(spark, data_dir, "hospital_capacity"))
-    wh = build_star(capacity, [Dimension("time", ("week_start",)),
-                               Dimension("location", ("country_region", "province_state"))],
-                    fresh_root(spark, "capacity_star"))
-    return wh.fact
+    return build_capacity_star(spark, data_dir).fact
+
+
+def warehouse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema and exact row count of every table of the stored capacity star."""
+    return build_capacity_star(spark, data_dir).reload().summary()
+
+
+def warehouse_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to twenty rows of every table of the stored report star, in one table."""
+    wh = build_reports_star(spark, data_dir).reload()
+    attributes = [a for d in REPORTS_DIMENSIONS for a in d.attrs]
+    return wh.preview().select("table_name", *attributes, *wh.fact.columns)
 
 
 # The flat orders table: one row per order with its customer, nation and region.
@@ -374,22 +391,15 @@ def flat_orders_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and order count by region and year, from the reloaded flat-orders star."""
     wh = build_flat_orders_star(spark, data_dir).reload()
-    rows = wh.restore()
-    return rows.groupBy(col("r_name"), F.year("order_date").alias("order_year")).agg(
-        F.count(F.lit(1)).alias("n_orders"),
-        F.sum(F.col("o_totalprice").cast("decimal(18,2)")).cast("double").alias("revenue"))
-
-
-def csv_text_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily reports written as header CSV and read back as text."""
-    path = write_text_copy(load_table(spark, data_dir, "observations"),
-                           f"{fresh_root(spark, 'reports_csv')}/observations_csv", "csv")
-    return read_source(spark, path, "csv", options={"multiLine": "true"})
+    per_key = wh.fact.groupBy("time_id", "location_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("o_totalprice").cast("decimal(18,2)")).alias("total"))
+    return wh.restore(rows=per_key).groupBy(col("r_name"), F.year("order_date").alias("order_year")).agg(
+        F.sum("n").alias("n_orders"), F.sum("total").cast("double").alias("revenue"))
 
 
 # ---- reference SQL (DuckDB) stating the expected results -------------------
 
-def _ranked(members: str, cols: list[str], key: str) -> str:
+def ranked(members: str, cols: list[str], key: str) -> str:
     order = ", ".join(f"{c} NULLS FIRST" for c in cols)
     return f"SELECT {', '.join(cols)}, row_number() OVER (ORDER BY {order}) - 1 AS {key} FROM ({members})"
 
@@ -410,8 +420,8 @@ _FACT_COLS = "typed.confirmed, typed.deaths, typed.recovered, typed.fips, typed.
 
 def _report_star(typed: str) -> str:
     return (f"WITH typed AS ({typed}), "
-            f"t AS ({_ranked('SELECT DISTINCT observation_date FROM typed', ['observation_date'], 'time_id')}), "
-            f"l AS ({_ranked('SELECT DISTINCT country_region, province_state FROM typed', _LOC, 'location_id')}), "
+            f"t AS ({ranked('SELECT DISTINCT observation_date FROM typed', ['observation_date'], 'time_id')}), "
+            f"l AS ({ranked('SELECT DISTINCT country_region, province_state FROM typed', _LOC, 'location_id')}), "
             f"fact AS (SELECT {_FACT_COLS}, t.time_id, l.location_id FROM typed "
             f"JOIN t ON {_null_safe('typed', 't', ['observation_date'])} "
             f"JOIN l ON {_null_safe('typed', 'l', _LOC)}) ")
@@ -421,11 +431,11 @@ REPORT_STAR = _report_star(_TYPED_REPORTS)
 
 REPORT_FACT_SQL = REPORT_STAR + "SELECT * FROM fact"
 REPORT_TIME_MEMBERS_SQL = REPORT_STAR + "SELECT * FROM t"
-PROFILE_MEMBERS_SQL = _ranked("SELECT DISTINCT sex, age, chronic_disease FROM case_records",
+PROFILE_MEMBERS_SQL = ranked("SELECT DISTINCT sex, age, chronic_disease FROM case_records",
                               ["sex", "age", "chronic_disease"], "profile_id")
 RAW_PLACES_SQL = "SELECT DISTINCT country_region, province_state FROM observations"
 CAPACITY_KEYED_SQL = (
-    f"WITH l AS ({_ranked('SELECT DISTINCT country_region, province_state FROM hospital_capacity', _LOC, 'location_id')}) "
+    f"WITH l AS ({ranked('SELECT DISTINCT country_region, province_state FROM hospital_capacity', _LOC, 'location_id')}) "
     "SELECT c.record_id, c.week_start, c.beds, c.icu_beds, c.occupancy_rate, c.tags, c.source, c.reported_at, "
     f"l.location_id FROM hospital_capacity c JOIN l ON {_null_safe('c', 'l', _LOC)}")
 MONTHLY_PEAKS_SQL = (
@@ -475,25 +485,25 @@ PARTITION_ROWS_SQL = ("SELECT CAST(year(observation_date) AS INTEGER) AS obs_yea
                       "CAST(month(observation_date) AS INTEGER) AS obs_month, count(*) AS rows "
                       f"FROM ({_TYPED_REPORTS}) GROUP BY ALL")
 PLACE_MEMBERS_SQL = (
-    f"WITH c AS ({_ranked('SELECT DISTINCT country_region FROM observations', ['country_region'], 'country_id')}), "
+    f"WITH c AS ({ranked('SELECT DISTINCT country_region FROM observations', ['country_region'], 'country_id')}), "
     f"p AS (SELECT DISTINCT o.province_state, c.country_id FROM observations o "
     f"JOIN c ON o.country_region = c.country_region) "
-    + _ranked("SELECT * FROM p", ["province_state", "country_id"], "place_id"))
+    + ranked("SELECT * FROM p", ["province_state", "country_id"], "place_id"))
 _CASE_LAYOUTS = sql.DEFAULT_LAYOUTS + ("dd.MM.yyyy",)
 _PROFILE = ["sex", "age", "chronic_disease"]
 CASE_FACT_SQL = (
     f"WITH typed AS (SELECT {sql.whole('trim(case_id)', 64)} AS case_id, "
     f"{sql.date('trim(reported_date)', _CASE_LAYOUTS)} AS reported_date, * EXCLUDE (case_id, reported_date) "
     "FROM case_records), "
-    f"t AS ({_ranked('SELECT DISTINCT reported_date FROM typed', ['reported_date'], 'time_id')}), "
-    f"l AS ({_ranked('SELECT DISTINCT country_region, province_state FROM typed', _LOC, 'location_id')}), "
-    f"p AS ({_ranked('SELECT DISTINCT sex, age, chronic_disease FROM typed', _PROFILE, 'profile_id')}) "
+    f"t AS ({ranked('SELECT DISTINCT reported_date FROM typed', ['reported_date'], 'time_id')}), "
+    f"l AS ({ranked('SELECT DISTINCT country_region, province_state FROM typed', _LOC, 'location_id')}), "
+    f"p AS ({ranked('SELECT DISTINCT sex, age, chronic_disease FROM typed', _PROFILE, 'profile_id')}) "
     "SELECT typed.case_id, typed.symptom_onset, typed.symptoms, typed.travel_history, typed.outcome, "
     f"t.time_id, l.location_id, p.profile_id FROM typed JOIN t ON {_null_safe('typed', 't', ['reported_date'])} "
     f"JOIN l ON {_null_safe('typed', 'l', _LOC)} JOIN p ON {_null_safe('typed', 'p', _PROFILE)}")
 CAPACITY_FACT_SQL = (
-    f"WITH t AS ({_ranked('SELECT DISTINCT week_start FROM hospital_capacity', ['week_start'], 'time_id')}), "
-    f"l AS ({_ranked('SELECT DISTINCT country_region, province_state FROM hospital_capacity', _LOC, 'location_id')}) "
+    f"WITH t AS ({ranked('SELECT DISTINCT week_start FROM hospital_capacity', ['week_start'], 'time_id')}), "
+    f"l AS ({ranked('SELECT DISTINCT country_region, province_state FROM hospital_capacity', _LOC, 'location_id')}) "
     "SELECT c.record_id, c.beds, c.icu_beds, c.occupancy_rate, c.tags, c.source, c.reported_at, t.time_id, "
     f"l.location_id FROM hospital_capacity c JOIN t ON {_null_safe('c', 't', ['week_start'])} "
     f"JOIN l ON {_null_safe('c', 'l', _LOC)}")
@@ -504,10 +514,22 @@ _FLAT_ORDERS = (
     f"WHERE {FLAT_ORDERS_FILTER}")
 FLAT_ORDERS_FACT_SQL = (
     f"WITH f AS ({_FLAT_ORDERS}), "
-    f"t AS ({_ranked('SELECT DISTINCT order_date FROM f', ['order_date'], 'time_id')}), "
-    f"l AS ({_ranked('SELECT DISTINCT r_name, n_name FROM f', ['r_name', 'n_name'], 'location_id')}) "
+    f"t AS ({ranked('SELECT DISTINCT order_date FROM f', ['order_date'], 'time_id')}), "
+    f"l AS ({ranked('SELECT DISTINCT r_name, n_name FROM f', ['r_name', 'n_name'], 'location_id')}) "
     "SELECT f.c_mktsegment, f.o_orderstatus, f.o_orderpriority, f.o_totalprice, t.time_id, l.location_id "
     f"FROM f JOIN t ON {_null_safe('f', 't', ['order_date'])} JOIN l ON {_null_safe('f', 'l', ['r_name', 'n_name'])}")
 REVENUE_BY_REGION_YEAR_SQL = (
     "SELECT r_name, CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS n_orders, "
     f"CAST(sum(CAST(o_totalprice AS DECIMAL(18,2))) AS DOUBLE) AS revenue FROM ({_FLAT_ORDERS}) GROUP BY ALL")
+CAPACITY_SUMMARY_SQL = (
+    "WITH c AS (SELECT 'fact' AS table_name, (SELECT count(*) FROM hospital_capacity) AS n UNION ALL "
+    "SELECT 'location', count(*) FROM (SELECT DISTINCT country_region, province_state FROM hospital_capacity) "
+    "UNION ALL SELECT 'time', count(*) FROM (SELECT DISTINCT week_start FROM hospital_capacity)) "
+    "SELECT table_name, position, column_name, data_type, n AS row_count FROM c JOIN (VALUES "
+    "('fact', 0, 'record_id', 'bigint'), ('fact', 1, 'beds', 'int'), ('fact', 2, 'icu_beds', 'int'), "
+    "('fact', 3, 'occupancy_rate', 'double'), ('fact', 4, 'tags', 'array<string>'), "
+    "('fact', 5, 'source', 'struct<agency:string,file:string>'), ('fact', 6, 'reported_at', 'timestamp_ntz'), "
+    "('fact', 7, 'time_id', 'bigint'), ('fact', 8, 'location_id', 'bigint'), "
+    "('location', 0, 'country_region', 'string'), ('location', 1, 'province_state', 'string'), "
+    "('location', 2, 'location_id', 'bigint'), ('time', 0, 'week_start', 'date'), ('time', 1, 'time_id', 'bigint')"
+    ") AS v(table_name, position, column_name, data_type) USING (table_name)")

@@ -10,6 +10,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Work folders named by this process, the only ones it may remove.
+_made: set[str] = set()
+
+
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -101,7 +105,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work folder."""
-    return f"{shared_dir(spark)}/stellate/{job}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/stellate/{job}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
 
 
 def stage(df: DataFrame, job: str) -> tuple[DataFrame, str]:
@@ -115,5 +121,7 @@ def stage(df: DataFrame, job: str) -> tuple[DataFrame, str]:
 
 
 def drop_staged(spark: SparkSession, path: str) -> None:
-    """Remove a folder that :func:`stage` wrote in this run."""
+    """Remove a folder that :func:`run_dir` named in this run; any other path is refused."""
+    if path not in _made:
+        raise ValueError(f"{path!r} was not made by this run")
     remove_tree(spark, path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stellate.functions.text import col
+from stellate.operators.summaries import PREVIEW_ROWS, preview, summarize
 from stellate.sources import storage
 
 BUILDING_MARKER = "_BUILDING"
@@ -129,9 +130,13 @@ class Warehouse:
         cond = reduce(lambda x, y: x & y, [col(a).eqNullSafe(F.col(r)) for a, r in zip(attrs, renamed)])
         return probes.join(right, cond, "left").select(*[col(c) for c in probes.columns], col(key))
 
-    def restore(self, dimensions: Sequence[str] | None = None) -> DataFrame:
-        """The fact with keys replaced by their members' attributes (left joins by key)."""
-        out = self.fact
+    def restore(self, dimensions: Sequence[str] | None = None, rows: DataFrame | None = None) -> DataFrame:
+        """The fact with keys replaced by their members' attributes (left joins by key).
+
+        ``rows`` stands in for the fact, for example counts already grouped by
+        key, so that few rows are joined instead of all.
+        """
+        out = self.fact if rows is None else rows
         pending = list(dimensions or self.dimension_names)
         # A snowflake dimension's key only appears after its parent is joined.
         while pending:
@@ -144,6 +149,19 @@ class Warehouse:
                 pending.remove(name)
         return out
 
+    def _stored(self) -> dict[str, DataFrame]:
+        return ({FACT_TABLE: self._fact} if self._fact is not None else {}) | self._dimensions
+
+    def summary(self) -> DataFrame:
+        """One row per column of every stored table: its type beside the table's row count."""
+        return reduce(DataFrame.unionAll, [
+            summarize(df).select(F.lit(name).alias("table_name"), "*") for name, df in self._stored().items()])
+
+    def preview(self, n: int = PREVIEW_ROWS) -> DataFrame:
+        """Up to ``n`` rows of every stored table; columns that a table lacks are NULL."""
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+            preview(df, n).select(F.lit(name).alias("table_name"), "*") for name, df in self._stored().items()])
+
     def listing(self) -> DataFrame:
         """One row per table: name, role, position, column and row counts."""
         parts = []

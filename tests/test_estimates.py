@@ -89,19 +89,20 @@ def test_sampled_and_first_row_typing_keep_shape(spark, small):
 def test_incremental_merge_keeps_existing_keys(spark, small, workdir):
     from stellate.plans.stars import build_reports_star
     base = build_reports_star(spark, small, drop=("last_update",), overrides={"sno": "string"})
-    merged = corrections.merge_into_star(spark, base, load_table(spark, small, "report_corrections"),
+    source = load_table(spark, small, "observations")
+    merged = corrections.merge_into_star(spark, base, source, load_table(spark, small, "report_corrections"),
                                          f"{workdir}/merged")
     for name in ("time", "location"):
         assert base.dimension(name).exceptAll(merged.dimension(name)).count() == 0
         key = f"{name}_id"
         assert merged.dimension(name).groupBy(key).count().where("count > 1").count() == 0
     # Serials without a valid correction keep all their stored rows; updated or
-    # inserted serials come back once when they pass the star's filter.
+    # inserted serials come back as often as reported when they pass the star's filter.
     from stellate.operators import corrections as corr
     winners = corr.latest_per_sno(corr.valid_corrections(load_table(spark, small, "report_corrections")))
     kept = base.fact.join(winners.select("sno"), "sno", "left_anti").count()
     added = winners.where("change IN ('update', 'insert') AND province_state <> 'null' "
-                          "AND province_state <> 'Unknown'").count()
+                          "AND province_state <> 'Unknown'").join(source.select("sno"), "sno", "left").count()
     assert merged.fact.count() == kept + added
     assert merged.fact.where(F.col("time_id").isNull() | F.col("location_id").isNull()).count() == 0
 

@@ -35,6 +35,7 @@ JOBS = {
     "capacity_star_build": (stars.capacity_star_build, stars.CAPACITY_FACT_SQL),
     "flat_orders_star_build": (stars.flat_orders_star_build, stars.FLAT_ORDERS_FACT_SQL),
     "revenue_by_region_year": (stars.revenue_by_region_year, stars.REVENUE_BY_REGION_YEAR_SQL),
+    "warehouse_summary": (stars.warehouse_summary, stars.CAPACITY_SUMMARY_SQL),
     "infer_column_types": (formats.infer_column_types, formats.INFERRED_REPORT_TYPES_SQL),
     "detect_timestamp_profile": (formats.detect_timestamp_profile, formats.REPORT_TIMESTAMP_SHAPES_SQL),
     "detect_date_profile": (formats.detect_date_profile, formats.DATE_SHAPES_SQL),
@@ -56,6 +57,7 @@ JOBS = {
     "multi_format_roundtrip": (ingest.multi_format_roundtrip, ingest.FORMAT_ROUNDTRIP_SQL),
     "typed_source_passthrough": (ingest.typed_source_passthrough, ingest.CAPACITY_AS_IS_SQL),
     "daily_new_cases": (reports.daily_new_cases, reports.DAILY_NEW_CASES_SQL),
+    "seven_day_incidence": (reports.seven_day_incidence, reports.SEVEN_DAY_INCIDENCE_SQL),
     "latest_location_totals": (reports.latest_location_totals, reports.LATEST_PLACE_TOTALS_SQL),
     "duplicate_report_detection": (reports.duplicate_report_detection, reports.DUPLICATE_SERIALS_SQL),
     "conflicting_reports": (reports.conflicting_reports, reports.CONFLICTING_DAYS_SQL),
@@ -73,6 +75,8 @@ JOBS = {
     "typed_ingest_with_quarantine": (cases.typed_ingest_with_quarantine, cases.CASE_QUARANTINE_SQL),
     "corrections_quarantine": (corrections.corrections_quarantine, corrections.QUARANTINED_CORRECTIONS_SQL),
     "corrections_upsert": (corrections.corrections_upsert, corrections.MERGED_REPORTS_SQL),
+    "report_version_history": (corrections.report_version_history, corrections.REPORT_VERSIONS_SQL),
+    "dimension_member_drift": (corrections.dimension_member_drift, corrections.MEMBER_DRIFT_SQL),
 }
 
 
