@@ -8,9 +8,10 @@ progress in a checkpoint folder, so a stopped job restarts where it left off:
   Parquet table whose commit log makes the append exactly-once;
 * reports per day: distinct reports, deaths and latest arrival per day, with
   no watermark, so rows arriving months late still count;
-* corrections upsert: each micro-batch folds its valid corrections into a
-  versioned "winning correction per serial" table; the latest-wins rule is
-  associative, so arrival order and batch boundaries do not change the result.
+* corrections upsert: each micro-batch stores the winning correction per serial
+  among its own rows, and now and then one version gathers all before it; the
+  latest-wins rule is associative, so arrival order, batch boundaries and
+  gathering do not change the result.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from stellate.functions.parsing import parse_date, to_double
 from stellate.functions.text import clean, col
 from stellate.operators import corrections as corr
 from stellate.plans import sql_text as sql
-from stellate.streaming.versions import latest_before, write_version
+from stellate.streaming.versions import latest_before, versions_since_multiple, write_version
 
 # Raw daily reports as they arrive: text columns plus the arrival time.
 REPORT_TEXT_COLUMNS = ("sno", "observation_date", "province_state", "country_region", "last_update",
@@ -101,17 +102,32 @@ def read_reports_per_day(spark: SparkSession, table: str) -> DataFrame:
     return latest
 
 
+# Every so many batches, a version gathers the winners of all batches before it.
+GATHER_EVERY = 20
+
+
+def winners_before(spark: SparkSession, state: str, batch_id: int | None = None) -> DataFrame | None:
+    """The winning correction per serial over all batches older than ``batch_id`` (all, when None)."""
+    recent = versions_since_multiple(spark, state, GATHER_EVERY, batch_id)
+    return corr.latest_per_sno(recent) if recent is not None else None
+
+
 def corrections_stream(spark: SparkSession, source: str, state: str, quarantine: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Fold arriving corrections into the versioned winners table ``state``."""
+    """Store the winners of each batch of arriving corrections as a version of ``state``."""
     reader = spark.readStream.schema(CORRECTION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        corr.quarantine(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        previous = latest_before(spark, state, batch_id)
-        write_version(corr.fold_winners(previous, corr.valid_corrections(batch)), state, batch_id)
+        batch.persist()
+        try:
+            corr.quarantine(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+            gathers = batch_id % GATHER_EVERY == 0
+            previous = winners_before(spark, state, batch_id) if gathers else None
+            write_version(corr.fold_winners(previous, corr.valid_corrections(batch)), state, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = reader.parquet(source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _run(writer, available_now)
@@ -119,7 +135,7 @@ def corrections_stream(spark: SparkSession, source: str, state: str, quarantine:
 
 def merged_reports(spark: SparkSession, reports: DataFrame, state: str) -> DataFrame:
     """The reports with the streamed winners applied (as the batch upsert would)."""
-    winners = latest_before(spark, state)
+    winners = winners_before(spark, state)
     if winners is None:
         winners = spark.createDataFrame([], corr.latest_per_sno(
             corr.valid_corrections(spark.createDataFrame([], CORRECTION_SCHEMA))).schema)
