@@ -23,6 +23,10 @@ from stellate.llm.texts import LOWER_VALUES, PARTS_WORDS, split_words, text_byte
 #: Words are told apart by this many bits of their hash.
 WORD_BITS = 20
 STEM = 4
+#: Penalties on word weights to choose from; the more documents there are to learn from, the smaller the best one.
+PENALTIES = (3e-5, 1e-4, 3e-4, 1e-3, 3e-3)
+#: One training document in so many is set aside while the penalty is chosen.
+TRIAL = 4
 #: Bytes that end a sentence.
 ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
 
@@ -73,38 +77,66 @@ def document_scores(s: Sentences, odds: np.ndarray) -> np.ndarray:
     return np.clip(-np.expm1(np.diff(clean)), 0, 1)
 
 
-def fit(s: Sentences, toxic: np.ndarray, share: np.ndarray, steps: int = 60, least_docs: int = 20,
-        decay: float = 1e-6, rate: float = 0.6) -> Model:
+def fit(s: Sentences, toxic: np.ndarray, share: np.ndarray, penalty: float, steps: int = 60,
+        rate: float = 0.6) -> Model:
     """Maximise the noisy-or likelihood of the labels by AdaGrad over all documents.
 
-    ``share`` weighs each document, to make up for uneven sampling.  Words met in fewer than ``least_docs`` documents keep weight zero, and
-    ``decay`` pulls every weight towards zero.
+    ``share`` weighs each document, to make up for uneven sampling.  Every step
+    moves each weight towards zero by ``penalty`` times its step length, so a
+    word keeps a weight only if the labels speak for it more than that.
     """
     size = 1 << WORD_BITS
     sentence = np.repeat(np.arange(len(s.first) - 1), np.diff(s.first))
     doc = np.repeat(np.arange(len(toxic)), np.diff(s.bounds))
-    pairs = np.unique(doc[sentence].astype(np.int64) << WORD_BITS | s.words)
-    common = np.flatnonzero(np.bincount(pairs & size - 1, minlength=size) >= least_docs)
-    place = np.full(size, len(common))
-    place[common] = np.arange(len(common))
-    kept = place[s.words] < len(common)
-    word, sentence = place[s.words[kept]], sentence[kept]
-    weights, bias, grown = np.zeros(len(common)), -5.0, np.full(len(common) + 1, 1e-6)
+    met = np.flatnonzero(np.bincount(s.words, minlength=size))
+    place = np.zeros(size, np.int64)
+    place[met] = np.arange(len(met))
+    word = place[s.words]
+    weights, bias, grown = np.zeros(len(met)), -5.0, np.full(len(met) + 1, 1e-6)
     label = toxic.astype(float)
     for _ in range(steps):
         odds = np.bincount(sentence, weights[word], len(doc)) + bias
         whole = np.clip(document_scores(s, odds), 1e-9, 1)
         pull = np.exp(-np.logaddexp(0, -odds)) * (share * np.where(label > 0, (1 - whole) / whole, -1))[doc]
-        slope = np.append(np.bincount(word, pull[sentence], len(common)), pull.sum()) / share.sum()
-        slope[:-1] -= decay * weights
+        slope = np.append(np.bincount(word, pull[sentence], len(met)), pull.sum()) / share.sum()
         grown += slope ** 2
-        step = rate * slope / np.sqrt(grown)
-        weights, bias = weights + step[:-1], bias + step[-1]
+        step = rate / np.sqrt(grown)
+        weights, bias = weights + (step * slope)[:-1], bias + step[-1] * slope[-1]
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - penalty * step[:-1], 0)
     model = np.zeros(size, np.float32)
-    model[common] = weights
+    model[met] = weights
     return Model(model, float(bias))
 
 
+def loss(s: Sentences, toxic: np.ndarray, share: np.ndarray, model: Model) -> float:
+    """How badly the model's scores explain the labels (weighted logarithmic loss)."""
+    score = np.clip(document_scores(s, sentence_odds(s, model)), 1e-6, 1 - 1e-6)
+    return float(-(share * np.log(np.where(toxic > 0, score, 1 - score))).sum())
+
+
+def train(words: list[np.ndarray], sizes: list[np.ndarray], toxic: np.ndarray, share: np.ndarray,
+          trial: np.ndarray) -> Model:
+    """Fit all documents with the penalty that, fitted without the ``trial`` ones, explains those best.
+
+    Document ``i`` has ``words[i]`` in sentences of ``sizes[i]`` words.  Where
+    either part lacks a label there is nothing to compare, and the middle
+    penalty is taken.
+    """
+
+    def part(chosen: np.ndarray) -> tuple[Sentences, np.ndarray, np.ndarray]:
+        rows = np.flatnonzero(chosen)
+        s = Sentences(np.concatenate([words[i] for i in rows]),
+                      np.append(0, np.cumsum(np.concatenate([sizes[i] for i in rows]))).astype(np.int64),
+                      np.append(0, np.cumsum([len(sizes[i]) for i in rows])))
+        return s, toxic[rows], share[rows]
+
+    best = PENALTIES[len(PENALTIES) // 2]
+    if len(np.unique(toxic[trial])) == len(np.unique(toxic[~trial])) == 2:
+        rest, tried = part(~trial), part(trial)
+        best = min(PENALTIES, key=lambda penalty: loss(*tried, fit(*rest, penalty)))
+    return fit(*part(np.ones(len(toxic), bool)), best)
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_column: str = "doc_id",
                    text_column: str = "text", label_column: str = "toxic", sample: int = 4000) -> DataFrame:
     """Score every document after training on labelled ones where ``training`` holds.
@@ -126,13 +158,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_colu
             s = read_sentences(batch.column("text"))
             rows = range(batch.num_rows)
             yield pa.record_batch([
-                batch.column("label"),
+                batch.column("label"), batch.column("trial"),
                 pa.array([pack(s.words[s.first[s.bounds[i]]:s.first[s.bounds[i + 1]]]) for i in rows], pa.binary()),
                 pa.array([pack(np.diff(s.first[s.bounds[i]:s.bounds[i + 1] + 1])) for i in rows], pa.binary())],
-                ["label", "words", "sizes"])
+                ["label", "trial", "words", "sizes"])
 
-    seen = rows.join(chosen, "id").select("label", "text").mapInArrow(
-        features, "label int, words binary, sizes binary").toArrow()
+    trial = F.pmod(F.xxhash64("id", F.lit("trial")), F.lit(TRIAL)) == 0
+    seen = rows.join(chosen, "id").select("label", trial.alias("trial"), "text").mapInArrow(
+        features, "label int, trial boolean, words binary, sizes binary").toArrow()
     words = [np.frombuffer(x, np.int32) for x in seen["words"].to_pylist()]
     sizes = [np.frombuffer(x, np.int64) for x in seen["sizes"].to_pylist()]
     model = Model(np.zeros(1 << WORD_BITS, np.float32), -20.0)
@@ -141,8 +174,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_colu
         total = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
         share = np.array([total[k] for k in (0, 1) if k in total])
         share = share[np.searchsorted(sorted(total), label)] / np.bincount(label)[label]
-        model = fit(Sentences(np.concatenate(words), np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int64),
-                              np.append(0, np.cumsum([len(x) for x in sizes]))), label, share)
+        model = train(words, sizes, label, share, seen["trial"].to_numpy())
     shared = docs.sparkSession.sparkContext.broadcast(model)  # always 2**WORD_BITS weights
 
     def score(batches):

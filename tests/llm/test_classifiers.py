@@ -34,6 +34,22 @@ def test_toxic_documents_and_sentences(spark):
     assert score_toxicity(docs.where("false"), marks, F.lit(True)).count() == 0
 
 
+def test_few_toxic_examples_suffice(spark):
+    """Invented texts; "grubby" and "foulest" stand for insults, each met in about a dozen training documents."""
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abdeilmnorst", k=4)) for _ in range(300)]
+    rows = []
+    for i in range(300):
+        sentences = [" ".join(rng.choices(vocabulary, k=8)) for _ in range(4)]
+        if i % 10 == 0:
+            sentences[i // 10 % 4] += (" grubby", " foulest")[i // 10 % 2]
+        rows.append((i, ". ".join(sentences), int(i % 10 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held_out = F.col("doc_id") % 60 < 12
+    got = {r.doc_id: r.score >= 0.5 for r in score_toxicity(docs, docs, ~held_out).where(held_out).collect()}
+    assert len(got) == 60 and all(got[i] == (i % 10 == 0) for i in got)
+
+
 def test_languages(spark):
     """Invented words after the letters of three made-up languages."""
     rng = random.Random(2)
