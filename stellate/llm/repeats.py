@@ -7,6 +7,11 @@ block.  Segments with equal anchors meet in one bucket, where an index decides
 which of their windows repeat.  The answer is one bit per window, which each
 block applies to all of its copies.
 
+An anchor with very many segments, such as one in a passage that countless
+documents quote amid their own words, would make a bucket of any size.  Its
+windows are dealt out one by one instead, by a hash of their whole content, and
+need no index: those that meet are equal.
+
 A text copied millions of times thus reaches a bucket once per block, and no
 task ever sees more than a block or a bucket.  The three passes over the blocks
 read one shuffle of the documents.
@@ -30,6 +35,8 @@ BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 #: Units that an index covers at most, unless one anchor has more.
 INDEX_UNITS = 1 << 16
+#: Segments that one anchor may bring to an index, summed over the blocks' distinct ones.
+ANCHOR_SEGMENTS = 1 << 11
 
 
 class Units(NamedTuple):
@@ -110,6 +117,7 @@ def mark_repeats(
     schema: str,
     block_bytes: int = BLOCK_BYTES,
     bucket_bytes: int = BUCKET_BYTES,
+    anchor_segments: int = ANCHOR_SEGMENTS,
 ) -> DataFrame:
     """Decide for each unit of each document whether a repeated window covers it.
 
@@ -124,15 +132,20 @@ def mark_repeats(
 
     def ask(table: pa.Table) -> pa.Table:
         part = read(table[text_column])
-        keys, count = np.unique(segments(*part[:2], length, gram, part.values)[0], return_counts=True)
+        anchor, start, windows = segments(*part[:2], length, gram, part.values)
+        keys, place, count = np.unique(anchor, return_inverse=True, return_counts=True)
+        again = np.flatnonzero(count[place] > 1)
+        content = _segment_hashes(part, start[again], windows[again] + length - 1)
+        variants = np.bincount(place[again[np.unique(content, return_index=True)[1]]], minlength=len(keys))
         order, parts = _by_bucket(keys, buckets)
-        keys, twice = keys[order], (count > 1)[order]
+        keys, twice, variants = keys[order], (count > 1)[order], variants[order].astype(np.int32)
         block = table[home][0].as_py()
         return pa.table({
             "bucket": pa.array([p[0] for p in parts], pa.int64()),
             "block": pa.array([block] * len(parts), pa.int64()),
             "keys": pa.array([pack(keys[a:b]) for _, a, b in parts], pa.binary()),
             "twice": pa.array([pack(np.packbits(twice[a:b])) for _, a, b in parts], pa.binary()),
+            "variants": pa.array([pack(variants[a:b][twice[a:b]]) for _, a, b in parts], pa.binary()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
@@ -142,18 +155,23 @@ def mark_repeats(
         _, place, count = np.unique(keys, return_inverse=True, return_counts=True)
         again = count > 1
         again[place[twice]] = True
-        again = np.split(again[place], np.cumsum(sizes)[:-1])
-        return pa.table({
-            "block": table["block"],
-            "keys": pa.array([pack(k[m]) for k, m in zip(np.split(keys, np.cumsum(sizes)[:-1]), again)], pa.binary()),
-        })
+        variants = np.ones(len(keys))
+        variants[twice] = unpack(table["variants"], np.int32)[0]
+        crowded = np.bincount(place, variants, len(count)) > anchor_segments
+        cuts = np.cumsum(sizes)[:-1]
+        chosen = lambda m: pa.array([pack(k[x]) for k, x in zip(np.split(keys, cuts), np.split(m[place], cuts))],
+                                    pa.binary())
+        return pa.table({"block": table["block"], "keys": chosen(again & ~crowded), "crowded": chosen(again & crowded)})
 
-    def candidates(part: Units, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def candidates(part: Units, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Anchor, start and windows of the segments asked for, and whether they are single windows of a crowded one."""
         anchor, start, windows = segments(*part[:2], length, gram, part.values)
-        if not len(wanted):
-            return anchor[:0], start[:0], windows[:0]
-        chosen = wanted[np.minimum(np.searchsorted(wanted, anchor), len(wanted) - 1)] == anchor
-        return anchor[chosen], start[chosen], windows[chosen]
+        crowded = np.isin(anchor, unpack(replies["crowded"], np.uint64)[0])
+        chosen = crowded | np.isin(anchor, unpack(replies["keys"], np.uint64)[0])
+        anchor, start, windows, crowded = anchor[chosen], start[chosen], windows[chosen], crowded[chosen]
+        count = np.where(crowded, windows, 1)
+        return (np.repeat(anchor, count), ranges(start, count), np.repeat(np.where(crowded, 1, windows), count),
+                np.repeat(crowded, count))
 
     def owners(table: pa.Table, part: Units, start: np.ndarray) -> np.ndarray:
         if not first_stays:
@@ -161,34 +179,35 @@ def mark_repeats(
         ids = table[id_column].to_numpy()
         return ids[np.searchsorted(part.bounds, start, "right") - 1]
 
-    def distinct(table: pa.Table, part: Units, wanted: np.ndarray):
+    def distinct(table: pa.Table, part: Units, replies: pa.Table):
         """The block's candidate segments, one of each content, in an order that its texts alone decide."""
-        anchor, start, windows = candidates(part, wanted)
+        anchor, start, windows, crowded = candidates(part, replies)
         size = windows + length - 1
         content = _segment_hashes(part, start, size)
+        keys = np.where(crowded, content, anchor)
         owner = owners(table, part, start)
         order = np.lexsort((owner, content))
         first = np.flatnonzero(np.diff(content[order], prepend=~content[order[:1]]))
-        dealt, parts = _by_bucket(anchor[order[first]], buckets)
+        dealt, parts = _by_bucket(keys[order[first]], buckets)
         times = np.diff(np.append(first, len(order)))[dealt]
-        return anchor, start, windows, owner, content, order[first][dealt], times, parts
+        return anchor, keys, start, windows, owner, content, order[first][dealt], times, parts
 
     def offer(table: pa.Table, replies: pa.Table) -> pa.Table:
         rows = []
         if replies.num_rows:
             part = read(table[text_column])
-            anchor, start, windows, owner, content, pick, times, parts = distinct(
-                table, part, np.sort(unpack(replies["keys"], np.uint64)[0]))
+            anchor, keys, start, windows, owner, content, pick, times, parts = distinct(table, part, replies)
             for bucket, a, b in parts:
                 p = pick[a:b]
                 size = windows[p] + length - 1
-                text = pa.compress(pack(part.units[ranges(start[p], size)]), "zstd", asbytes=True)
-                rows.append((bucket, table[home][0].as_py(), pack(anchor[p]), pack(content[p]),
-                             pack(size.astype(np.int32)), pack(owner[p]),
+                alone = keys[p] == content[p]  # found by its content, so the text itself can stay behind
+                text = pa.compress(pack(part.units[ranges(start[p], np.where(alone, 0, size))]), "zstd", asbytes=True)
+                rows.append((bucket, table[home][0].as_py(), pack(keys[p]), pack(np.unique(anchor[p[alone]])),
+                             pack(content[p]), pack(size.astype(np.int32)), pack(owner[p]),
                              pack(np.minimum(times[a:b], 2).astype(np.int8)), text))
-        columns = list(zip(*rows)) or [()] * 8
-        kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 6
-        names = ["bucket", "block", "keys", "content", "size", "owner", "times", "units"]
+        columns = list(zip(*rows)) or [()] * 9
+        kinds = [pa.int64(), pa.int64()] + [pa.binary()] * 7
+        names = ["bucket", "block", "keys", "crowded", "content", "size", "owner", "times", "units"]
         return pa.table({n: pa.array(c, k) for n, c, k in zip(names, columns, kinds)})
 
     def settle(table: pa.Table) -> pa.Table:
@@ -198,16 +217,17 @@ def mark_repeats(
         keys = unpack(table["keys"], np.uint64)[0]
         times = unpack(table["times"], np.int8)[0].astype(np.int64)
         cuts = np.cumsum(sizes)[:-1]
+        held = np.where(keys == content, 0, size)
         kind = np.dtype(np.uint8 if first_stays else np.uint64)
         units = np.concatenate([
             np.frombuffer(pa.decompress(x, int(n.sum()) * kind.itemsize, "zstd"), kind)
-            for x, n in zip(table["units"].to_pylist(), np.split(size, cuts))])
+            for x, n in zip(table["units"].to_pylist(), np.split(held, cuts))])
         _, first, place = np.unique(content, return_index=True, return_inverse=True)
         least = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(least, place, owner)
         times = np.bincount(place, times, len(first)).astype(np.int64)
         windows = size[first] - length + 1
-        begin = (np.cumsum(size) - size)[first]
+        begin = (np.cumsum(held) - held)[first]
         offset = np.cumsum(windows) - windows
         # A key with one segment left has nothing to compare: its windows stand where the segment does.
         alone = least if first_stays else np.where(times > 1, -1, np.iinfo(np.int64).max)
@@ -236,15 +256,16 @@ def mark_repeats(
             "block": table["block"],
             "bucket": table["bucket"],
             "mask": pa.array([pack(x) for x in np.split(mask, cuts)], pa.binary()),
-            "keys": pa.array([pack(np.unique(x)) for x in np.split(keys, cuts)], pa.binary()),
+            "keys": pa.array([pack(np.unique(k[k != c])) for k, c in zip(np.split(keys, cuts), np.split(content, cuts))],
+                             pa.binary()),
+            "crowded": table["crowded"],
         })
 
     def apply(table: pa.Table, replies: pa.Table) -> pa.Table:
         part = read(table[text_column])
         steps = np.zeros(len(part.units) + 1, np.int32)
         if replies.num_rows:
-            _, start, windows, owner, content, pick, _, _ = distinct(
-                table, part, np.sort(unpack(replies["keys"], np.uint64)[0]))
+            _, _, start, windows, owner, content, pick, _, _ = distinct(table, part, replies)
             by_content = np.argsort(content[pick])
             mask = unpack(replies.sort_by("bucket")["mask"], np.uint64)[0][by_content]
             pick = pick[by_content]
@@ -257,11 +278,11 @@ def mark_repeats(
             steps[at + length] -= 1
         return finish(table, np.cumsum(steps[:-1]) > 0)
 
-    asked = blocks.groupBy(home).applyInArrow(ask, "bucket long, block long, keys binary, twice binary")
-    known = asked.groupBy("bucket").applyInArrow(answer, "block long, keys binary")
+    asked = blocks.groupBy(home).applyInArrow(ask, "bucket long, block long, keys binary, twice binary, variants binary")
+    known = asked.groupBy("bucket").applyInArrow(answer, "block long, keys binary, crowded binary")
     offered = blocks.groupBy(home).cogroup(known.groupBy("block")).applyInArrow(
-        offer, "bucket long, block long, keys binary, content binary, size binary, owner binary, times binary, "
-               "units binary")
+        offer, "bucket long, block long, keys binary, crowded binary, content binary, size binary, owner binary, "
+               "times binary, units binary")
     settled = offered.groupBy("bucket").applyInArrow(
-        settle, "block long, bucket long, mask binary, keys binary")
+        settle, "block long, bucket long, mask binary, keys binary, crowded binary")
     return blocks.groupBy(home).cogroup(settled.groupBy("block")).applyInArrow(apply, schema)

@@ -1,9 +1,12 @@
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 
+from stellate.llm import substring_dedup
 from stellate.llm.fm_index import FMIndex
+from stellate.llm.repeats import INDEX_UNITS, mark_repeats
 from stellate.llm.substring_dedup import drop_repeated_passages
 
 
@@ -43,6 +46,32 @@ def test_matches_brute_force(spark):
     assert drop_repeated_passages(docs.where("false")).count() == 0
 
 
+def test_crowded_anchors_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "mark_repeats", partial(mark_repeats, anchor_segments=2, block_bytes=9000))
+    texts = invented_texts(4)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in drop_repeated_passages(docs).collect()}
+    assert got == expected(texts, 35)
+
+
+def test_a_passage_quoted_everywhere_fits_the_index(spark, monkeypatch):
+    """Invented documents that all quote one passage amid words of their own."""
+    def watched(*args, index, **options):
+        def small_index(segments, length):
+            assert len(segments.units) < 2 * INDEX_UNITS
+            return index(segments, length)
+
+        return mark_repeats(*args, index=small_index, **options)
+
+    monkeypatch.setattr(substring_dedup, "mark_repeats", watched)
+    rng = random.Random(6)
+    own = lambda: " ".join(str(rng.randrange(10**12)) for _ in range(30))
+    passage = " ".join("w%d" % i for i in range(40))
+    texts = {i: f"{own()} {passage} {own()}" for i in range(5000)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.n_removed for r in drop_repeated_passages(docs).collect()} == {40}
+
+
 def test_matching_statistics_against_search():
     rng = np.random.default_rng(5)
     texts = [list(rng.integers(1, 4, n)) for n in (1, 5, 30, 40, 40, 12)] + [[1, 1, 1, 1, 1, 1]]

@@ -1,6 +1,9 @@
 import hashlib
 import random
+from functools import partial
 
+from stellate.llm import suffix_merge
+from stellate.llm.repeats import mark_repeats
 from stellate.llm.suffix_merge import drop_repeated_bytes
 
 
@@ -47,3 +50,12 @@ def test_odd_window_length_and_empty_table(spark):
     got = {r.doc_id: hashlib.sha256(r.kept).digest() for r in drop_repeated_bytes(docs, length=33).collect()}
     assert got == {k: hashlib.sha256(v[2]).digest() for k, v in expected(texts, 33).items()}
     assert drop_repeated_bytes(docs.where("false")).count() == 0
+
+
+def test_crowded_anchors_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(suffix_merge, "mark_repeats", partial(mark_repeats, anchor_segments=2, block_bytes=5000))
+    texts = invented_texts(4)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, sum(s.stop - s.start for s in r.spans), bytes(r.kept))
+           for r in drop_repeated_bytes(docs).collect()}
+    assert got == expected(texts, 50)
