@@ -2,11 +2,15 @@
 
 Each stage reads the documents that the previous one kept, written as Parquet
 in between.  ``run`` applies all stages to a folder of tables.
+
+Ids may be missing or repeated.  Every row is judged by its own text; of the
+rows that share an id, near-duplicate removal keeps one.  Rows without an id are
+documents of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.llm.decontamination import find_leaks
@@ -17,22 +21,38 @@ from stellate.llm.substring_dedup import drop_repeated_passages
 from stellate.sources.storage import stage
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that only rows of equal id, text and language share."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text", "lang"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return docs.join(judge_quality(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    rows = with_row_key(docs)
+    good = judge_quality(rows, "row_key").where("kept").select("row_key")
+    return rows.join(good, "row_key", "left_semi").drop("row_key")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest id of each near-duplicate group, once.
+
+    Documents without an id come after all others, in an order that their texts decide.
+    """
+    late = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    rows = with_row_key(docs).withColumn("rank", F.coalesce(F.col("doc_id").cast("long"), late))
+    nth = F.row_number().over(Window.partitionBy("rank").orderBy("row_key"))
+    single, _ = stage(rows.withColumn("nth", nth).where("nth = 1").drop("nth", "row_key"), "corpus_single_rows")
+    groups = near_duplicate_groups(single, "rank")
+    return single.join(groups.where("rank = component_id").select("rank"), "rank", "left_semi").drop("rank")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that stand more than once; texts without any stay as they are."""
-    cut = drop_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("shorter"))
+    rows = with_row_key(docs)
+    cut = drop_repeated_passages(rows, "row_key").where("n_removed > 0").select(
+        "row_key", F.col("kept").alias("shorter")).dropDuplicates(["row_key"])
     text = F.coalesce("shorter", "text")
-    return docs.join(cut, "doc_id", "left").select(
+    return rows.join(cut, "row_key", "left").select(
         *[text.alias("text") if c == "text" else F.when(F.col("shorter").isNull(), F.col(c)).otherwise(
             F.length("shorter")).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else F.col(c)
           for c in docs.columns])
@@ -40,8 +60,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = with_row_key(docs)
+    leaks = find_leaks(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_key")
+    return rows.join(leaks.select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
