@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Texts are sorted by this many symbols, more than any query may match.
+#: Texts are sorted by this many symbols at least, and by as many as the longest one has.
 DEPTH = 64
 
 
@@ -41,7 +41,7 @@ class FMIndex:
         self.texts[np.arange(len(symbols)) + owner + 1] = symbols
         self.stops = bounds[1:] + np.arange(len(size)) + 1
         ranks, width = [self.texts], 1
-        while width < DEPTH:
+        while width < max(DEPTH, size.max(initial=0)):
             rank = ranks[-1].astype(np.uint64)
             ahead = np.zeros_like(rank)
             ahead[:-width] = rank[width:]
@@ -67,7 +67,7 @@ class FMIndex:
             inside = np.maximum(a, b) < n
             a, b = np.minimum(a, n - 1), np.minimum(b, n - 1)
             shared += (inside & (ranks[k][a] == ranks[k][b])) << k
-        self.shared = np.zeros(n + 1, np.int8)  # shared[i]: between suffixes i - 1 and i
+        self.shared = np.zeros(n + 1, np.min_scalar_type(-(1 << len(ranks))))  # shared[i]: between suffixes i - 1 and i
         self.shared[1:-1] = shared
         self.least = [self.shared]
         while 2 ** len(self.least) <= n:

@@ -37,6 +37,8 @@ BUCKET_BYTES = 16 << 20
 INDEX_UNITS = 1 << 16
 #: Segments that one anchor may bring to an index, summed over the blocks' distinct ones.
 ANCHOR_SEGMENTS = 1 << 11
+#: Windows that one mask has bits for; longer segments are cut.
+MASK_BITS = 64
 
 
 class Units(NamedTuple):
@@ -169,9 +171,11 @@ def mark_repeats(
         crowded = np.isin(anchor, unpack(replies["crowded"], np.uint64)[0])
         chosen = crowded | np.isin(anchor, unpack(replies["keys"], np.uint64)[0])
         anchor, start, windows, crowded = anchor[chosen], start[chosen], windows[chosen], crowded[chosen]
-        count = np.where(crowded, windows, 1)
-        return (np.repeat(anchor, count), ranges(start, count), np.repeat(np.where(crowded, 1, windows), count),
-                np.repeat(crowded, count))
+        most = np.where(crowded, 1, MASK_BITS)
+        count = -(-windows // most)
+        done = ranges(np.zeros_like(count), count) * np.repeat(most, count)
+        return (np.repeat(anchor, count), np.repeat(start, count) + done,
+                np.minimum(np.repeat(windows, count) - done, np.repeat(most, count)), np.repeat(crowded, count))
 
     def owners(table: pa.Table, part: Units, start: np.ndarray) -> np.ndarray:
         if not first_stays:

@@ -38,7 +38,7 @@ def invented_texts(seed):
 
 
 def test_matches_brute_force(spark):
-    for seed, length in ((1, 35), (2, 35), (3, 20)):
+    for seed, length in ((1, 35), (2, 35), (3, 20), (5, 120)):
         texts = invented_texts(seed)
         docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
         got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in drop_repeated_passages(docs, length=length).collect()}
