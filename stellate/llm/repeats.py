@@ -39,6 +39,8 @@ INDEX_UNITS = 1 << 16
 ANCHOR_SEGMENTS = 1 << 11
 #: Windows that one mask has bits for; longer segments are cut.
 MASK_BITS = 64
+#: Stands for a missing id: such rows count as one document before all others.
+NO_ID = np.iinfo(np.int64).min
 
 
 class Units(NamedTuple):
@@ -180,7 +182,7 @@ def mark_repeats(
     def owners(table: pa.Table, part: Units, start: np.ndarray) -> np.ndarray:
         if not first_stays:
             return np.zeros(len(start), np.int64)
-        ids = table[id_column].to_numpy()
+        ids = table[id_column].fill_null(NO_ID).to_numpy()
         return ids[np.searchsorted(part.bounds, start, "right") - 1]
 
     def distinct(table: pa.Table, part: Units, replies: pa.Table):

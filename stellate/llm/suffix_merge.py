@@ -130,7 +130,8 @@ def drop_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column_
     character).  Strings are judged on the texts as given and never cross
     documents.  NULL and empty texts give no spans and empty bytes; documents
     shorter than ``length`` stay whole; rows that repeat an id count as one
-    document.  Other columns are ignored.
+    document, and so do rows without an id, which comes before all others.
+    Other columns are ignored.
     """
 
     def finish(table: pa.Table, removed: np.ndarray) -> pa.Table:

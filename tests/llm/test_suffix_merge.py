@@ -59,3 +59,14 @@ def test_crowded_anchors_match_brute_force(spark, monkeypatch):
     got = {r.doc_id: (r.n_bytes, sum(s.stop - s.start for s in r.spans), bytes(r.kept))
            for r in drop_repeated_bytes(docs).collect()}
     assert got == expected(texts, 50)
+
+
+def test_long_windows_and_rows_without_id(spark, monkeypatch):
+    monkeypatch.setattr(suffix_merge, "mark_repeats", partial(mark_repeats, block_bytes=5000))
+    texts = invented_texts(5)
+    texts[-99] = texts[100] + texts[300]
+    docs = spark.createDataFrame([(None if k == -99 else k, v) for k, v in texts.items()], "doc_id long, text string")
+    for length in (50, 120):
+        got = {-99 if r.doc_id is None else r.doc_id: bytes(r.kept)
+               for r in drop_repeated_bytes(docs, length=length).collect()}
+        assert got == {k: v[2] for k, v in expected(texts, length).items()}
