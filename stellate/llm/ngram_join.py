@@ -1,15 +1,14 @@
 """Join documents whose sets of word n-grams have a high Jaccard similarity.
 
-Two sets that are this similar share one of their rarest n-grams: of the ten
-rarest in a hundred, at 0.9.  Distinct sets that share such an n-gram, directly or
-through others, are candidates and meet in one task.  How common an n-gram is
-comes from a table of counts of fixed size, over all documents.
-
-A task stores its sets in a trie, their most common n-grams first, and follows
-it with all sets at once.  Sets that share a beginning share the counts of what
-they have in common with every other set.  A set is dropped from a subtree when
-the n-grams left there cannot make it similar enough, or when it is already linked
-with everything below.
+Similar sets differ in a bounded number of n-grams.  Dealt by hash into two parts
+more than that number, they agree in two parts at least.  Sets that agree in a
+part, directly or through others, are candidates and meet in one task.
+
+A task stores its sets in a trie, in one order of the n-grams, the most common
+ones first, and follows it with all sets at once.  Sets that share a beginning
+share the counts of what they have in common with every other set.  A set is
+dropped from a subtree when the n-grams left there cannot make it similar enough,
+or when it is already linked with everything below.
 """
 
 from __future__ import annotations
@@ -27,9 +26,6 @@ from stellate.llm.texts import LOWER_VALUES, split_words, text_bytes
 from stellate.operators.graph import link_components
 from stellate.sources.storage import drop_staged, stage
 
-#: Size of the table of n-gram counts, a power of two.
-COUNTERS = 1 << 20
-_COUNTERS_IN_ROW = 1 << 10
 #: Text that is split into n-grams at once, and n-grams of the sets that meet in one task.
 SLICE_BYTES = 1 << 22
 TASK_GRAMS = 1 << 23
@@ -61,41 +57,57 @@ def gram_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, n
         first = last
 
 
-def gram_counts(docs: DataFrame, text_column: str, width: int) -> np.ndarray:
-    """How many documents hold an n-gram, over all n-grams that share a counter."""
+def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where classes of set sizes begin, and how many n-grams a set may differ from one of its own or the next class.
 
-    def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, grams, _ in gram_sets(batch.column(0), width):
-                total += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        rows = total.reshape(-1, _COUNTERS_IN_ROW)
-        used = np.flatnonzero(rows.any(axis=1))
-        yield pa.record_batch([pa.array(used), pa.array([rows[i].tobytes() for i in used], pa.binary())], ["part", "n"])
-
-    def add(batches):
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[part] = total.get(part, 0) + np.frombuffer(n, np.int64)
-        yield pa.record_batch([pa.array(list(total), pa.int64()),
-                               pa.array([n.tobytes() for n in total.values()], pa.binary())], ["part", "n"])
+    Sets of sizes two classes apart are never similar.
+    """
+    starts = [1]
+    while starts[-1] < 1 << 40:
+        starts.append(100 * starts[-1] // percent + 1)
+    largest = np.array(starts[1:]) - 1
+    return np.array(starts[:-1]), (100 - percent) * (largest + 100 * largest // percent) // (100 + percent)
 
-    counts = np.zeros((COUNTERS // _COUNTERS_IN_ROW, _COUNTERS_IN_ROW), np.int64)
-    kind = "part long, n binary"
-    for r in docs.select(col(text_column)).mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).collect():
-        counts[r.part] = np.frombuffer(r.n, np.int64)
-    return counts.reshape(-1)
+
+def part_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the parts of each set, such that similar but different sets have one in common; and each key's set.
+
+    Empty parts have no key.  Where a set has two or more of them, which is rare, they have one together.
+    """
+    starts, differing = size_classes(percent)
+    n = np.diff(bounds)
+    keys, rows = [], []
+    for below in (0, 1):  # a set meets its own class and the next one, and the class before it
+        level = np.searchsorted(starts, n, "right") - 1 - below
+        parts = np.where((n > 0) & (level >= 0), differing[level], 0)
+        parts = np.where(parts > 0, parts + 2, 0)
+        used = np.repeat(parts > 0, n)
+        row = np.repeat(np.arange(len(n)), n)[used]
+        first = np.cumsum(parts) - parts
+        place = first[row] + (grams[used] % parts[row].astype(np.uint64)).astype(np.int64)
+        content = np.zeros(parts.sum(), np.uint64)
+        np.add.at(content, place, mixed(grams[used] ^ MIX))
+        filled = np.bincount(place, minlength=len(content)) > 0
+        row = np.repeat(np.arange(len(n)), parts)
+        place = np.arange(len(content)) - first[row]
+        sparse = np.flatnonzero(parts - np.bincount(row[filled], minlength=len(n)) > 1)
+        content = np.append(mixed(content[filled] + place[filled].astype(np.uint64)), np.zeros(len(sparse), np.uint64))
+        row = np.append(row[filled], sparse)
+        keys.append(mixed(content ^ (level[row].astype(np.uint64) + np.uint64(1)) * MIX))
+        rows.append(row)
+    keys, rows = np.concatenate(keys), np.concatenate(rows)
+    order = np.argsort(rows, kind="stable")
+    return keys[order], rows[order]
 
 
-def similar_sets(sets: list[np.ndarray], counts: np.ndarray, percent: int) -> np.ndarray:
+def similar_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of another one it is linked with, directly or through others, or its own.
 
     Sets are linked when their intersection is at least ``percent`` hundredths of their union.
     """
     size = np.array([len(s) for s in sets])
-    grams, inverse = np.unique(np.concatenate(sets), return_inverse=True)
-    common_first = np.lexsort((grams, -counts[(grams % np.uint64(len(counts))).astype(np.int64)]))
+    grams, inverse, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common_first = np.argsort(-holders, kind="stable")
     rank = np.empty(len(grams), np.int64)
     rank[common_first] = np.arange(len(grams))
     ranked = [np.sort(r) for r in np.split(rank[inverse], np.cumsum(size)[:-1])]
@@ -162,37 +174,34 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     spark = docs.sparkSession
     texts = docs.select(col(id_column).cast("long").alias("id"), col(text_column).alias("text"))
-    counts = spark.sparkContext.broadcast(gram_counts(texts, "text", width))
 
     def describe(batches):
         for batch in batches:
-            size, names, rare = [], [], []
+            size, names, parts = [], [], []
             for _, grams, bounds in gram_sets(batch.column("text"), width):
                 n = np.diff(bounds)
-                row = np.repeat(np.arange(len(n)), n)
-                count = counts.value[(grams % np.uint64(COUNTERS)).astype(np.int64)]
-                order = np.lexsort((grams, count, row))
-                place = np.arange(len(row)) - bounds[row]
-                keep = (place < (n - -(-percent * n // 100) + 1)[row]) & (count[order] > 1)
                 sums = [np.append(np.uint64(0), np.cumsum(mixed(grams ^ np.uint64(seed)))) for seed in (1, 2)]
                 name = np.stack([s[bounds[1:]] - s[bounds[:-1]] for s in sums], 1)
                 size.append(n)
                 names += [v.tobytes() if k else None for v, k in zip(name, n)]
-                ends = np.searchsorted(row[keep], np.arange(len(n) + 1)).astype(np.int32)
-                rare.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(grams[order][keep].view(np.int64))))
+                keys, rows = part_keys(grams, bounds, percent)
+                ends = np.searchsorted(rows, np.arange(len(n) + 1)).astype(np.int32)
+                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64))))
             yield pa.record_batch([
                 batch.column("id"), batch.column("row"), pa.array(np.concatenate(size) if size else [], pa.int64()),
                 pa.array(names, pa.binary()),
-                pa.concat_arrays(rare) if rare else pa.array([], pa.list_(pa.int64()))], ["id", "row", "n", "name", "rare"])
+                pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))], ["id", "row", "n", "name", "parts"])
 
     row = F.xxhash64("id", "text").alias("row")
     described, described_at = stage(texts.select("id", row, "text").mapInArrow(
-        describe, "id long, row long, n long, name binary, rare array<long>"), "gram_sets")
-    rare = described.where("n > 0").select("name", F.explode("rare").alias("gram")).distinct()
-    hubs = rare.groupBy("gram").agg(F.min("name").alias("hub"), F.max("name").alias("other")).where("hub < other")
-    candidates = link_components(rare.join(hubs, "gram").where("name > hub"), "name", "hub")
-    sets = described.groupBy("name").agg(F.min("row").alias("row"), F.first("n").alias("n"))
-    sets, sets_at = stage(sets.join(candidates.withColumnRenamed("node", "name"), "name"), "gram_candidates")
+        describe, "id long, row long, n long, name binary, parts array<long>"), "gram_sets")
+    short = F.xxhash64("name").alias("short")
+    parts = described.select(short, F.explode("parts").alias("part")).repartition("part")  # dealt once for both uses
+    hubs = parts.groupBy("part").agg(F.min("short").alias("hub"), F.max("short").alias("last")).where("hub < last")
+    candidates = link_components(parts.join(hubs, "part").where("short > hub"), "short", "hub")
+    sets = described.where("n > 0").groupBy("name").agg(F.min("row").alias("row"), F.first("n").alias("n"))
+    sets, sets_at = stage(sets.withColumn("short", short).join(candidates.withColumnRenamed("node", "short"), "short"),
+                          "gram_candidates")
     groups = sets.groupBy("label").agg(F.ceil(F.sum("n") / TASK_GRAMS).alias("blocks"))
     tasks = -(-sets.count() // TASK_SETS) or 1
     # A group that is too large for one task is cut into blocks, and each two blocks meet.
@@ -218,7 +227,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
             members.setdefault(key, {})[names[i]] = i  # equal rows may bring a set twice
         u, v = [], []
         for rows in map(list, (m.values() for m in members.values())):
-            found = similar_sets([values[offsets[i]:offsets[i + 1]] for i in rows], counts.value, percent)
+            found = similar_sets([values[offsets[i]:offsets[i + 1]] for i in rows], percent)
             for i, j in enumerate(found.tolist()):
                 if i != j:
                     u.append(names[rows[i]])
@@ -226,7 +235,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         return pa.table({"u": pa.array(u, pa.binary()), "v": pa.array(v, pa.binary())})
 
     met = texts.select(row, "text").join(sets, "row").mapInArrow(
-        read, "name binary, label binary, low long, high long, grams array<long>")
+        read, "name binary, label long, low long, high long, grams array<long>")
     links = met.withColumn("task", F.pmod(F.xxhash64("label", "low", "high"), F.lit(tasks))).groupBy("task").applyInArrow(
         link, "u binary, v binary")
     components = link_components(links).withColumnRenamed("node", "name")
@@ -239,7 +248,6 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.coalesce("component_id", "id").alias("component_id")), "similar_documents")
     for path in (described_at, sets_at):
         drop_staged(spark, path)
-    counts.unpersist()
     return result
 
 

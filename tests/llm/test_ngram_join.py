@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from stellate.llm import ngram_join
-from stellate.llm.ngram_join import similar_documents, similar_sets
+from stellate.llm.ngram_join import part_keys, similar_documents, similar_sets
 
 
 def expected(rows, width=3, percent=90):
@@ -64,7 +64,7 @@ def test_trie_links_all_similar_sets():
     base = rng.integers(0, 2**63, 60).astype(np.uint64)
     sets = [np.unique(np.append(base[rng.random(60) > 0.06], rng.integers(0, 50, rng.integers(0, 4)).astype(np.uint64)))
             for _ in range(300)]
-    found = similar_sets(sets, np.ones(16, np.int64), 90)
+    found = similar_sets(sets, 90)
     want = list(range(len(sets)))
     held = [set(s.tolist()) for s in sets]
     for i, a in enumerate(held):
@@ -74,3 +74,17 @@ def test_trie_links_all_similar_sets():
                 want = [new if x == old else x for x in want]
     same = lambda labels: {frozenset(i for i, x in enumerate(labels) if x == g) for g in labels}
     assert same(found.tolist()) == same(want)
+
+
+def test_similar_sets_share_the_key_of_a_part():
+    rng = np.random.default_rng(8)
+    for n in [*range(9, 40), 300, 2000]:
+        for _ in range(20):
+            grams = rng.integers(0, 2**63, 2 * n).astype(np.uint64)
+            a = grams[:n]
+            dropped = rng.integers(0, n // 10 + 1)
+            added = rng.integers(0, (100 * (n - dropped) - 90 * n) // 90 + 1)
+            b = grams[dropped:n + added]
+            if dropped + added:
+                keys, rows = part_keys(np.append(a, b), np.array([0, n, n + len(b)]), 90)
+                assert set(keys[rows == 0]) & set(keys[rows == 1])
