@@ -234,7 +234,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
                     v.append(names[rows[j]])
         return pa.table({"u": pa.array(u, pa.binary()), "v": pa.array(v, pa.binary())})
 
-    met = texts.select(row, "text").join(sets, "row").mapInArrow(
+    met = texts.select(row, "text").join(sets.hint("merge"), "row").mapInArrow(  # the candidates grow with the input
         read, "name binary, label long, low long, high long, grams array<long>")
     links = met.withColumn("task", F.pmod(F.xxhash64("label", "low", "high"), F.lit(tasks))).groupBy("task").applyInArrow(
         link, "u binary, v binary")
