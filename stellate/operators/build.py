@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from stellate.functions.text import col
 from stellate.operators.dimensions import (
-    DEFAULT_BROADCAST_BYTES,
     FACT,
     Dimension,
     attach_key,
@@ -34,8 +33,10 @@ from stellate.operators.dimensions import (
     validate_specs,
 )
 from stellate.operators.keys import assign_keys
+from stellate.operators.passes import SourcePasses
 from stellate.sources import storage
 from stellate.sources.ingest import parse_drop_list
+from stellate.sources.sizes import BROADCAST_BYTES, write_measured
 from stellate.sources.warehouse import BUILDING_MARKER, MANIFEST, Warehouse
 
 NULL_MODES = ("keep", "drop")
@@ -61,13 +62,29 @@ def refuse_input_root(spark: SparkSession, df: DataFrame, root: str,
             raise ValueError(f"output root {root!r} holds input {f!r}")
 
 
+def store_members(members: DataFrame, dim: Dimension, root: str, keys: str = "dense") -> int:
+    """Give the members of ``dim`` their keys and store them in ``root``; returns their size in memory."""
+    ranked: list[str] = []
+    try:
+        return write_measured(assign_keys(members, dim.attrs, dim.key, keys, ranked), f"{root}/{dim.name}")
+    finally:
+        for copy in ranked:
+            storage.drop_staged(members.sparkSession, copy)
+
+
 def finish_root(spark: SparkSession, root: str, dimensions: Sequence[Dimension], keys: str = "dense",
-                partition_by: Sequence[str] = ()) -> None:
-    """Write the manifest of a star whose tables are complete, and open its root to readers."""
+                partition_by: Sequence[str] = (), facts: Sequence[str] = (FACT,),
+                sizes: Mapping[str, int] | None = None) -> None:
+    """Write the manifest of a star whose tables are complete, and open its root to readers.
+
+    ``sizes`` are the dimensions' sizes in memory, which spare readers measuring them.
+    """
+    sizes = sizes or {}
     manifest = {
-        "fact": FACT,
+        "facts": list(facts),
         "keys": keys,
-        "dimensions": [{"name": d.name, "attrs": list(d.attrs), "key": d.key} for d in dimensions],
+        "dimensions": [{"name": d.name, "attrs": list(d.attrs), "key": d.key, "bytes": sizes.get(d.name)}
+                       for d in dimensions],
         "partition_by": list(partition_by),
     }
     storage.write_text(spark, f"{root}/{MANIFEST}", json.dumps(manifest, indent=1))
@@ -93,10 +110,11 @@ class StarBuild:
     keys: str = "dense"
     partition_by: Sequence[str] | None = None
     derive: Mapping[str, Column] | None = None
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
+    broadcast_bytes: int = BROADCAST_BYTES
     source_paths: Sequence[str] | None = None
     cleanup: Sequence[str] = ()
-    _working: DataFrame | None = field(default=None, init=False, repr=False)
+    passes: SourcePasses | None = None
+    _sizes: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def __post_init__(self) -> None:
         self.spark = self.df.sparkSession
@@ -112,7 +130,8 @@ class StarBuild:
                 raise ValueError(f"partition column {p!r} is neither a source nor a derived column")
 
     def _base(self) -> DataFrame:
-        base = self.df
+        """The source rows; every action of the build takes them anew, so each pass is counted."""
+        base = self.df if self.passes is None else self.passes.watch(self.df)
         if self.nulls == "drop":
             base_attrs = [a for d in self.dimensions for a in d.attrs if a in self.df.columns]
             if base_attrs:
@@ -125,31 +144,29 @@ class StarBuild:
         refuse_input_root(self.spark, self.df, self.root, self.source_paths)
         storage.write_text(self.spark, f"{self.root}/{BUILDING_MARKER}", "building\n")
 
+    def _keyed(self) -> DataFrame:
+        """The source rows with the key of every stored dimension in place of its attributes."""
+        rows = self._base()
+        for dim in self.dimensions[:len(self._sizes)]:
+            stored = self.spark.read.parquet(f"{self.root}/{dim.name}")
+            rows = attach_key(rows, stored, dim.attrs, dim.key, self._sizes[dim.name], self.broadcast_bytes)
+        return rows
+
     def write_dimensions(self) -> None:
-        base = self._base()
-        working = base
+        self._sizes.clear()
         produced: set[str] = set()
         for dim in self.dimensions:
             # A spec naming an earlier key (snowflake) reads the joined rows;
             # every other spec reads the base rows, so no join is recomputed.
-            source = working if produced.intersection(dim.attrs) else base
-            path = f"{self.root}/{dim.name}"
-            ranked: list[str] = []
-            try:
-                members = assign_keys(extract_members(source, dim.attrs), dim.attrs, dim.key, self.keys, ranked)
-                members.write.mode("overwrite").parquet(path)
-            finally:
-                for copy in ranked:
-                    storage.drop_staged(self.spark, copy)
-            stored = self.spark.read.parquet(path)
-            working = attach_key(working, stored, dim.attrs, dim.key, path, self.broadcast_bytes)
+            source = self._keyed() if produced.intersection(dim.attrs) else self._base()
+            self._sizes[dim.name] = store_members(extract_members(source, dim.attrs), dim, self.root, self.keys)
             produced.add(dim.key)
-        self._working = working
 
     def write_fact(self) -> None:
-        if self._working is None:
+        if not self._sizes:
             self.write_dimensions()
-        fact = self._working.select(*[col(c) for c in self._working.columns if c not in self.drop_names])
+        working = self._keyed()
+        fact = working.select(*[col(c) for c in working.columns if c not in self.drop_names])
         if self.partition_by:  # else every task would write a file into every partition
             fact = fact.hint("rebalance", *self.partition_by)
         writer = fact.write.mode("overwrite")
@@ -158,7 +175,8 @@ class StarBuild:
         writer.parquet(f"{self.root}/{FACT}")
 
     def finish(self) -> Warehouse:
-        finish_root(self.spark, self.root, self.dimensions, self.keys, self.partition_by or ())
+        finish_root(self.spark, self.root, self.dimensions, self.keys, self.partition_by or (),
+                    sizes=self._sizes)
         self.drop_copies()
         return Warehouse.load(self.spark, self.root)
 
@@ -187,7 +205,7 @@ def build_star(
     keys: str = "dense",
     partition_by: Sequence[str] | None = None,
     derive: Mapping[str, Column] | None = None,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> Warehouse:
     """Build and store a star from a typed DataFrame; return the stored warehouse.
 

@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellate.functions.text import col
-from stellate.sources.storage import size_bytes
-
-# Stored dimensions up to this many bytes (compressed Parquet; several times
-# more in memory) are broadcast to the join; larger ones go through a shuffle
-# join, where adaptive execution splits hot keys.
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+from stellate.sources.sizes import BROADCAST_BYTES, if_small
 
 FACT = "fact"
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
+def is_plain_name(name: str) -> bool:
+    """Whether a table name is one plain path segment."""
+    return isinstance(name, str) and _NAME.fullmatch(name) is not None
+
+
 class SpecError(ValueError):
     """A dimension spec list that cannot be built; ``reason`` names the rule."""
 
@@ -58,7 +58,7 @@ def validate_specs(specs: Sequence[Dimension], columns: Sequence[str]) -> None:
     used: set[str] = set()
     for spec in specs:
         name = spec.name
-        if not isinstance(name, str) or not _NAME.fullmatch(name):
+        if not is_plain_name(name):
             raise SpecError("bad_name", f"dimension name {name!r} is not one plain path segment")
         if name.lower() == FACT:
             raise SpecError("reserved_name", f"dimension name {name!r} is reserved for the fact table")
@@ -94,30 +94,24 @@ def extract_members(df: DataFrame, attrs: Sequence[str]) -> DataFrame:
     return df.select(*[col(a) for a in attrs]).distinct()
 
 
-def broadcast_if_small(spark, dim: DataFrame, path: str | None, limit: int) -> DataFrame:
-    """Broadcast a stored table only when its stored size is under ``limit``."""
-    if path is not None and size_bytes(spark, path) <= limit:
-        return F.broadcast(dim)
-    return dim
-
-
 def attach_key(
     df: DataFrame,
     dim: DataFrame,
     attrs: Sequence[str],
     key: str,
-    dim_path: str | None = None,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    dim_bytes: int | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Swap a dimension's attributes in ``df`` for the member key.
 
     A null-safe many-to-one join on every attribute; the left outer join keeps
     every row of ``df`` exactly once.  The other columns keep their order and
-    the key is appended.
+    the key is appended.  The dimension is broadcast when ``dim_bytes``, its
+    size in memory (measured here when not given), is within ``broadcast_bytes``.
     """
     renamed = [f"__stellate_d{i}" for i in range(len(attrs))]
     right = dim.select(*[col(a).alias(r) for a, r in zip(attrs, renamed)], col(key))
-    right = broadcast_if_small(df.sparkSession, right, dim_path, broadcast_bytes)
+    right = if_small(right, dim_bytes, broadcast_bytes)
     cond = reduce(lambda x, y: x & y, [col(a).eqNullSafe(F.col(r)) for a, r in zip(attrs, renamed)])
     joined = df.join(right, cond, "left")
     return joined.select(*[col(c) for c in df.columns if c not in attrs], col(key))

@@ -22,6 +22,7 @@ from stellate.plans.common import fresh_root, load_table
 from stellate.plans.stars import REPORTS_DIMENSIONS, REPORTS_FILTER, build_reports_star, ranked
 from stellate.sources import storage
 from stellate.sources.ingest import filter_rows
+from stellate.sources.sizes import write_measured
 from stellate.sources.warehouse import BUILDING_MARKER, FACT_TABLE, Warehouse
 
 
@@ -96,20 +97,20 @@ def merge_into_star(spark: SparkSession, wh: Warehouse, reports: DataFrame, corr
     typed = changed.select(*[_as_stored(c, kinds[c]) if kind == "string" else col(c)
                              for c, kind in changed.dtypes if c in kinds])
     rows, path = storage.stage(typed, "corrected_reports")
-    copies = [path]
+    copies, sizes = [path], {}
     try:
         storage.write_text(spark, f"{root}/{BUILDING_MARKER}", "building\n")
         for dim in dimensions:
             table = f"{root}/{dim.name}"
-            _extended(wh.dimension(dim.name), rows, dim, copies).write.mode("overwrite").parquet(table)
-            rows = attach_key(rows, spark.read.parquet(table), dim.attrs, dim.key, table)
+            sizes[dim.name] = write_measured(_extended(wh.dimension(dim.name), rows, dim, copies), table)
+            rows = attach_key(rows, spark.read.parquet(table), dim.attrs, dim.key, sizes[dim.name])
         kept = wh.fact.join(winners.select("sno"), "sno", "left_anti")
         fact = kept.unionByName(rows).select(*wh.fact.columns)
         fact.write.mode("overwrite").parquet(f"{root}/{FACT_TABLE}")
     finally:
         for copy in copies:
             storage.drop_staged(spark, copy)
-    finish_root(spark, root, dimensions)
+    finish_root(spark, root, dimensions, sizes=sizes)
     return Warehouse.load(spark, root)
 
 

@@ -16,7 +16,7 @@ from stellate.plans.common import fresh_root, load_table
 from stellate.plans.jobs import StarJob
 from stellate.sources import ingest as src
 
-# Values may hold line breaks; the copies read with this option are written in many small files.
+# Values may hold line breaks, so a file cannot be split; text copies are written in files of bounded size.
 MULTILINE = {"multiLine": "true"}
 
 

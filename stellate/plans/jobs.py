@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stellate.operators.build import StarBuild, refuse_input_root
 from stellate.operators.dimensions import Dimension
-from stellate.operators.inference import auto_format
+from stellate.operators.inference import apply_types, type_plan
+from stellate.operators.passes import SourcePasses
 from stellate.sources import storage
 from stellate.sources.ingest import read_source
 from stellate.sources.warehouse import Warehouse
@@ -65,13 +66,14 @@ class StarJob:
     def from_json(cls, text: str) -> "StarJob":
         return cls.from_dict(json.loads(text))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The filtered source, typed unless formatting is off."""
+    def read(self, spark: SparkSession, passes: SourcePasses | None = None) -> DataFrame:
+        """The filtered source, typed unless formatting is off; ``passes`` counts the profile of its types."""
         raw = read_source(spark, self.source, self.format, self.filter, self.options)
         if not self.format_source:
             return raw
-        return auto_format(raw, inference=self.inference, fractional=self.fractional,
-                           layouts=self.layouts, overrides=self.overrides)
+        types = dict(layouts=self.layouts, overrides=self.overrides)
+        plan = type_plan(passes.watch(raw) if passes else raw, inference=self.inference, **types)
+        return apply_types(raw, plan, fractional=self.fractional, **types)
 
     def staged(self) -> bool:
         if self.stage not in ("auto", "always", "never"):
@@ -80,11 +82,14 @@ class StarJob:
             return self.format in ("csv", "json", "text") and len(self.dimensions) >= 2
         return self.stage == "always"
 
-    def builder(self, spark: SparkSession, **extra) -> StarBuild:
+    def builder(self, spark: SparkSession, passes: SourcePasses | None = None, **extra) -> StarBuild:
+        """The build, ready to run.  ``passes`` counts all reads of the source, unless it is staged."""
+        if passes is not None and self.staged():
+            raise ValueError("passes are counted over a source that is not staged")
         build = lambda source, **more: StarBuild(
             source, self.dimensions, self.root, drop=self.drop, nulls=self.nulls, keys=self.keys,
-            partition_by=self.partition_by or None, source_paths=[self.source], **extra, **more)
-        source = self.read(spark)
+            partition_by=self.partition_by or None, source_paths=[self.source], passes=passes, **extra, **more)
+        source = self.read(spark, passes)
         direct = build(source)  # rejects bad specs before anything is written
         if not self.staged():
             return direct

@@ -15,11 +15,12 @@ from stellate.operators.checks import duplicate_count, multiset_difference
 from stellate.operators.dimensions import Dimension, check_specs, extract_members
 from stellate.operators.inference import auto_format
 from stellate.operators.keys import assign_keys
+from stellate.operators.passes import SourcePasses
 from stellate.plans import sql_text as sql
 from stellate.plans.common import fresh_root, load_table
 from stellate.plans.jobs import StarJob
 from stellate.sources import storage
-from stellate.sources.ingest import write_text_copy
+from stellate.sources.ingest import PRECISE_TIMESTAMP_TEXT, read_source, write_text_copy
 from stellate.sources.storage import ensure_checkpoint_dir
 from stellate.sources.warehouse import UnfinishedRootError, Warehouse
 
@@ -62,6 +63,38 @@ def observations_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_reports_star(spark, data_dir).fact
 
 
+def build_from_csv(spark: SparkSession, data_dir: str, root: str) -> tuple[Warehouse, DataFrame]:
+    """The daily-report star, built from a header-CSV copy that is staged once as Parquet.
+
+    Returns the star and how often each source was read through: the CSV copy
+    and its stage here, and the Parquet table in the direct build.
+    """
+    reports = load_table(spark, data_dir, "observations")
+    text = read_source(spark, write_text_copy(reports, f"{root}/csv", timestamp_format=PRECISE_TIMESTAMP_TEXT),
+                       "csv", options={"multiLine": "true"})
+    csv, staged, direct = SourcePasses(), SourcePasses(), SourcePasses()
+    csv.watch(text).write.parquet(f"{root}/stage")
+    wh = reports_star_job(data_dir, f"{root}/star", source=f"{root}/stage").builder(spark, staged).run()
+    other = reports_star_job(data_dir, f"{root}/direct").builder(spark, direct).run()
+    read = [("csv stage", "csv", csv.passes(spark.read.parquet(f"{root}/stage").count())),
+            ("csv stage", "stage", staged.passes(wh.fact.count())),
+            ("direct", "parquet", direct.passes(other.fact.count()))]
+    return wh, spark.createDataFrame(read, "build string, source string, passes double")
+
+
+def star_build_from_csv_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of the star built from a staged CSV copy; the passes over its sources are stored beside it."""
+    root = fresh_root(spark, "csv_stage_star")
+    wh, passes = build_from_csv(spark, data_dir, root)
+    passes.write.parquet(f"{root}/source_passes")
+    return wh.fact
+
+
+def star_source_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the staged and the direct build of the report star read through their sources."""
+    return build_from_csv(spark, data_dir, fresh_root(spark, "source_passes"))[1]
+
+
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct typed observation dates with chronological dense keys."""
     return make_dimension(typed_reports(spark, data_dir), REPORTS_DIMENSIONS[0])
@@ -430,6 +463,11 @@ def _report_star(typed: str) -> str:
 REPORT_STAR = _report_star(_TYPED_REPORTS)
 
 REPORT_FACT_SQL = REPORT_STAR + "SELECT * FROM fact"
+# Empty text reads back from CSV as NULL, so rows with an empty province fail the filter.
+STAGED_REPORT_FACT_SQL = _report_star(
+    _TYPED_REPORTS.replace("fips,", "nullif(fips, '') AS fips,") + " AND province_state <> ''") + "SELECT * FROM fact"
+SOURCE_PASSES_SQL = ("SELECT * FROM (VALUES ('csv stage', 'csv', 1.0::DOUBLE), ('csv stage', 'stage', 4.0), "
+                     "('direct', 'parquet', 4.0)) AS v(build, source, passes)")
 REPORT_TIME_MEMBERS_SQL = REPORT_STAR + "SELECT * FROM t"
 PROFILE_MEMBERS_SQL = ranked("SELECT DISTINCT sex, age, chronic_disease FROM case_records",
                               ["sex", "age", "chronic_disease"], "profile_id")

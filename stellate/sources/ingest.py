@@ -30,6 +30,11 @@ TEXT_FORMATS = ("csv", "json", "orc", "parquet")
 
 # How timestamps are rendered when a table is written as text.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+PRECISE_TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+# Rows in one file of a text copy.  Text with line breaks inside its values cannot be
+# split, so a file is read by one task.
+ROWS_PER_FILE = 500_000
 
 
 def read_source(
@@ -89,11 +94,13 @@ def as_text(df: DataFrame, timestamp_format: str = TIMESTAMP_TEXT) -> DataFrame:
     return df.select(*exprs)
 
 
-def write_text_copy(df: DataFrame, path: str, format: str = "csv", options: Mapping[str, str] | None = None) -> str:
-    """Write ``df`` with every column as text in ``format``; returns ``path``."""
+def write_text_copy(df: DataFrame, path: str, format: str = "csv", options: Mapping[str, str] | None = None,
+                    timestamp_format: str = TIMESTAMP_TEXT, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Write ``df`` with every column as text in ``format``, in files of bounded size; returns ``path``."""
     if format not in TEXT_FORMATS:
         raise ValueError(f"format must be one of {TEXT_FORMATS}")
     opts = dict(CSV_DEFAULTS) if format == "csv" else {}
     opts.update(options or {})
-    as_text(df).write.mode("overwrite").format(format).options(**opts).save(path)
+    as_text(df, timestamp_format).write.mode("overwrite").format(format).options(**opts).option(
+        "maxRecordsPerFile", rows_per_file).save(path)
     return path

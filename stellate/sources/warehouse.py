@@ -13,69 +13,69 @@ from pyspark.sql.types import StructField, StructType
 from stellate.functions.text import col
 from stellate.operators.summaries import PREVIEW_ROWS, preview, summarize
 from stellate.sources import storage
+from stellate.sources.sizes import if_small, memory_bytes
 
 BUILDING_MARKER = "_BUILDING"
 MANIFEST = "_STAR.json"
 FACT_TABLE = "fact"
 
-# Stored dimensions up to this size (compressed Parquet) are broadcast when
-# joined back to the fact or to probes; larger ones use a shuffle join.
-BROADCAST_BYTES = 16 * 1024 * 1024
-
 
 class UnfinishedRootError(RuntimeError):
     """The root holds a build that has not finished."""
 
 
 class Warehouse:
-    """A stored star: the fact and its dimensions as lazy Parquet DataFrames.
+    """A stored star: its facts and dimensions as lazy Parquet DataFrames.
 
-    Dimensions are ordered by name and can be addressed by name or position.
+    Most stars have one fact; several may share the dimensions.  Dimensions are
+    ordered by name and can be addressed by name or position.
     Each instance holds its own tables; loading another root never mixes them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fact: DataFrame | None,
-                 dimensions: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, facts: dict[str, DataFrame],
+                 dimensions: dict[str, DataFrame], sizes: dict[str, int] | None = None):
         self.spark = spark
         self.root = root
-        self._fact = fact
+        self._facts = dict(sorted(facts.items()))
         self._dimensions = dict(sorted(dimensions.items()))
+        self._sizes = sizes or {}
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Warehouse":
         """Open every table folder of ``root`` through the cluster file system.
 
-        The folder named ``fact`` is the fact; other folders are dimensions.
-        Plain files and names starting with ``_`` or ``.`` are skipped; when the
-        root has a manifest, only the tables it lists are opened.
+        A manifest names the facts and the dimensions; only these are opened.
+        Without one, the folder named ``fact`` is the fact and other folders are
+        dimensions, but for names starting with ``_`` or ``.``.
         """
         root = root.rstrip("/")
         if storage.exists(spark, f"{root}/{BUILDING_MARKER}"):
             raise UnfinishedRootError(f"star root {root!r} holds an unfinished build")
         folders = [n for n, is_dir in storage.list_children(spark, root)
                    if is_dir and not n.startswith(("_", "."))]
+        facts, sizes = [FACT_TABLE], {}
         if storage.exists(spark, f"{root}/{MANIFEST}"):
             listed = json.loads(storage.read_text(spark, f"{root}/{MANIFEST}"))
-            wanted = {listed.get("fact", FACT_TABLE)} | {d["name"] for d in listed.get("dimensions", [])}
-            folders = [n for n in folders if n in wanted]
-        fact = None
-        dims = {}
-        for name in folders:
-            table = spark.read.parquet(f"{root}/{name}")
-            if name == FACT_TABLE:
-                fact = table
-            else:
-                dims[name] = table
-        return cls(spark, root, fact, dims)
+            facts = listed.get("facts", facts)
+            sizes = {d["name"]: d.get("bytes") for d in listed.get("dimensions", [])}
+            folders = [n for n in folders if n in facts or n in sizes]
+        tables = {n: spark.read.parquet(f"{root}/{n}") for n in folders}
+        return cls(spark, root, {n: t for n, t in tables.items() if n in facts},
+                   {n: t for n, t in tables.items() if n not in facts}, sizes)
 
     def reload(self, root: str | None = None) -> "Warehouse":
         return Warehouse.load(self.spark, root or self.root)
 
     @property
     def fact(self) -> DataFrame:
-        if self._fact is None:
-            raise LookupError(f"star root {self.root!r} has no fact table")
-        return self._fact
+        """The fact of a star that has one."""
+        if len(self._facts) != 1:
+            raise LookupError(f"star root {self.root!r} has {len(self._facts) or 'no'} fact tables")
+        return next(iter(self._facts.values()))
+
+    @property
+    def facts(self) -> dict[str, DataFrame]:
+        return dict(self._facts)
 
     @property
     def dimensions(self) -> dict[str, DataFrame]:
@@ -92,7 +92,7 @@ class Warehouse:
         return self._dimensions[which]
 
     def table(self, name: str) -> DataFrame:
-        return self.fact if name == FACT_TABLE else self.dimension(name)
+        return self._facts[name] if name in self._facts else self.dimension(name)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -108,9 +108,9 @@ class Warehouse:
         return self.table(table).select(*cols)
 
     def _small(self, name: str, df: DataFrame) -> DataFrame:
-        if storage.size_bytes(self.spark, self.path(name)) <= BROADCAST_BYTES:
-            return F.broadcast(df)
-        return df
+        if self._sizes.get(name) is None:
+            self._sizes[name] = memory_bytes(self.dimension(name))
+        return if_small(df, self._sizes[name])
 
     def lookup(self, dimension: str, probes: DataFrame | Iterable[Sequence]) -> DataFrame:
         """Member key for each probe of attribute values, matched null-safely.
@@ -150,7 +150,7 @@ class Warehouse:
         return out
 
     def _stored(self) -> dict[str, DataFrame]:
-        return ({FACT_TABLE: self._fact} if self._fact is not None else {}) | self._dimensions
+        return self._facts | self._dimensions
 
     def summary(self) -> DataFrame:
         """One row per column of every stored table: its type beside the table's row count."""
@@ -165,9 +165,8 @@ class Warehouse:
     def listing(self) -> DataFrame:
         """One row per table: name, role, position, column and row counts."""
         parts = []
-        tables = ([(FACT_TABLE, "fact", None, self._fact)] if self._fact is not None else []) + [
-            (n, "dimension", i, d) for i, (n, d) in enumerate(self._dimensions.items())
-        ]
+        tables = [(n, "fact", None, f) for n, f in self._facts.items()] + [
+            (n, "dimension", i, d) for i, (n, d) in enumerate(self._dimensions.items())]
         for name, role, pos, df in tables:
             parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(name).alias("table_name"), F.lit(role).alias("role"),
