@@ -95,6 +95,14 @@ def star_source_passes(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_from_csv(spark, data_dir, fresh_root(spark, "source_passes"))[1]
 
 
+def reports_with_members(wh: Warehouse) -> DataFrame:
+    """Every report of a star whose fact keeps ``sno``, with its keys and the members they stand for."""
+    keyed = wh.fact.select("*", F.col("time_id").alias("of_time"), F.col("location_id").alias("of_location"))
+    return wh.restore(rows=keyed).select(
+        "sno", "observation_date", "country_region", "province_state", "confirmed", "deaths", "recovered",
+        F.col("of_time").alias("time_id"), F.col("of_location").alias("location_id"))
+
+
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct typed observation dates with chronological dense keys."""
     return make_dimension(typed_reports(spark, data_dir), REPORTS_DIMENSIONS[0])

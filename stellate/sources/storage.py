@@ -47,6 +47,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that readers see whole or not at all; an existing one is an error."""
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    fs, source = _path(spark, draft)
+    if not fs.rename(source, _path(spark, path)[1]):
+        remove_file(spark, draft)
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _path(spark, path)
     jvm = spark.sparkContext._jvm

@@ -55,7 +55,7 @@ def typed_reports(raw: DataFrame) -> DataFrame:
     return raw.select(*out)
 
 
-def _run(writer, available_now: bool = True):
+def run_stream(writer, available_now: bool = True):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
@@ -71,7 +71,7 @@ def append_typed_reports(spark: SparkSession, source: str, table: str, checkpoin
     stream = typed_reports(reader.parquet(source)).dropDuplicates(["sno"])
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", table).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def reports_per_day_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -91,7 +91,7 @@ def reports_per_day_stream(spark: SparkSession, source: str, table: str, checkpo
         F.max("ingested_at").alias("last_arrival"))
     writer = (per_day.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: write_version(batch, table, batch_id)))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_reports_per_day(spark: SparkSession, table: str) -> DataFrame:
@@ -130,7 +130,7 @@ def corrections_stream(spark: SparkSession, source: str, state: str, quarantine:
             batch.unpersist()
 
     writer = reader.parquet(source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def merged_reports(spark: SparkSession, reports: DataFrame, state: str) -> DataFrame:
