@@ -45,41 +45,66 @@ class Totals(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """Every document's words and one end token, as positions in the block's sorted n-grams.
+    """Every document's words and one end token, as positions in the block's n-grams.
 
-    ``grams`` holds word keys (even) and pair keys (odd); ``word`` and ``pair``
-    point into it for each token, ``bounds`` delimits documents.
+    ``grams`` holds ``words`` sorted word keys (even), then the sorted pair keys
+    (odd); ``word`` and ``pair`` point into it for each token, ``bounds``
+    delimits documents.
     """
 
     grams: np.ndarray
+    words: int
     word: np.ndarray
     pair: np.ndarray
     bounds: np.ndarray
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and each key's place among them in 32 bits."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    place = np.empty(len(keys), np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - 1
+    return keys[new], place
+
+
 def read_tokens(column: pa.ChunkedArray) -> Tokens:
     words = split_words(*text_bytes(column), LOWER_VALUES)
-    rows = len(words.bounds) - 1
-    bounds = words.bounds + np.arange(rows + 1)
+    hashes, starts = words.hashes, words.bounds
+    del words  # where words stand in the text is not needed
+    rows = len(starts) - 1
+    bounds = starts + np.arange(rows + 1)
     keys = np.full(bounds[-1], END, np.uint64)
-    keys[np.arange(len(words.hashes)) + np.repeat(np.arange(rows), np.diff(words.bounds))] = words.hashes
-    before = np.empty_like(keys)
-    before[1:] = keys[:-1]
-    before[bounds[:-1]] = START
-    pairs = mixed(before * MIX + keys) | _ONE
-    grams, place = np.unique(np.concatenate((keys & ~_ONE, pairs)), return_inverse=True)
-    return Tokens(grams, place[:len(keys)], place[len(keys):], bounds)
+    inside = np.ones(len(keys), bool)
+    inside[bounds[1:] - 1] = False
+    keys[inside] = hashes
+    del hashes, inside
+    pairs = np.empty_like(keys)
+    pairs[1:] = keys[:-1]
+    pairs[bounds[:-1]] = START
+    pairs *= MIX
+    pairs += keys
+    pairs = mixed(pairs)
+    pairs |= _ONE
+    keys &= ~_ONE
+    names, word = distinct(keys)
+    del keys
+    grams, pair = distinct(pairs)
+    pair += len(names)
+    return Tokens(np.concatenate((names, grams)), len(names), word, pair, bounds)
 
 
 def score_tokens(tokens: Tokens, count: np.ndarray, totals: Totals, strength: float) -> np.ndarray:
     """Walk the automaton over all documents together; the log10 probability of each."""
-    n, bounds = len(tokens.grams), tokens.bounds
+    n, bounds, known = tokens.words, tokens.bounds, count[:tokens.words]
     discount = (totals.once + 1) / (totals.once + 2 * totals.twice + 2)
-    seen = np.maximum(count, 1) - discount
+    seen = np.maximum(known, 1) - discount
     unseen = discount * totals.types if totals.tokens else 1
-    root = np.where(count > 0, seen, unseen) / max(totals.tokens, 1)  # the root's arc for each word
+    root = np.where(known > 0, seen, unseen) / max(totals.tokens, 1)  # the root's arc for each word
     # States: the word just read, n for the start of a text, n + 1 for the root
-    context = np.concatenate((count, [count[np.searchsorted(tokens.grams, END & ~_ONE)] if n else 0, 0])) + 0.0
+    context = np.concatenate((known, [known[np.searchsorted(tokens.grams[:n], END & ~_ONE)] if n else 0, 0])) + 0.0
     failure = np.log10(strength / (context + strength))
     failure[-1] = 0
     root_log = np.log10(root)
@@ -121,7 +146,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     buckets = max(1, -(-total // BUCKET_BYTES))
 
     def parts_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bucket = ((grams >> _ONE) % np.uint64(buckets)).astype(np.int64)
+        bucket = ((grams >> _ONE) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
@@ -129,9 +154,10 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         tokens = read_tokens(table["text"])
         learn = np.repeat(table["training"].to_numpy(), np.diff(tokens.bounds))
         n = len(tokens.grams)
-        count = np.bincount(tokens.word[learn], minlength=n) + np.bincount(tokens.pair[learn], minlength=n)
+        count = np.bincount(tokens.word[learn], minlength=n).astype(np.uint32)
+        count += np.bincount(tokens.pair[learn], minlength=n).astype(np.uint32)
         order, cut = parts_of(tokens.grams)
-        grams, count = tokens.grams[order], count[order].astype(np.uint32)
+        grams, count = tokens.grams[order], count[order]
         some = np.flatnonzero(np.diff(cut))
         return pa.table({
             "bucket": pa.array(some), "block": pa.array(np.full(len(some), table[home][0].as_py())),
@@ -140,7 +166,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
 
     def total_counts(table: pa.Table) -> pa.Table:
         grams, sizes = unpack(table["grams"], np.uint64)
-        names, place = np.unique(grams, return_inverse=True)
+        names, place = distinct(grams)
+        del grams
         count = np.bincount(place, unpack(table["count"], np.uint32)[0], len(names)).astype(np.int64)
         words = count[names & _ONE == 0]
         first = np.arange(table.num_rows) == 0  # the bucket's totals stand in one of its rows
@@ -164,6 +191,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         count[order] = unpack(replies.sort_by("bucket")["count"], np.int64)[0]
         size, own = np.diff(tokens.bounds), count[tokens.word]
         base = np.log10((own + 1) / (totals.tokens + totals.types + 1))
+        del order
         return pa.table({
             id_column: table["id"], "training": table["training"], "n_tokens": size,
             "n_known": np.add.reduceat(own > 0, tokens.bounds[:-1], dtype=np.int64),
