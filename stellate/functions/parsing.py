@@ -31,7 +31,7 @@ DEFAULT_DATE_LAYOUTS: tuple[str, ...] = ("M/d/yyyy", "M-d-yyyy", "yyyy/M/d", "yy
 
 # Time of day after a date: hour 0-23, two-digit minute, optional seconds and
 # an optional fraction of up to six digits.
-_TIME = r"([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{1,6}))?)?"
+TIME_SHAPE = r"([01]?\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{1,6}))?)?"
 
 # Whole numbers: optional sign, no leading zero (a lone 0 is fine).
 INT_SHAPE = r"\A[+-]?(?:0|[1-9]\d*)\z"
@@ -69,7 +69,7 @@ def parse_date(text: Column | str, layouts: Sequence[str] | None = None) -> Colu
 
 def _timestamp_shape(layouts: Sequence[str] | None) -> str:
     dates = "|".join(DATE_LAYOUTS[x] for x in _layouts(layouts))
-    return r"\A(" + dates + r")[ T]" + _TIME + r"\z"
+    return r"\A(" + dates + r")[ T]" + TIME_SHAPE + r"\z"
 
 
 def parse_timestamp(

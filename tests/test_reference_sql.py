@@ -8,13 +8,16 @@ import os
 import duckdb
 import pytest
 
-from stellate.plans import cases, conformed, corrections, formats, ingest, reports, stars
+from stellate.plans import cases, conformed, corrections, discovery, formats, ingest, orders, places, reports, stars
 
 JOBS = {
     "observations_star_build": (stars.observations_star_build, stars.REPORT_FACT_SQL),
     "star_build_from_csv_stage": (stars.star_build_from_csv_stage, stars.STAGED_REPORT_FACT_SQL),
     "star_source_passes": (stars.star_source_passes, stars.SOURCE_PASSES_SQL),
     "conformed_star_build": (conformed.conformed_star_build, conformed.HEALTH_BY_PLACE_AND_DAY_SQL),
+    "order_line_star_build": (orders.order_line_star_build, orders.REVENUE_BY_PRIORITY_SQL),
+    "historized_place_star_build": (places.historized_place_star_build, places.REPORT_PLACE_VERSIONS_SQL),
+    "date_order_discovery": (discovery.date_order_discovery, discovery.DATE_ORDERS_SQL),
     "time_dimension": (stars.time_dimension, stars.REPORT_TIME_MEMBERS_SQL),
     "dense_surrogate_keys": (stars.dense_surrogate_keys, stars.PROFILE_MEMBERS_SQL),
     "dimension_extract": (stars.dimension_extract, stars.RAW_PLACES_SQL),
