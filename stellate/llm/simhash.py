@@ -138,7 +138,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     Documents whose fingerprints differ in at most ``budget`` bits are linked;
     ``component_id`` is the smallest id reachable over links.  Texts shorter
     than ``width`` words are one shingle; NULL and blank texts have fingerprint
-    zero and are linked like any other.  Other columns are ignored.
+    zero and are linked like any other.  Rows with the same id are judged each by
+    its text.  Rows without an id link others but never name a component, whose
+    ``component_id`` is NULL when it has no other rows.  Other columns are ignored.
     """
     spark = docs.sparkSession
     prints, _ = stage(fingerprints(docs, id_column, text_column, width), "fingerprints")
@@ -148,23 +150,25 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     tasks = max(1, -(-count * len(masks) // TASK_ROWS))
     keys = F.explode(F.array(*[F.struct(F.lit(i).alias("band"), F.col("print").bitwiseAND(
         F.lit(m - (1 << 64) if m >> 63 else m)).alias("key")) for i, m in enumerate(masks)])).alias("k")
-    met = classes.select("print", "first", keys).select(
-        "print", "first", "k.band", "k.key", F.pmod(F.xxhash64("k.band", "k.key"), F.lit(tasks)).alias("task"))
+    met = classes.select("print", keys).select(
+        "print", "k.band", "k.key", F.pmod(F.xxhash64("k.band", "k.key"), F.lit(tasks)).alias("task"))
 
     def join(table: pa.Table) -> pa.Table:
-        band, key, value, first = (table[c].to_numpy() for c in ("band", "key", "print", "first"))
+        band, key, value = (table[c].to_numpy() for c in ("band", "key", "print"))
         value = value.view(np.uint64)
         order = np.lexsort((value, key, band))
-        band, key, value, first = band[order], key[order], value[order], first[order]
+        band, key, value = band[order], key[order], value[order]
         group = np.cumsum(np.diff(band, prepend=-1).astype(bool) | np.diff(key, prepend=0).astype(bool))
         root = trie_self_join(value, group, budget)
         linked = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"u": first[linked], "v": first[root[linked]]})
+        value = value.view(np.int64)
+        return pa.table({"u": value[linked], "v": value[root[linked]]})
 
     links = met.groupBy("task").applyInArrow(join, "u long, v long")
-    components = link_components(links)
-    named = classes.join(components, classes["first"] == components["node"], "left").select(
-        "print", F.coalesce("label", "first").alias("component_id"))
+    components = link_components(links).withColumnRenamed("node", "print")
+    labelled = classes.join(components, "print", "left").withColumn("label", F.coalesce("label", "print"))
+    least = labelled.groupBy("label").agg(F.min("first").alias("component_id"))
+    named = labelled.join(least, "label").select("print", "component_id")
     return prints.join(named, "print").select(
         F.col("id").alias(id_column), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -56,3 +56,15 @@ def test_trie_join_links_all_close_values():
     for _ in values:
         want = np.where(close, want[None, :], len(values)).min(axis=1)
     assert root.tolist() == want.tolist()
+
+
+def test_rows_without_id_and_repeated_rows(spark):
+    alone, base = "nobody else writes this text here", " ".join(f"word{i}" for i in range(300))
+    rows = [(None, alone), (None, base), (7, base + " more"), (7, base + " more"), (9, base), (9, "quite another text there")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    prints = expected({i: t for i, (_, t) in enumerate(rows)})
+    label = {g: min((rows[i][0] for i, (_, x) in prints.items() if x == g and rows[i][0] is not None), default=None)
+             for _, g in prints.values()}
+    want = [(rows[i][0], p, label[g]) for i, (p, g) in prints.items()]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert {(r.doc_id, r.component_id) for r in got} >= {(None, None), (None, 7), (9, 7)}
