@@ -45,7 +45,8 @@ def add_new_deliveries(spark: SparkSession, source: str, store: str, schema: Str
                  if is_dir and not n.startswith(("_", ".")) and n not in known)
     if not new:
         return []
-    rows = spark.read.schema(schema).option("basePath", source).parquet(*[f"{source}/{n}" for n in new])
+    rows = spark.read.schema(schema).option("basePath", source).parquet(
+        *[f"{source}/{n}" for n in new]).select(*[col(c) for c in schema.names])  # without the folders' own column
     pairs = rows.select(col(delivery).alias("delivery"), col(arrival).alias("arrived"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), col(c).alias("v")) for c in text_columns(rows)])))
     states = pairs.select("delivery", "arrived", "column_name", value_class(F.col("v")).alias("k")).groupBy(
