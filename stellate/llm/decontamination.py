@@ -5,6 +5,10 @@ that the item itself would get.  Every passage of every document is a query
 against it.  Block-max WAND skips items whose upper bounds cannot reach the
 threshold and returns all others, which are then checked word for word: the
 passage must hold most of the item's question and of its answer.
+
+How rare a word is and how long items are on average is counted over the whole
+benchmark.  The length of a passage depends on the item it is compared with, so
+long items do not widen the search for short ones.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +34,8 @@ INDEX_ITEMS = 1024
 #: Items or postings under one block maximum.
 BLOCK = 4
 SHINGLE = 5
+#: Words in the shortest stride; longer items have strides of twice, four times, ... as many.
+STRIDE = 32
 
 
 class Postings(NamedTuple):
@@ -46,14 +53,25 @@ class Item(NamedTuple):
     answer: frozenset
 
 
+class Rarity(NamedTuple):
+    """Items of the whole benchmark, their mean length in words, and the items that hold each word (by hash)."""
+
+    items: int
+    mean: float
+    frequency: dict[int, int]
+
+
 class ItemIndex(NamedTuple):
-    """Terms by hash; ``range_upper`` has each term's largest impact on every ``BLOCK`` neighbouring items."""
+    """Terms by hash; ``range_upper`` has each term's largest impact on every ``BLOCK`` neighbouring items.
+
+    Passages start every ``stride`` words and are twice as long, so each item lies whole in one of them.
+    """
 
     items: list[Item]
     hashes: np.ndarray
     postings: list[Postings]
     range_upper: np.ndarray
-    longest: int
+    stride: int
 
 
 def item_words(texts: list[str | None]) -> list[list[int]]:
@@ -67,19 +85,29 @@ def shingles(words: list[int]) -> frozenset:
     return frozenset(tuple(words[i:i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))) if words else frozenset()
 
 
-def build_index(rows: list[tuple[int, str | None]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-    """Index items given as ``(id, text)``; the last sentence counts as the answer."""
+def stride_for(length: int) -> int:
+    """The stride of the passages that an item of ``length`` words is compared with."""
+    return max(STRIDE, 1 << (length - 1).bit_length())
+
+
+def build_index(rows: list[tuple[int, str | None]], rarity: Rarity | None = None, k1: float = 1.2,
+                b: float = 0.75) -> ItemIndex:
+    """Index items given as ``(id, text)``; the last sentence counts as the answer.
+
+    Without ``rarity`` the items are taken for the whole benchmark.
+    """
     whole = item_words([t for _, t in rows])
     rows, whole = zip(*[(r, w) for r, w in zip(rows, whole) if w]) if any(whole) else ((), ())
     parts = [re.split(r"(?<=[.!?\n])\s+(?=\S[^.!?\n]*[.!?\n]*\s*$)", t, maxsplit=1) for _, t in rows]
     questions, answers = item_words([p[0] for p in parts]), item_words([p[-1] for p in parts])
     items = [Item(i, shingles(q), shingles(a)) for (i, _), q, a in zip(rows, questions, answers)]
-    frequency = Counter(t for w in whole for t in set(w))
-    mean = sum(map(len, whole)) / max(1, len(whole))
+    if rarity is None:
+        rarity = Rarity(len(whole), sum(map(len, whole)) / max(1, len(whole)), Counter(t for w in whole for t in set(w)))
     found: dict[int, list[tuple[int, float]]] = {}
     for n, w in enumerate(whole):
-        rarity = lambda t: math.log(1 + (len(whole) - frequency[t] + 0.5) / (frequency[t] + 0.5))
-        impact = {t: rarity(t) * c * (k1 + 1) / (c + k1 * (1 - b + b * len(w) / mean)) for t, c in Counter(w).items()}
+        worth = lambda t: math.log(1 + (rarity.items - rarity.frequency[t] + 0.5) / (rarity.frequency[t] + 0.5))
+        damping = k1 * (1 - b + b * len(w) / rarity.mean)
+        impact = {t: worth(t) * c * (k1 + 1) / (c + damping) for t, c in Counter(w).items()}
         total = sum(impact.values())
         for t, x in impact.items():
             found.setdefault(t, []).append((n, x / total))
@@ -92,7 +120,8 @@ def build_index(rows: list[tuple[int, str | None]], k1: float = 1.2, b: float =
     range_upper = np.zeros((len(hashes), -(-len(items) // BLOCK)), np.float32)
     for t, p in enumerate(postings):
         np.maximum.at(range_upper[t], np.array(p.items) // BLOCK, p.impacts)
-    return ItemIndex(items, np.array(hashes, np.uint64), postings, range_upper, max(map(len, whole), default=0))
+    return ItemIndex(items, np.array(hashes, np.uint64), postings, range_upper,
+                     stride_for(max(map(len, whole), default=1)))
 
 
 def block_max_wand(lists: list[Postings], least: float) -> list[tuple[int, float]]:
@@ -151,7 +180,7 @@ def leaks_in(words: Words, index: ItemIndex, least_score: float, least_overlap:
     found: dict[tuple[int, int], tuple[float, float, float]] = {}
     if not index.items:
         return found
-    stride = max(32, index.longest)  # passages are two strides long and start at every stride
+    stride = index.stride
     place = np.minimum(np.searchsorted(index.hashes, words.hashes), len(index.hashes) - 1)
     known = np.flatnonzero(index.hashes[place] == words.hashes)
     row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[known]
@@ -178,6 +207,17 @@ def leaks_in(words: Words, index: ItemIndex, least_score: float, least_overlap:
     return found
 
 
+def item_terms(batches):
+    """Items that have words, with their number of words and the different ones."""
+    for batch in batches:
+        words = split_words(*text_bytes(batch.column("text")), LOWER_VALUES, PARTS_WORDS)
+        length = np.diff(words.bounds)
+        terms = [np.unique(words.hashes[a:b]).view(np.int64) for a, b in zip(words.bounds[:-1], words.bounds[1:])]
+        whole = pa.record_batch([*batch.columns, pa.array(length, pa.int64()), pa.array(terms, pa.list_(pa.int64()))],
+                                ["part", "item", "text", "length", "terms"])
+        yield whole.filter(pa.array(length > 0))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text: str = "text", least_score: float = 0.5,
                least_overlap: float = 0.8) -> DataFrame:
@@ -188,19 +228,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     found in the passage.  A leak holds ``least_overlap`` of the item's runs and
     half that share of its question and of its answer.  Case and punctuation
     are ignored; NULL and wordless documents and items never match.  Equal
-    items are reported each.
+    items are reported each, and so are repeated rows of ``docs``.  A missing id
+    stays NULL in the result.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-total // PASS_BYTES))
+    terms = items.select(F.pmod(F.xxhash64("item", "text"), F.lit(parts)).alias("part"), "item", "text").mapInArrow(
+        item_terms, "part long, item long, text string, length long, terms array<long>")
+    size = terms.agg(F.count("*").alias("items"), F.avg("length").alias("mean")).first()
+    frequency = terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("held_by"))
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def search(part: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        held = [tuple(r) for r in chosen.orderBy("item", "text").collect()]  # about PASS_BYTES of text
-        shared = spark.sparkContext.broadcast(
-            [build_index(held[i:i + INDEX_ITEMS]) for i in range(0, len(held), INDEX_ITEMS)])
+        chosen = terms.where(F.col("part") == part)  # about PASS_BYTES of text, and so are its words
+        held = sorted((stride_for(r.length), r.item is not None, r.item or 0, r.text)
+                      for r in chosen.select("item", "text", "length").collect())
+        words = frequency.join(chosen.select(F.explode("terms").alias("term")), "term", "left_semi").toArrow()
+        rarity = Rarity(size["items"], size["mean"], dict(zip(
+            words["term"].to_numpy().view(np.uint64).tolist(), words["held_by"].to_pylist())))
+        indexes = []
+        for _, alike in groupby(held, key=lambda r: r[0]):
+            alike = [(item if known else None, text) for _, known, item, text in alike]
+            indexes += [build_index(alike[i:i + INDEX_ITEMS], rarity) for i in range(0, len(alike), INDEX_ITEMS)]
+        shared = spark.sparkContext.broadcast(indexes)
 
         def run(batches):
             for batch in batches:

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from stellate.llm import decontamination
 from stellate.llm.decontamination import block_max_wand, build_index, find_leaks, item_words
 
 
@@ -44,3 +45,31 @@ def test_planted_items_are_found_and_nothing_else(spark):
     got = find_leaks(docs, items).collect()
     assert {(r.doc_id, r.item_id) for r in got} == want and len(got) == len(want)
     assert find_leaks(docs, items.where("false")).count() == find_leaks(docs.where("false"), items).count() == 0
+
+
+def test_unrelated_long_items_change_nothing(spark):
+    """Invented documents that hold whole items, or all pieces of one far apart."""
+    rng = random.Random(4)
+    texts, sentence = invented_items(rng, 30)
+    filler = lambda: " ".join(sentence(12) for _ in range(12))
+    rows = [(i, f"{filler()} {t} {filler()}") for i, t in enumerate(texts)]
+    for i, t in enumerate(texts):
+        words = t.split()
+        rows.append((100 + i, " ".join(" ".join(words[k:k + 7]) + " " + filler() for k in range(0, len(words), 7))))
+    docs = spark.createDataFrame(rows + [(None, texts[3]), (7, rows[7][1])], "doc_id long, text string")
+    leaks = lambda items: sorted((r.doc_id is None, r.doc_id or 0, r.item_id) for r in find_leaks(
+        docs, spark.createDataFrame(items, "item_id long, text string")).collect())
+    items = list(enumerate(texts))
+    want = sorted([(False, i, i) for i in range(30)] + [(False, 7, 7), (True, 0, 3)])
+    assert leaks(items) == leaks(items + [(900, " ".join(sentence(15) for _ in range(200)))]) == want
+
+
+def test_a_benchmark_searched_in_parts_gives_the_same_scores(spark, monkeypatch):
+    rng = random.Random(5)
+    texts, sentence = invented_items(rng, 60)
+    docs = spark.createDataFrame([(i, sentence(40) + " " + t) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    whole = {tuple(r) for r in find_leaks(docs, items).collect()}
+    monkeypatch.setattr(decontamination, "PASS_BYTES", 3000)
+    monkeypatch.setattr(decontamination, "INDEX_ITEMS", 7)
+    assert {tuple(r) for r in find_leaks(docs, items).collect()} == whole and len(whole) >= 60
