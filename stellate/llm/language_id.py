@@ -83,6 +83,23 @@ def _back(recurrent: np.ndarray, steps: np.ndarray, trace: list, pull: np.ndarra
     return inputs_slope, recurrent_slope
 
 
+def slopes(weights: list[np.ndarray], steps: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+    """Gradients of the mean loss over all positions of ``steps`` (bytes, ``(time, rows)``) by each weight."""
+    traces: tuple[list, list] = ([], [])
+    states = np.concatenate((run_direction(weights[0], weights[2], steps, traces[0]),
+                             run_direction(weights[1], weights[3], steps[::-1], traces[1])[::-1]), axis=2)
+    z = states @ weights[4] + weights[5]
+    z = np.exp(z - z.max(axis=-1, keepdims=True))
+    z /= z.sum(axis=-1, keepdims=True)
+    z[:, np.arange(len(labels)), labels] -= 1
+    z /= z.shape[0] * len(labels)
+    pull = z @ weights[4].T
+    forward = _back(weights[2], steps, traces[0], pull[..., :HIDDEN])
+    backward = _back(weights[3], steps[::-1], traces[1], pull[::-1, :, HIDDEN:])
+    return [forward[0], backward[0], forward[1], backward[1],
+            states.reshape(-1, 2 * HIDDEN).T @ z.reshape(-1, len(weights[5])), z.sum(axis=(0, 1))]
+
+
 def train(stretches: np.ndarray, labels: np.ndarray, languages: int, rounds: int = 300, batch: int = 256,
           rate: float = 0.02) -> Network:
     """Fit the network to ``stretches`` (rows of bytes) by Adam."""
@@ -93,21 +110,7 @@ def train(stretches: np.ndarray, labels: np.ndarray, languages: int, rounds: int
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for k in range(1, rounds + 1):
         chosen = rng.integers(0, len(labels), batch)
-        steps = stretches[chosen].T
-        traces: tuple[list, list] = ([], [])
-        states = np.concatenate((run_direction(weights[0], weights[2], steps, traces[0]),
-                                 run_direction(weights[1], weights[3], steps[::-1], traces[1])[::-1]), axis=2)
-        z = states @ weights[4] + weights[5]
-        z = np.exp(z - z.max(axis=-1, keepdims=True))
-        z /= z.sum(axis=-1, keepdims=True)
-        z[:, np.arange(batch), labels[chosen]] -= 1
-        z /= z.shape[0] * batch
-        pull = z @ weights[4].T
-        forward = _back(weights[2], steps, traces[0], pull[..., :HIDDEN])
-        backward = _back(weights[3], steps[::-1], traces[1], pull[::-1, :, HIDDEN:])
-        slopes = [forward[0], backward[0], forward[1], backward[1],
-                  states.reshape(-1, 2 * HIDDEN).T @ z.reshape(-1, languages), z.sum(axis=(0, 1))]
-        for w, s, m, v in zip(weights, slopes, mean, square):
+        for w, s, m, v in zip(weights, slopes(weights, stretches[chosen].T, labels[chosen]), mean, square):
             m += 0.1 * (s - m)
             v += 0.01 * (s * s - v)
             w -= rate * (1 - k / (rounds + 1)) * (m / (1 - 0.9 ** k)) / (np.sqrt(v / (1 - 0.99 ** k)) + 1e-8)
@@ -141,14 +144,16 @@ def identify_languages(docs: DataFrame, training: Column, id_column: str = "doc_
     given by a hash, are read to fit the network.  Returns the id,
     ``lang_pred`` and ``score``, the mean probability of that language.  Texts
     that are NULL or hold no letter are ``und`` with score 0, and so is
-    everything when no labelled text has a letter.  Other columns are ignored.
+    everything when no labelled text has a letter.  Repeated rows are answered
+    each; a missing id stays NULL.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                        F.coalesce(F.col(text_column).rlike("\\p{L}"), F.lit(False)).alias("lettered"),
                        F.col(label_column).alias("lang"), training.alias("training"))
     place = F.pmod(F.xxhash64("id", F.lit("place")), F.greatest(F.length("text") - STRETCH, F.lit(1))) + 1
-    seen = per_class(rows.where("training and lettered and lang is not null"), "id", "lang", sample).select(
-        "lang", F.substring("text", place.cast("int"), F.lit(STRETCH)).alias("text")).orderBy("lang", "text").toArrow()
+    stretches = rows.where("training and lettered and lang is not null").select(
+        "id", "lang", F.substring("text", place.cast("int"), F.lit(STRETCH)).alias("text"))
+    seen = per_class(stretches, "id", "lang", sample).orderBy("lang", "text").toArrow()
     names = sorted(set(seen["lang"].to_pylist())) or ["und"]
     net = None
     if seen.num_rows:

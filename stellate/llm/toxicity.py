@@ -3,7 +3,9 @@
 A document is a bag of sentences and counts as toxic if any of them is.  Each
 sentence gets a probability from its words; the document's is their noisy-or,
 ``1 - prod(1 - p)``.  Training fits the word weights to document labels through
-that formula, so blame settles on the sentences that explain the labels.
+that formula, so blame settles on the sentences that explain the labels.  Training
+documents set aside for it decide which probability separates the labels best;
+scores are moved so that this one becomes a half.
 """
 
 from __future__ import annotations
@@ -44,8 +46,11 @@ class Sentences(NamedTuple):
 
 
 class Model(NamedTuple):
+    """``cut``: log-odds of a document from which on it more likely counts as toxic."""
+
     weights: np.ndarray
     bias: float
+    cut: float = 0.0
 
 
 def read_sentences(column: pa.ChunkedArray | pa.Array) -> Sentences:
@@ -77,6 +82,30 @@ def document_scores(s: Sentences, odds: np.ndarray) -> np.ndarray:
     return np.clip(-np.expm1(np.diff(clean)), 0, 1)
 
 
+def moved(score: np.ndarray, cut: float) -> np.ndarray:
+    """Scores with ``cut`` taken from their log-odds; 0 and 1 stay."""
+    return score / (score + (1 - score) * np.exp(cut))
+
+
+def best_cut(score: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> float:
+    """The log-odds that separate the labels with the highest F1; the nearest to zero of equally good ones."""
+    order = np.argsort(score)
+    odds = np.clip(score[order], 1e-6, 1 - 1e-6)
+    odds = np.log(odds / (1 - odds))
+    guilty, clean = share[order] * toxic[order], share[order] * (1 - toxic[order])
+    hit, wrong = guilty.sum() - np.cumsum(guilty)[:-1], clean.sum() - np.cumsum(clean)[:-1]
+    good = np.where(np.diff(odds) > 0, 2 * hit / (hit + wrong + guilty.sum()), 0)
+    cuts = (odds[1:] + odds[:-1]) / 2
+    return float(min(zip(-good.round(9), np.abs(cuts), cuts))[2]) if good.any() else 0.0
+
+
+def blame(s: Sentences, odds: np.ndarray, toxic: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """How fast the likelihood of the labels grows with the log-odds of each sentence."""
+    whole = np.clip(document_scores(s, odds), 1e-9, 1)
+    per_doc = share * np.where(toxic > 0, (1 - whole) / whole, -1)
+    return np.exp(-np.logaddexp(0, -odds)) * np.repeat(per_doc, np.diff(s.bounds))
+
+
 def fit(s: Sentences, toxic: np.ndarray, share: np.ndarray, penalty: float, steps: int = 60,
         rate: float = 0.6) -> Model:
     """Maximise the noisy-or likelihood of the labels by AdaGrad over all documents.
@@ -87,17 +116,13 @@ def fit(s: Sentences, toxic: np.ndarray, share: np.ndarray, penalty: float, step
     """
     size = 1 << WORD_BITS
     sentence = np.repeat(np.arange(len(s.first) - 1), np.diff(s.first))
-    doc = np.repeat(np.arange(len(toxic)), np.diff(s.bounds))
     met = np.flatnonzero(np.bincount(s.words, minlength=size))
     place = np.zeros(size, np.int64)
     place[met] = np.arange(len(met))
     word = place[s.words]
     weights, bias, grown = np.zeros(len(met)), -5.0, np.full(len(met) + 1, 1e-6)
-    label = toxic.astype(float)
     for _ in range(steps):
-        odds = np.bincount(sentence, weights[word], len(doc)) + bias
-        whole = np.clip(document_scores(s, odds), 1e-9, 1)
-        pull = np.exp(-np.logaddexp(0, -odds)) * (share * np.where(label > 0, (1 - whole) / whole, -1))[doc]
+        pull = blame(s, np.bincount(sentence, weights[word], len(s.first) - 1) + bias, toxic, share)
         slope = np.append(np.bincount(word, pull[sentence], len(met)), pull.sum()) / share.sum()
         grown += slope ** 2
         step = rate / np.sqrt(grown)
@@ -120,7 +145,7 @@ def train(words: list[np.ndarray], sizes: list[np.ndarray], toxic: np.ndarray, s
 
     Document ``i`` has ``words[i]`` in sentences of ``sizes[i]`` words.  Where
     either part lacks a label there is nothing to compare, and the middle
-    penalty is taken.
+    penalty and a cut of zero are taken.
     """
 
     def part(chosen: np.ndarray) -> tuple[Sentences, np.ndarray, np.ndarray]:
@@ -130,11 +155,13 @@ def train(words: list[np.ndarray], sizes: list[np.ndarray], toxic: np.ndarray, s
                       np.append(0, np.cumsum([len(sizes[i]) for i in rows])))
         return s, toxic[rows], share[rows]
 
-    best = PENALTIES[len(PENALTIES) // 2]
+    best, cut = PENALTIES[len(PENALTIES) // 2], 0.0
     if len(np.unique(toxic[trial])) == len(np.unique(toxic[~trial])) == 2:
         rest, tried = part(~trial), part(trial)
-        best = min(PENALTIES, key=lambda penalty: loss(*tried, fit(*rest, penalty)))
-    return fit(*part(np.ones(len(toxic), bool)), best)
+        models = {penalty: fit(*rest, penalty) for penalty in PENALTIES}
+        best = min(PENALTIES, key=lambda penalty: loss(*tried, models[penalty]))
+        cut = best_cut(document_scores(tried[0], sentence_odds(tried[0], models[best])), *tried[1:])
+    return fit(*part(np.ones(len(toxic), bool)), best)._replace(cut=cut)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_column: str = "doc_id",
@@ -145,8 +172,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_colu
     any toxic example all scores are near zero.  Returns the id, ``score``, and
     the likeliest toxic sentence as ``worst_sentence`` (its place among the
     document's sentences that have words) with its own ``sentence_score``.
-    NULL texts and texts without words score 0 and have no sentence.  Other
-    columns are ignored.
+    NULL texts and texts without words score 0 and have no sentence.  Of equally
+    bad sentences the first is named.  Repeated rows are scored each; a missing
+    id stays NULL, and such rows are never learned from.  Other columns are
+    ignored.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     known = labels.where(training & F.col(label_column).isin(0, 1)).groupBy(
@@ -189,7 +218,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_colu
             hits = np.flatnonzero(odds == np.repeat(top, np.diff(s.bounds)[full]))
             owner = np.searchsorted(s.bounds, hits, "right") - 1
             at[owner[::-1]] = (hits - s.bounds[owner])[::-1]  # the first of equals
-            yield pa.record_batch([batch.column("id"), pa.array(document_scores(s, odds)),
+            yield pa.record_batch([batch.column("id"), pa.array(moved(document_scores(s, odds), shared.value.cut)),
                                    pa.array(at, mask=~full), pa.array(best, mask=~full)],
                                   [id_column, "score", "worst_sentence", "sentence_score"])
 
