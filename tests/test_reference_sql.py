@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from stellate.plans import cases, conformed, corrections, discovery, formats, ingest, orders, places, reports, stars
+from stellate.plans import cases, conformed, corrections, discovery, formats, hospitals, ingest, orders, places, reports, stars
 
 JOBS = {
     "observations_star_build": (stars.observations_star_build, stars.REPORT_FACT_SQL),
@@ -16,6 +16,7 @@ JOBS = {
     "star_source_passes": (stars.star_source_passes, stars.SOURCE_PASSES_SQL),
     "conformed_star_build": (conformed.conformed_star_build, conformed.HEALTH_BY_PLACE_AND_DAY_SQL),
     "order_line_star_build": (orders.order_line_star_build, orders.REVENUE_BY_PRIORITY_SQL),
+    "overfull_hospital_reports": (hospitals.overfull_hospital_reports, hospitals.OVERFULL_REPORTS_SQL),
     "historized_place_star_build": (places.historized_place_star_build, places.REPORT_PLACE_VERSIONS_SQL),
     "date_order_discovery": (discovery.date_order_discovery, discovery.DATE_ORDERS_SQL),
     "time_dimension": (stars.time_dimension, stars.REPORT_TIME_MEMBERS_SQL),
