@@ -78,6 +78,8 @@ def typed_ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 
 # One record in this many, chosen by a hash of the case number, is held out.
 HOLDOUT_BUCKETS = 5
+# Texts become model inputs by their hash, so no list of distinct values is ever gathered.
+HASHED_INPUTS = 2048
 
 
 def case_features(cases: DataFrame) -> DataFrame:
@@ -95,11 +97,11 @@ def case_features(cases: DataFrame) -> DataFrame:
         "case_id",
         F.coalesce(age, F.lit(-1.0)).alias("age_value"),
         age.isNull().cast("double").alias("age_missing"),
-        F.coalesce(F.nullif(sex, F.lit("")), F.lit("?")).alias("sex_code"),
-        F.coalesce(F.lower(clean("chronic_disease")), F.lit("?")).alias("chronic"),
-        name_key("country_region").alias("country_key"),
         has_text("travel_history").cast("double").alias("travelled"),
-        symptoms.alias("symptom_list"),
+        F.concat(F.transform(symptoms, lambda s: F.concat(F.lit("symptom "), s)), F.array(
+            F.concat(F.lit("sex "), F.coalesce(F.nullif(sex, F.lit("")), F.lit("?"))),
+            F.concat(F.lit("chronic "), F.coalesce(F.lower(clean("chronic_disease")), F.lit("?"))),
+            F.concat(F.lit("country "), F.coalesce(name_key("country_region"), F.lit("?"))))).alias("traits"),
         F.size(symptoms).cast("double").alias("n_symptoms"),
         outcome_label().alias("outcome"),
     )
@@ -109,20 +111,14 @@ def case_features(cases: DataFrame) -> DataFrame:
 def _pipeline():
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
-
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in ("sex_code", "chronic", "country_key")]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in ("sex_code", "chronic", "country_key")],
-                            outputCols=[f"{c}_vec" for c in ("sex_code", "chronic", "country_key")],
-                            handleInvalid="keep")
-    words = HashingTF(inputCol="symptom_list", outputCol="symptom_vec", numFeatures=256)
-    assemble = VectorAssembler(inputCols=["age_value", "age_missing", "travelled", "n_symptoms", "symptom_vec",
-                                          "sex_code_vec", "chronic_vec", "country_key_vec"],
+    from pyspark.ml.feature import HashingTF, VectorAssembler
+
+    traits = HashingTF(inputCol="traits", outputCol="trait_vec", numFeatures=HASHED_INPUTS)
+    assemble = VectorAssembler(inputCols=["age_value", "age_missing", "travelled", "n_symptoms", "trait_vec"],
                                outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                                family="multinomial", weightCol="weight")
-    return Pipeline(stages=[*indexers, encoder, words, assemble, model])
+    return Pipeline(stages=[traits, assemble, model])
 
 
 def _balanced(labeled: DataFrame) -> DataFrame:
@@ -154,8 +150,12 @@ def _predict(model, frame: DataFrame) -> DataFrame:
 
 def train_outcome_model(cases: DataFrame):
     """Fit on the labeled records outside the held-out fifth; return model and recall."""
-    feats = case_features(cases)
-    labeled = _with_label(feats.where(F.col("outcome").isin(*OUTCOMES)))
+    return fit_outcomes(storage.stage(case_features(cases), "case_features")[0])
+
+
+def fit_outcomes(features: DataFrame):
+    """The same for stored :func:`case_features`, which training reads several times."""
+    labeled = _with_label(features.where(F.col("outcome").isin(*OUTCOMES)))
     bucket = F.pmod(F.xxhash64("case_id"), F.lit(HOLDOUT_BUCKETS))
     train = _balanced(labeled.where(bucket != 0))
     held = labeled.where(bucket == 0)
@@ -166,13 +166,13 @@ def train_outcome_model(cases: DataFrame):
 
 def case_outcome_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted outcome for every unlabeled case; held-out recall is recorded."""
-    cases = load_table(spark, data_dir, "case_records")
-    model, recall = train_outcome_model(cases)
+    features, _ = storage.stage(case_features(load_table(spark, data_dir, "case_records")), "case_features")
+    model, recall = fit_outcomes(features)
     logging.getLogger(__name__).info("held-out macro-averaged recall: %.3f", recall)
     root = fresh_root(spark, "outcome_model")
     storage.write_text(spark, f"{root}/metrics.json",
                        json.dumps({"heldout_macro_recall": recall, "holdout": f"1/{HOLDOUT_BUCKETS}"}))
-    unlabeled = case_features(cases).where(F.col("outcome").isNull()).withColumn("weight", F.lit(1.0))
+    unlabeled = features.where(F.col("outcome").isNull()).withColumn("weight", F.lit(1.0))
     return _predict(model, unlabeled).select("case_id", "predicted_outcome")
 
 

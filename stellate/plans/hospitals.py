@@ -13,12 +13,14 @@ from stellate.sources.lookup import MOST_CONDITIONS, any_of, rows_read, write_fo
 from stellate.sources.sizes import if_small
 
 PLACE = ["country_key", "province_key"]
+#: A week of one place has a handful of reports, so pages are small: each lookup reads one or two of them.
+PAGE_ROWS = 250
 
 
 def store_reports(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Store every report once, by place and day, to be found by these or by its serial number."""
     reports = cleaned_reports(load_table(spark, data_dir, "observations")).dropDuplicates(["sno"])
-    return write_for_lookup(reports, path, [*PLACE, "obs_date"], ["sno"])
+    return write_for_lookup(reports, path, [*PLACE, "obs_date"], ["sno"], page_rows=PAGE_ROWS)
 
 
 def overfull_weeks(capacity: DataFrame) -> DataFrame:
