@@ -7,7 +7,9 @@ go to the segmentation whose last piece is longest, as the tokenizers do it.
 
 from __future__ import annotations
 
+import math
 import os
+from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -21,6 +23,10 @@ from stellate.llm.texts import split_words, text_bytes
 
 #: Stands for the space before a word.
 SPACE = "▁"
+#: Added to a merge rank before its logarithm is taken; keeps the first few pieces from outweighing all others.
+RANK_OFFSET = 100
+#: Words whose counts a task remembers.
+KNOWN_WORDS = 1 << 17
 
 
 class Vocabulary(NamedTuple):
@@ -30,12 +36,30 @@ class Vocabulary(NamedTuple):
     byte_fallback: bool
 
 
+def scores_by_rank(ranks: dict[str, float]) -> dict[str, float]:
+    """Log-probabilities for pieces that only have a merge rank (0, -1, -2 ...), by Zipf's law.
+
+    Pieces are merged in the order of their frequency, and the frequency of
+    the r-th most frequent one is about proportional to 1 / r.
+    """
+    weight = {piece: 1 / (RANK_OFFSET - rank) for piece, rank in ranks.items()}
+    total = sum(weight.values())
+    return {piece: math.log(w / total) for piece, w in weight.items()}
+
+
 def read_vocabulary(path: str) -> Vocabulary:
-    """The plain pieces of a SentencePiece model file."""
+    """The plain pieces of a SentencePiece model file.
+
+    Unigram models store log-probabilities, which are used as they are.  Merge
+    models store ranks, which are whole numbers; see :func:`scores_by_rank`.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    return Vocabulary({model.id_to_piece(i): model.get_score(i) for i in plain}, any(map(model.is_byte, ids)))
+    pieces = {model.id_to_piece(i): model.get_score(i) for i in plain}
+    if all(score.is_integer() for score in pieces.values()):
+        pieces = scores_by_rank(pieces)
+    return Vocabulary(pieces, any(map(model.is_byte, ids)))
 
 
 class PieceCounter:
@@ -81,20 +105,21 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_
     """One row per document: its id, ``n_words`` and ``n_tokens``.
 
     Words are parted by white space, and each is tokenized with one space in
-    front.  NULL and blank texts have no tokens.  Other columns are ignored.
+    front.  NULL and blank texts have no tokens.  Rows without an id and repeated
+    rows are counted like any other.  Other columns are ignored.
     The vocabulary travels to every executor; tokenizers hold at most a few
     hundred thousand pieces.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        counter = PieceCounter(shared.value)
+        count = lru_cache(KNOWN_WORDS)(PieceCounter(shared.value).count)
         for batch in batches:
             data, bounds = text_bytes(batch.column(1))
             words = split_words(data, bounds)
             _, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
             raw = data.tobytes()
-            counts = np.array([counter.count(raw[a:b].decode()) for a, b in
+            counts = np.array([count(raw[a:b].decode()) for a, b in
                                zip(words.start[first].tolist(), words.stop[first].tolist())], np.int64)
             total = np.append(0, np.cumsum(counts[place])) if len(first) else np.zeros(1, np.int64)
             yield pa.record_batch([batch.column(0), pa.array(np.diff(words.bounds)),

@@ -2,6 +2,7 @@ import os
 import random
 
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from stellate.llm.token_counts import SPACE, PieceCounter, Vocabulary, count_tokens, read_vocabulary
@@ -39,3 +40,21 @@ def test_documents_with_a_public_vocabulary(spark, small):
     texts = {r.doc_id: r.text or "" for r in rows.collect()}
     want = dict(zip(texts, encode_length(Vocabulary(vocabulary.pieces, True), texts.values())))
     assert got == want and got[-1] == got[-2] == got[-3] == 0
+
+
+def test_merge_ranks_count_nearly_as_the_merges_do(spark, small):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.read.parquet(f"{small}/documents.parquet").where("text is not null")
+    merges = sentencepiece.SentencePieceProcessor(model_file=path)
+    want = sum(len(merges.encode(" ".join(r.text.split()))) for r in docs.select("text").collect())
+    got = count_tokens(docs, read_vocabulary(path)).groupBy().sum("n_tokens").first()[0]
+    assert abs(got - want) < 0.03 * want
+
+
+def test_rows_without_an_id_repeated_rows_and_other_columns(spark):
+    vocabulary = Vocabulary({SPACE: -1.0, "a": -1.0, SPACE + "a": -1.5}, False)
+    rows = [(None, "a aa", 1), (None, None, 2), (5, "a", 3), (5, "a", 3), (6, "a" * 200_000, 4)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, N_TOKENS int")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_tokens) for r in count_tokens(docs, vocabulary).collect())
+    assert got == [(0, 0, 0), (0, 2, 3), (5, 1, 1), (5, 1, 1), (6, 1, 200_000)]
+    assert count_tokens(docs.where("false"), vocabulary).count() == 0
