@@ -3,12 +3,19 @@
 Lengths fall into a few buckets, and every document of a batch is padded to its
 bucket's upper length.  Dynamic programming over the histogram of all lengths
 picks the bucket boundaries with the least total padding.  Batches of a fixed
-token budget then form inside each bucket.
+token budget then form inside each bucket.  Lengths are those that a byte-pair
+tokenizer gives, so a batch holds as many tokens as it says.
 """
 
 from __future__ import annotations
 
+import base64
+import os
+import re
+
 import numpy as np
+import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +27,37 @@ EXACT = 4096
 SLICE_ROWS = 50_000
 
 
-def token_estimate(text: Column) -> Column:
-    """Words, numbers and single signs in a text, a tokenizer-free measure of its length."""
-    return F.coalesce(F.regexp_count(text, F.lit("[\\p{L}\\p{M}]+|\\p{N}+|[^\\s\\p{L}\\p{M}\\p{N}]")), F.lit(0))
+#: How texts are parted before byte pairs merge, as published with the rank files.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longer texts are encoded in parts that end with a word, where a token ends in any case.
+PARTS = re.compile(r"(?s).{1,65536}(?<=\S)(?=\s|\Z)|.{1,65536}")
+
+
+def read_ranks(path: str) -> dict[bytes, int]:
+    """The tokens of a rank file: one line each, in base 64, with its rank."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def token_lengths(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc_id",
+                  text_column: str = "text") -> DataFrame:
+    """One row per document: its id and ``n_tokens``, its length in byte-pair tokens.
+
+    NULL and empty texts have none.  Only a run of over 65,536 characters
+    without the end of a word may count a token more than the tokenizer gives.
+    Other columns are ignored.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches):
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        for batch in batches:
+            texts = (text.as_py() or "" for text in batch.column(1))
+            sizes = [sum(len(encoding.encode_ordinary(part)) for part in PARTS.findall(text)) for text in texts]
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64())], [id_column, "n_tokens"])
+
+    return docs.select(F.col(id_column).cast("long").alias(id_column), text_column).mapInArrow(
+        run, f"`{id_column}` long, n_tokens long")
 
 
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, tokens: np.ndarray, buckets: int) -> list[int]:
@@ -74,8 +109,8 @@ def pack_by_length(docs: DataFrame, length: Column, id_column: str = "doc_id", b
     to), ``batch`` (unique within the bucket) and ``batch_tokens`` (with
     padding).  A batch holds as many documents as fit ``budget`` when padded;
     one longer than the budget is a batch of its own.  Documents without tokens
-    (NULL lengths count as zero) need no padding and form the bucket 0.  Other
-    columns are ignored.
+    (NULL lengths count as zero) need no padding and form the bucket 0.  Rows
+    without an id and repeated rows each keep a place.  Other columns are ignored.
     """
     rows, _ = stage(docs.select(F.col(id_column).cast("long").alias("id"),
                                 F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens")), "lengths")
@@ -105,6 +140,15 @@ def pack_by_length(docs: DataFrame, length: Column, id_column: str = "doc_id", b
         (F.count("*").over(whole) * F.col("bucket")).alias("batch_tokens"))
 
 
+def pack_by_tokens(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Batches of 16,384 tokens in 16 buckets, for a tokenizer given by its rank file.
+
+    The default is the vocabulary for many languages in ``TOKENIZER_DIR``.
+    """
+    ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return pack_by_length(token_lengths(docs, ranks), F.col("n_tokens"))
+
+
 def packing_plan(spark, data_dir: str) -> DataFrame:
-    """The length bucket and batch of every document, for batches of 16,384 tokens in 16 buckets."""
-    return pack_by_length(spark.read.parquet(f"{data_dir}/documents.parquet"), token_estimate(F.col("text")))
+    """The length bucket and batch of every document."""
+    return pack_by_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"))
