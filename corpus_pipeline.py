@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.llm.decontamination import find_leaks
-from stellate.llm.packing import pack_by_length, token_estimate
+from stellate.llm.packing import pack_by_tokens
 from stellate.llm.quality_rules import judge_quality
 from stellate.llm.simhash import near_duplicate_groups
 from stellate.llm.substring_dedup import drop_repeated_passages
@@ -67,7 +67,7 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The length bucket and batch of every document."""
-    return pack_by_length(docs, token_estimate(F.col("text")))
+    return pack_by_tokens(docs)
 
 
 STAGES = [
