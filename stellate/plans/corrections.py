@@ -149,22 +149,26 @@ def dimension_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), drift)
 
 
-def version_history(reports: DataFrame, corrections: DataFrame) -> DataFrame:
+def version_history(reports: DataFrame, corrections: DataFrame, arrival: str | None = None) -> DataFrame:
     """Every version of each report with the span in which it held.
 
-    The report itself comes first, valid from NULL.  Each valid correction ends
-    the version before it; updates and inserts start the next one.
+    The report itself comes first, valid from the time in its column ``arrival``,
+    or from NULL without one.  Each valid correction ends the version before it;
+    updates and inserts start the next one.
     """
+    arrived = F.col(arrival) if arrival else F.lit(None).cast("timestamp_ntz")
     change = F.struct("correction_id", "change", *corr.CORRECTED_FIELDS)
     events = (corr.valid_corrections(corrections).groupBy("sno", "delivered_at").agg(F.max(change).alias("c"))
               .select("sno", "delivered_at", "c.change", *[f"c.{f}" for f in corr.CORRECTED_FIELDS]))
     originals = reports.select("sno", F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
-                               F.lit("report").alias("change"), *corr.CORRECTED_FIELDS).dropDuplicates(["sno"])
+                               F.lit("report").alias("change"), *corr.CORRECTED_FIELDS,
+                               arrived.alias("arrived")).dropDuplicates(["sno"])
     in_order = Window.partitionBy("sno").orderBy(F.col("delivered_at").asc_nulls_first())
-    spans = originals.unionByName(events).withColumn("valid_to", F.lead("delivered_at").over(in_order))
+    spans = originals.unionByName(events, allowMissingColumns=True).withColumn(
+        "valid_to", F.lead("delivered_at").over(in_order))
     return spans.where("change <> 'delete'").select(
-        "sno", F.row_number().over(in_order).alias("version"), F.col("delivered_at").alias("valid_from"), "valid_to",
-        *corr.CORRECTED_FIELDS)
+        "sno", F.row_number().over(in_order).alias("version"),
+        F.coalesce("delivered_at", "arrived").alias("valid_from"), "valid_to", *corr.CORRECTED_FIELDS)
 
 
 def report_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

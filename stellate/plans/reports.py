@@ -67,6 +67,45 @@ def seven_day_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.col("new_cases_7d") * 100000, people).alias("incidence_7d"))
 
 
+AREA_LEVELS = {"all": None, "continent": "continent", "country": "country_key", "place": "province_key"}
+PERIOD_LEVELS = {"all": None, "year": "year", "month": "month"}
+
+
+def _with_levels(rows: DataFrame, kept: list[str], levels: dict[str, str | None], name: str,
+                 *totals: Column) -> DataFrame:
+    """``totals`` per ``kept`` and every level of a hierarchy; the column ``name`` says which level a row is of."""
+    path = [c for c in levels.values() if c]
+    depth = sum((1 - F.grouping(c) for c in path), F.lit(0))
+    sets = [[F.col(c) for c in kept + path[:n]] for n in range(len(path) + 1)]
+    return rows.groupingSets(sets, *kept, *path).agg(
+        F.element_at(F.array(*map(F.lit, levels)), (depth + 1).cast("int")).alias(name), *totals)
+
+
+def new_cases_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases, places and reported days of every area in every period, with all subtotals.
+
+    Places and days are counted without a distinct aggregate: a place has one row
+    per period before areas are added up, and the days of a month are the bits of
+    a number, combined over areas before months are added up.
+    """
+    continents = load_table(spark, data_dir, "countries").groupBy(name_key("country_region").alias("country_key")).agg(
+        F.min_by("continent", "country_id").alias("continent"))
+    area, period = ([c for c in levels.values() if c] for levels in (AREA_LEVELS, PERIOD_LEVELS))
+    cases = F.sum("new_cases").alias("new_cases")
+    day = F.call_function("shiftleft", F.lit(1), F.dayofmonth("obs_date") - 1)
+    months = daily_new_cases(spark, data_dir).join(continents, "country_key", "left").groupBy(
+        *area, F.year("obs_date").alias("year"), F.month("obs_date").alias("month")).agg(
+        cases, F.bit_or(day).alias("days"))
+    by_area = _with_levels(months, period, AREA_LEVELS, "area_level", cases, F.bit_count(F.bit_or("days")).alias("days"))
+    days = _with_levels(by_area, ["area_level", *area], PERIOD_LEVELS, "period_level", cases,
+                        F.sum("days").alias("days"))
+    by_period = _with_levels(months, area, PERIOD_LEVELS, "period_level")
+    places = _with_levels(by_period, ["period_level", *period], AREA_LEVELS, "area_level", F.count("*").alias("places"))
+    return days.unionByName(places, allowMissingColumns=True).groupBy("area_level", "period_level", *area, *period).agg(
+        F.coalesce(F.sum("new_cases"), F.lit(0.0)).alias("new_cases"), F.sum("places").alias("places"),
+        F.sum("days").alias("days"))
+
+
 def latest_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place: the latest day's best report and the number of reporting days."""
     rows = cleaned_reports(load_table(spark, data_dir, "observations")).where(F.col("obs_date").isNotNull())
@@ -338,6 +377,19 @@ SEVEN_DAY_INCIDENCE_SQL = (
     "SELECT w.country_key, obs_date, iso_code, population, new_cases_7d, "
     "new_cases_7d * 100000 / nullif(population, 0) AS incidence_7d FROM w LEFT JOIN c ON w.country_key = c.country_key")
 
+NEW_CASES_SUBTOTALS_SQL = (
+    f"WITH c AS (SELECT {sql.country_key()} AS country_key, continent FROM countries "
+    f"QUALIFY row_number() OVER (PARTITION BY {sql.country_key()} ORDER BY country_id) = 1), "
+    "d AS (SELECT n.*, continent, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month "
+    f"FROM ({DAILY_NEW_CASES_SQL}) n LEFT JOIN c ON n.country_key = c.country_key) "
+    "SELECT CASE WHEN grouping(province_key) = 0 THEN 'place' WHEN grouping(country_key) = 0 THEN 'country' "
+    "WHEN grouping(continent) = 0 THEN 'continent' ELSE 'all' END AS area_level, "
+    "CASE WHEN grouping(month) = 0 THEN 'month' WHEN grouping(year) = 0 THEN 'year' ELSE 'all' END AS period_level, "
+    "continent, country_key, province_key, year, month, coalesce(sum(new_cases), 0) AS new_cases, "
+    "count(DISTINCT concat(country_key, chr(1), coalesce(province_key, chr(2)))) AS places, "
+    "count(DISTINCT obs_date) AS days "
+    "FROM d GROUP BY ROLLUP (continent, country_key, province_key), ROLLUP (year, month)")
+
 LATEST_PLACE_TOTALS_SQL = (
     f"WITH r AS (SELECT *, TRY_CAST(trim(sno) AS DECIMAL(38,0)) AS sno_n FROM ({_CLEAN_REPORTS}) "
     "WHERE obs_date IS NOT NULL), "

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from stellate.plans import cases, conformed, corrections, discovery, formats, hospitals, ingest, orders, places, reports, stars
+from stellate.plans import cases, conformed, corrections, discovery, formats, hindsight, hospitals, ingest, orders, places, reports, stars
 
 JOBS = {
     "observations_star_build": (stars.observations_star_build, stars.REPORT_FACT_SQL),
@@ -19,6 +19,9 @@ JOBS = {
     "overfull_hospital_reports": (hospitals.overfull_hospital_reports, hospitals.OVERFULL_REPORTS_SQL),
     "historized_place_star_build": (places.historized_place_star_build, places.REPORT_PLACE_VERSIONS_SQL),
     "date_order_discovery": (discovery.date_order_discovery, discovery.DATE_ORDERS_SQL),
+    "new_cases_subtotals": (reports.new_cases_subtotals, reports.NEW_CASES_SUBTOTALS_SQL),
+    "monthly_figures_as_known": (hindsight.monthly_figures_as_known, hindsight.MONTHLY_FIGURES_SQL),
+    "case_feature_table": (hindsight.case_feature_table, hindsight.CASE_FEATURES_SQL),
     "time_dimension": (stars.time_dimension, stars.REPORT_TIME_MEMBERS_SQL),
     "dense_surrogate_keys": (stars.dense_surrogate_keys, stars.PROFILE_MEMBERS_SQL),
     "dimension_extract": (stars.dimension_extract, stars.RAW_PLACES_SQL),
