@@ -1,4 +1,4 @@
-"""Whole-table checks expressed as aggregates (no driver-side loops)."""
+"""Whole-table checks expressed as aggregates."""
 
 from __future__ import annotations
 
@@ -6,10 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from stellate.functions.text import col
 
 _SIDE = "__stellate_side"
+_HASH = "__stellate_hash"
+_PART = "__stellate_part"
+#: Parts that two tables are compared in; one small row of each reaches the driver.
+PARTS = 1024
 
 
 def scalar_row(spark: SparkSession, **values: Column) -> DataFrame:
@@ -17,24 +22,46 @@ def scalar_row(spark: SparkSession, **values: Column) -> DataFrame:
     return spark.range(1).select(*[v.alias(k) for k, v in values.items()])
 
 
+def _row_hash(df: DataFrame, columns: Sequence[str], seed: int) -> Column:
+    """A 64-bit hash of a row that tells NULL from every value."""
+    values = []
+    for f in (df.schema[c] for c in columns):
+        nested = isinstance(f.dataType, (ArrayType, MapType, StructType))
+        values += [col(f.name).isNull(), F.to_json(F.struct(col(f.name))) if nested else col(f.name)]
+    return F.xxhash64(F.lit(seed), *values)
+
+
 def multiset_difference(left: DataFrame, right: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Compare two tables as multisets, NULL equal to NULL, in one shuffle.
+    """Compare two tables as multisets, NULL equal to NULL.
 
     One row: ``left_rows``, ``right_rows``, ``missing`` (left rows not matched
     in right, counting multiplicity) and ``extra`` (right rows not in left).
-    Identical rows are pre-aggregated map-side, so repeated rows cost little.
+
+    Rows are dealt into parts by their hash, and each side's 128-bit row hashes are
+    added up per part.  Parts with equal sums hold equal rows; only the rows of
+    the others are shuffled and compared value by value.
     """
     cols = list(columns or left.columns)
     a = left.select(*[col(c) for c in cols], F.lit(1).alias(_SIDE))
     b = right.select(*[col(c) for c in cols], F.lit(-1).alias(_SIDE))
-    per_row = a.unionByName(b).groupBy(*[col(c) for c in cols]).agg(
-        F.count_if(F.col(_SIDE) == 1).alias("l"), F.count_if(F.col(_SIDE) == -1).alias("r"))
-    return per_row.agg(
-        F.coalesce(F.sum("l"), F.lit(0)).cast("bigint").alias("left_rows"),
-        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("right_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("l") - F.col("r"), F.lit(0))), F.lit(0)).cast("bigint").alias("missing"),
-        F.coalesce(F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))), F.lit(0)).cast("bigint").alias("extra"),
-    )
+    rows = a.unionByName(b)
+    side, halves = F.col(_SIDE), []
+    for i in range(2):
+        rows = rows.withColumn(f"{_HASH}{i}", _row_hash(rows, cols, i))
+        h = F.col(f"{_HASH}{i}")  # in halves, whose sums cannot overflow
+        halves += [h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftright(h, 32)]
+    rows = rows.withColumn(_PART, F.pmod(f"{_HASH}0", F.lit(PARTS)))
+    met = [F.count_if(side == 1).alias("l"), F.count_if(side == -1).alias("r")]
+    parts = rows.groupBy(_PART).agg(*met, *[F.sum(side * h).alias(f"s{i}") for i, h in enumerate(halves)]).collect()
+    unequal = [p[_PART] for p in parts if p["l"] != p["r"] or any(p[f"s{i}"] for i in range(len(halves)))]
+    missing = extra = 0
+    if unequal:
+        per_row = rows.where(F.col(_PART).isin(unequal)).groupBy(*[col(c) for c in cols]).agg(*met)
+        more = F.col("l") - F.col("r")
+        missing, extra = per_row.agg(F.sum(F.greatest(more, F.lit(0))), F.sum(F.greatest(-more, F.lit(0)))).first()
+    return left.sparkSession.createDataFrame(
+        [(sum(p["l"] for p in parts), sum(p["r"] for p in parts), missing, extra)],
+        "left_rows bigint, right_rows bigint, missing bigint, extra bigint")
 
 
 def duplicate_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:

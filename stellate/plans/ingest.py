@@ -15,6 +15,7 @@ from stellate.operators.summaries import preview
 from stellate.plans.common import fresh_root, load_table
 from stellate.plans.jobs import StarJob
 from stellate.sources import ingest as src
+from stellate.sources.storage import drop_staged
 
 # Values may hold line breaks, so a file cannot be split; text copies are written in files of bounded size.
 MULTILINE = {"multiLine": "true"}
@@ -51,13 +52,17 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_format_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write text copies as CSV, JSON lines, ORC and Parquet; compare what reads back."""
+    """Write text copies as CSV, JSON lines, ORC and Parquet; compare what reads back.
+
+    Each copy is removed once it is compared, so only one takes up room at a time.
+    """
     text = src.as_text(load_table(spark, data_dir, "observations"))
     schema = StructType([StructField(c, StringType(), True) for c in text.columns])
-    root = fresh_root(spark, "format_roundtrip")
     parts = []
     for fmt in src.TEXT_FORMATS:
-        path = src.write_text_copy(text, f"{root}/{fmt}", fmt)
+        packed = {"compression": "gzip"} if fmt in ("csv", "json") else None
+        copy = fresh_root(spark, f"{fmt}_roundtrip")
+        path = src.write_text_copy(text, copy, fmt, packed)
         back = src.read_source(spark, path, fmt, schema=schema if fmt == "json" else None,
                                options=MULTILINE if fmt == "csv" else None)
         expected = text
@@ -65,6 +70,7 @@ def multi_format_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
             # CSV cannot tell an empty field from a missing one.
             expected = text.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in text.columns])
         diff = multiset_difference(expected, back.select(*text.columns))
+        drop_staged(spark, copy)
         parts.append(diff.select(F.lit(fmt).alias("fmt"), F.col("right_rows").alias("rows"),
                                  F.col("missing").alias("mismatched")))
     return reduce(DataFrame.unionAll, parts)
