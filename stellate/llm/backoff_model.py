@@ -29,6 +29,8 @@ from stellate.sources.storage import stage
 
 BLOCK_BYTES = 16 << 20
 BUCKET_BYTES = 12 << 20
+#: Text split into words in one go.
+SPLIT_BYTES = 1 << 20
 #: Words scored in one go; longer texts continue in the state the last word led to.
 PIECE = 2048
 START, END = np.uint64(0x1234567), np.uint64(0x89ABCDE)
@@ -65,15 +67,31 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = keys[order]
     new = np.ones(len(keys), bool)
     np.not_equal(keys[1:], keys[:-1], out=new[1:])
-    place = np.empty(len(keys), np.int32)
-    place[order] = np.cumsum(new, dtype=np.int32) - 1
-    return keys[new], place
+    keys = keys[new]
+    rank = np.cumsum(new, dtype=np.int32)
+    rank -= 1
+    place = np.empty(len(order), np.int32)
+    place[order] = rank
+    return keys, place
+
+
+def hashed_words(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and where each row's begin; where words stand in the text is not kept."""
+    data, ends = text_bytes(column)
+    rows = len(ends) - 1
+    hashes, starts = [np.empty(0, np.uint64)], np.zeros(rows + 1, np.int64)
+    first = 0
+    while first < rows:
+        last = max(int(np.searchsorted(ends, ends[first] + SPLIT_BYTES, "right")) - 1, first + 1)
+        words = split_words(data[ends[first]:ends[last]], ends[first:last + 1] - ends[first], LOWER_VALUES)
+        starts[first + 1:last + 1] = starts[first] + words.bounds[1:]
+        hashes.append(words.hashes)
+        first = last
+    return np.concatenate(hashes), starts
 
 
 def read_tokens(column: pa.ChunkedArray) -> Tokens:
-    words = split_words(*text_bytes(column), LOWER_VALUES)
-    hashes, starts = words.hashes, words.bounds
-    del words  # where words stand in the text is not needed
+    hashes, starts = hashed_words(column)
     rows = len(starts) - 1
     bounds = starts + np.arange(rows + 1)
     keys = np.full(bounds[-1], END, np.uint64)
@@ -189,14 +207,14 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         order, _ = parts_of(tokens.grams)
         count = np.zeros(len(order), np.int64)
         count[order] = unpack(replies.sort_by("bucket")["count"], np.int64)[0]
-        size, own = np.diff(tokens.bounds), count[tokens.word]
-        base = np.log10((own + 1) / (totals.tokens + totals.types + 1))
         del order
+        size, own = np.diff(tokens.bounds), count[:tokens.words]
+        base = np.log10((own + 1) / (totals.tokens + totals.types + 1))  # of each distinct word
         return pa.table({
             id_column: table["id"], "training": table["training"], "n_tokens": size,
-            "n_known": np.add.reduceat(own > 0, tokens.bounds[:-1], dtype=np.int64),
+            "n_known": np.add.reduceat((own > 0)[tokens.word], tokens.bounds[:-1], dtype=np.int64),
             "train_tokens": np.full(len(size), totals.tokens),
-            "base_score": np.add.reduceat(base, tokens.bounds[:-1]),
+            "base_score": np.add.reduceat(base[tokens.word], tokens.bounds[:-1]),
             "score": score_tokens(tokens, count, totals, strength)})
 
     return blocks.groupBy(home).cogroup(counted.select("block", "bucket", "count").groupBy("block")).applyInArrow(
