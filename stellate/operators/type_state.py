@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stellate.functions.text import col
+from stellate.functions.text import clean, col
 from stellate.operators.inference import type_from_classes, value_class
 from stellate.operators.profiles import text_columns
 from stellate.sources import storage
@@ -49,7 +49,8 @@ def add_new_deliveries(spark: SparkSession, source: str, store: str, schema: Str
         *[f"{source}/{n}" for n in new]).select(*[col(c) for c in schema.names])  # without the folders' own column
     pairs = rows.select(col(delivery).alias("delivery"), col(arrival).alias("arrived"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), col(c).alias("v")) for c in text_columns(rows)])))
-    states = pairs.select("delivery", "arrived", "column_name", value_class(F.col("v")).alias("k")).groupBy(
+    trimmed = pairs.withColumn("v", clean("v"))
+    states = trimmed.select("delivery", "arrived", "column_name", value_class(F.col("v")).alias("k")).groupBy(
         "delivery", "column_name").agg(
         F.min("arrived").alias("arrived"), F.count("k").alias("votes"), F.min("k").alias("lo"), F.max("k").alias("hi"))
     run = uuid.uuid4().hex

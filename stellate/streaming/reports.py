@@ -44,15 +44,12 @@ REPORT_DOUBLES = ("confirmed", "deaths", "recovered", "incidence_rate")
 
 def typed_reports(raw: DataFrame) -> DataFrame:
     """Declared types: the report day as a date, counts and rates as doubles."""
-    out = []
+    trims, out = [], []
     for c in raw.columns:
-        if c == "observation_date":
-            out.append(parse_date(clean(c)).alias(c))
-        elif c in REPORT_DOUBLES:
-            out.append(to_double(clean(c)).alias(c))
-        else:
-            out.append(col(c))
-    return raw.select(*out)
+        converts = c == "observation_date" or c in REPORT_DOUBLES
+        trims.append(clean(c).alias(c) if converts else col(c))
+        out.append((parse_date(c) if c == "observation_date" else to_double(c)).alias(c) if converts else col(c))
+    return raw.select(*trims).select(*out)
 
 
 def run_stream(writer, available_now: bool = True):

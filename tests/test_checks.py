@@ -3,6 +3,7 @@
 import os
 
 from stellate.operators.checks import multiset_difference
+from stellate.operators.inference import value_class
 from stellate.plans.ingest import multi_format_roundtrip
 from stellate.sources import storage
 
@@ -26,3 +27,10 @@ def test_format_copies_are_removed_once_compared(spark, tmp_path, monkeypatch):
     assert sorted(tuple(r) for r in found) == [(f, 20, 0) for f in ("csv", "json", "orc", "parquet")]
     left = [f for _, _, files in os.walk(f"{tmp_path}/work") for f in files]
     assert left == []
+
+
+def test_classes_of_values_that_nearly_fit(spark):
+    values = {"1-2-2020.csv": 5, "007": 5, "+12": 2, "2147483648": 3, "9223372036854775808": 5, "1.5e3": 4, "5.": 5,
+              "2/29/2020": 0, "2/30/2020": 5, "2020-1-2T3:04": 1, "2020-1-2 24:00": 5, "12:30": 5, "": None}
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert {r.v: r.k for r in df.select("v", value_class(df.v).alias("k")).collect()} == values
