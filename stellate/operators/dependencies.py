@@ -1,9 +1,10 @@
 """Finding the dimensions of a flat table by which columns determine which.
 
-Column X determines Y when every value of X occurs with one value of Y only.  All
-pairs are tested exactly: the rows are grouped by each column once, and a group
-keeps the smallest and largest value of every other column.  Groups are reduced
-before they are shuffled, so a table with few distinct values moves few rows.
+Column X determines Y when every value of X occurs with one value of Y only.  One
+counterexample refutes that, so all pairs first face a bounded number of rows: for
+each column all rows of some of its values, and some rows of all values.  The few
+pairs that survive are then tested exactly, on the distinct values that all rows
+have in the columns concerned.
 """
 
 from __future__ import annotations
@@ -11,12 +12,35 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
 
 from stellate.functions.text import col
 from stellate.operators.dimensions import Dimension
+from stellate.sources.storage import drop_staged, stage
+
+#: About how many rows are picked for each column, twice, to refute what it might determine.
+REFUTING_ROWS = 500_000
+
+
+def _one_value(y: str) -> Column:
+    """Whether a group of rows has one value of ``y``."""
+    return F.min(col(y)).eqNullSafe(F.max(col(y))) & F.count(col(y)).isin(F.lit(0), F.count(F.lit(1)))
+
+
+def _unrefuted(df: DataFrame, names: Sequence[str], share: int) -> dict[str, set[str]]:
+    """For every column the others that it may determine, by about two in ``share`` rows for each column."""
+    hashes = df.select(*[F.xxhash64(col(c).isNull(), col(c)).alias(f"h{i}") for i, c in enumerate(names)])
+    every = [F.col(f"h{i}") for i in range(len(names))]
+    some_row = F.pmod(F.xxhash64(*every), F.lit(share)) == 0
+    heads = F.filter(F.array(*[F.struct(F.lit(i).alias("x"), h.alias("value")) for i, h in enumerate(every)]),
+                     lambda head: some_row | (F.pmod(F.xxhash64(head["value"]), F.lit(share)) == 0))
+    groups = hashes.select(F.inline(heads), *every).groupBy("x", "value").agg(
+        *[(F.min(h) == F.max(h)).alias(f"one{i}") for i, h in enumerate(every)])
+    found = groups.groupBy("x").agg(*[F.every(f"one{i}").alias(f"one{i}") for i in range(len(names))]).collect()
+    holds = {names[r["x"]]: {y for i, y in enumerate(names) if r[f"one{i}"]} for r in found}
+    return {x: holds.get(x, set(names)) - {x} for x in names}
 
 
 def determined_columns(df: DataFrame) -> dict[str, set[str]]:
@@ -28,19 +52,31 @@ def determined_columns(df: DataFrame) -> dict[str, set[str]]:
              if not isinstance(f.dataType, (DoubleType, FloatType, ArrayType, MapType, StructType))]
     if not names:
         return {}
-
-    def one_value(y: str):
-        """Whether a group of rows has one value of ``y``."""
-        return F.min(col(y)).eqNullSafe(F.max(col(y))) & F.count(col(y)).isin(F.lit(0), F.count(F.lit(1)))
-
-    varies = df.agg(*[(~one_value(c)).alias(str(i)) for i, c in enumerate(names)]).first()
+    rows, *varies = df.agg(F.count(F.lit(1)), *[(~_one_value(c)).alias(str(i)) for i, c in enumerate(names)]).first()
     names = [c for c, more in zip(names, varies) if more]
-    parts = []
-    for x in names:
-        groups = df.groupBy(col(x)).agg(*[one_value(y).alias(f"__{i}") for i, y in enumerate(names)])
-        parts.append(groups.agg(F.lit(x).alias("x"), *[F.every(f"__{i}").alias(f"__{i}") for i in range(len(names))]))
-    rows = reduce(DataFrame.unionAll, parts).collect() if parts else []  # one small row per column
-    return {r.x: {y for y, holds in zip(names, r[1:]) if holds and y != r.x} for r in rows}
+    if not names:
+        return {}
+    may = _unrefuted(df, names, max(1, rows // REFUTING_ROWS))
+    found: dict[str, set[str]] = {x: set() for x in names}
+    open_heads = sorted((x for x in names if may[x]), key=lambda x: -len(may[x]))
+    while open_heads:
+        # What holds among the distinct values of some columns holds among all rows.
+        together = {open_heads[0]} | may[open_heads[0]]
+        inside = [x for x in open_heads if {x} | may[x] <= together]
+        open_heads = [x for x in open_heads if x not in inside]
+        values, path = stage(df.select(*[col(c) for c in names if c in together]).distinct(), "column_values")
+        try:
+            parts = []
+            for x in inside:
+                groups = values.groupBy(col(x)).agg(*[_one_value(y).alias(f"__{i}") for i, y in enumerate(names)
+                                                      if y in may[x]])
+                parts.append(groups.agg(F.lit(x).alias("x"), F.array(*[
+                    F.when(F.every(f"__{i}"), F.lit(i)) for i, y in enumerate(names) if y in may[x]]).alias("held")))
+            for r in reduce(DataFrame.unionAll, parts).collect():  # one small row per column
+                found[r["x"]] = {names[i] for i in r["held"] if i is not None}
+        finally:
+            drop_staged(df.sparkSession, path)
+    return found
 
 
 def choose_dimensions(columns: Sequence[str], determines: Mapping[str, set[str]]) -> list[Dimension]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stellate.operators.build import build_star
 from stellate.operators.dependencies import choose_dimensions, determined_columns
 from stellate.plans.common import fresh_root, load_table
+from stellate.sources.sizes import if_small
 from stellate.sources.storage import drop_staged, stage
 from stellate.sources.warehouse import Warehouse
 
@@ -20,10 +21,13 @@ def flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with their order, customer, part and supplier in one flat table."""
     t = {n: load_table(spark, data_dir, n) for n in
          ("lineitem", "orders", "customer", "nation", "region", "part", "supplier")}
-    return (t["lineitem"].join(t["orders"], F.expr("l_orderkey = o_orderkey"))
-            .join(t["customer"], F.expr("o_custkey = c_custkey")).join(t["nation"], F.expr("c_nationkey = n_nationkey"))
-            .join(t["region"], F.expr("n_regionkey = r_regionkey")).join(t["part"], F.expr("l_partkey = p_partkey"))
-            .join(t["supplier"], F.expr("l_suppkey = s_suppkey")).select(*SALES_COLUMNS))
+    # Order lines are by far the most rows: they are shuffled for their part and their order only.
+    orders = (t["orders"].join(if_small(t["customer"]), F.expr("o_custkey = c_custkey"))
+              .join(t["nation"], F.expr("c_nationkey = n_nationkey"))
+              .join(t["region"], F.expr("n_regionkey = r_regionkey")))
+    return (t["lineitem"].join(if_small(t["supplier"]), F.expr("l_suppkey = s_suppkey"))
+            .join(if_small(t["part"]), F.expr("l_partkey = p_partkey"))
+            .join(orders, F.expr("l_orderkey = o_orderkey")).select(*SALES_COLUMNS))
 
 
 def build_automatic_star(df: DataFrame, root: str) -> Warehouse:

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+from stellate.operators import dependencies
 from stellate.operators.dependencies import choose_dimensions, determined_columns
 from stellate.operators.dimensions import Dimension
 from stellate.operators.type_state import add_new_deliveries, type_changes
@@ -61,3 +62,14 @@ def test_types_follow_new_files_only(spark, workdir):
     assert sorted(map(tuple, type_changes(spark, f"{workdir}/store").collect()), key=str) == [
         (1, "b", "file", None, "string"), (1, "b", "n", None, "int"), (2, "a", "n", "int", "double"),
         (3, "c", "n", "double", "string")]
+
+
+def test_one_exception_among_many_rows_counts(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "REFUTING_ROWS", 20)
+    rows = [(i % 700, f"n{i % 700}", i % 7, i % 3) for i in range(4200)]
+    schema = "code int, name string, kind int, other int"
+    whole = {"code": {"name", "kind"}, "name": {"code", "kind"}, "kind": set(), "other": set()}
+    assert determined_columns(spark.createDataFrame(rows, schema)) == whole
+    rows.append((5, "n5", None, 2))
+    assert determined_columns(spark.createDataFrame(rows, schema)) == {
+        "code": {"name"}, "name": {"code"}, "kind": set(), "other": set()}
