@@ -223,3 +223,16 @@ def test_staged_and_direct_builds_agree(spark, demo_csv, workdir):
     for name in ("fact", "time", "location"):
         a, b = staged.table(name), direct.table(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_large_dimension_joins_without_its_attributes(spark, workdir, capsys):
+    rows = [("a", None, 1), (None, "a", 2), ("a", "a", 3), (None, None, 4), ("a", None, 5)]
+    build = StarBuild(spark.createDataFrame(rows, "x string, y string, n int"), [Dimension("d", ["x", "y"])],
+                      f"{workdir}/star", broadcast_bytes=0)
+    build.start()
+    build.write_dimensions()
+    build._keyed().explain("extended")
+    assert "Join LeftOuter, (__stellate_h" in capsys.readouterr().out
+    build.write_fact()
+    back = build.finish().restore().select("x", "y", "n").collect()
+    assert sorted(map(tuple, back), key=lambda r: r[2]) == rows
