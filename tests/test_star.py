@@ -236,3 +236,11 @@ def test_large_dimension_joins_without_its_attributes(spark, workdir, capsys):
     build.write_fact()
     back = build.finish().restore().select("x", "y", "n").collect()
     assert sorted(map(tuple, back), key=lambda r: r[2]) == rows
+
+
+def test_dropped_columns_are_not_profiled(spark, workdir):
+    spark.createDataFrame([("1", "2", "3")], "a string, b string, c string").write.parquet(f"{workdir}/in")
+    job = StarJob(source=f"{workdir}/in", root=f"{workdir}/star", dimensions=(Dimension("d", ("a",)),), drop=("a", "b"))
+    assert dict(job.builder(spark).df.dtypes) == {"a": "int", "b": "string", "c": "int"}
+    wh = job.builder(spark).run()
+    assert dict(wh.fact.dtypes) == {"c": "int", "d_id": "bigint"}
