@@ -69,15 +69,17 @@ def add_batch(batch: DataFrame, batch_id: int, root: str, dimensions: Sequence[D
             files = before["tables"].get(dim.name, [])
             stored = spark.read.parquet(*files) if files else None
             first = before["next_key"].get(dim.name, 0)
-            fresh = dense_keys(_new_members(rows, dim, stored), dim.attrs, "__rank", copies).select(
-                *[col(a) for a in dim.attrs], (F.col("__rank") + first).alias(dim.key))
+            arrived, path = storage.stage(_new_members(rows, dim, stored), "arrived_members")
+            copies.append(path)
             gathers = stored is not None and batch_id % GATHER_EVERY == 0
-            place = f"{root}/{dim.name}/{version}"
-            size = write_measured(stored.unionByName(fresh) if gathers else fresh, place)
-            after["tables"][dim.name] = [place] if gathers else [*files, place]
-            after["bytes"][dim.name] = size if gathers else before["bytes"].get(dim.name, 0) + size
-            added = spark.read.parquet(place).agg(F.max(dim.key)).first()[0]
-            after["next_key"][dim.name] = first if added is None else added + 1
+            if stored is None or gathers or not arrived.isEmpty():  # else the stored members are all there are
+                fresh = dense_keys(arrived, dim.attrs, "__rank", copies).select(
+                    *[col(a) for a in dim.attrs], (F.col("__rank") + first).alias(dim.key))
+                place = f"{root}/{dim.name}/{version}"
+                size = write_measured(stored.unionByName(fresh) if gathers else fresh, place)
+                after["tables"][dim.name] = [place] if gathers else [*files, place]
+                after["bytes"][dim.name] = size if gathers else before["bytes"].get(dim.name, 0) + size
+                after["next_key"][dim.name] = first + arrived.count()
             members = spark.read.parquet(*after["tables"][dim.name])
             rows = attach_key(rows, members, dim.attrs, dim.key, after["bytes"][dim.name])
         place = f"{root}/{FACT}/{version}"

@@ -65,6 +65,16 @@ def test_keys_stay_and_stopped_batches_are_made_good(spark, workdir, monkeypatch
     assert rows == EXPECTED
 
 
+def test_a_batch_of_known_members_stores_no_members(spark, workdir):
+    schema = "sno string, country_region string, province_state string"
+    for i, rows in enumerate([[("1", "A", "a"), ("2", None, None)], [("3", None, None)], [("4", "B", None)]]):
+        add_batch(spark.createDataFrame(rows, schema), i, f"{workdir}/star", DIMENSIONS[1:])
+        commit = last_commit(spark, f"{workdir}/star")
+        assert (len(commit["tables"]["location"]), commit["next_key"]["location"]) == [(1, 2), (1, 2), (2, 3)][i]
+    fact = load_streamed(spark, f"{workdir}/star").fact
+    assert {tuple(r) for r in fact.select("sno", "location_id").collect()} == {("1", 1), ("2", 0), ("3", 0), ("4", 2)}
+
+
 def test_a_committed_batch_is_not_added_again(spark, workdir):
     batch = spark.createDataFrame([("1", "A", "a"), ("2", None, None)], "sno string, country_region string, province_state string")
     for _ in range(2):
