@@ -6,7 +6,7 @@ import pytest
 
 from stellate.functions.parsing import parse_date, parse_timestamp, to_double, to_integer, to_whole
 from stellate.functions.text import clean
-from stellate.operators.inference import auto_format, infer_types
+from stellate.operators.inference import apply_types, auto_format, infer_types
 
 # (values of one text column, expected inferred type)
 CASES = [
@@ -102,3 +102,17 @@ def test_names_with_punctuation(spark):
     out = auto_format(df)
     assert out.columns == ["Province/State", "a.b"]
     assert out.collect()[0] == (1, 2)
+
+
+def test_types_found_over_all_rows_are_not_tested_again(spark):
+    # values made up for the test, each in a column whose type it fits
+    columns = {"d": ["1/2/2020", "2020-01-02", "12-31-2020", " 2020/1/2 ", "", None, "02.01.2020"],
+               "t": ["1/2/2020 5:07", "2020-01-02T05:07:09.5", "1-12-2020", "2020/1/2", " ", None, "02.01.2020 05:07"],
+               "n": ["1", "-2.50", "+3.0e2", "007.5", "", None, "9223372036854775807"],
+               "b": ["1", "-2", "+3", "0", " ", None, "9223372036854775807"], "s": ["a", "1", "", None, "1/2/2020", "01", "5."]}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} string" for c in columns))
+    layouts = {"d": ["dd.MM.yyyy"], "t": ["dd.MM.yyyy"]}
+    found = auto_format(df, layouts=layouts)
+    assert [k for _, k in found.dtypes] == ["date", "timestamp_ntz", "double", "bigint", "string"]
+    assert found.collect() == apply_types(df, found.dtypes, layouts=layouts).collect()
+    assert "RLIKE" not in found._jdf.queryExecution().optimizedPlan().toString()
