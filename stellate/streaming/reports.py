@@ -52,8 +52,24 @@ def typed_reports(raw: DataFrame) -> DataFrame:
     return raw.select(*trims).select(*out)
 
 
-def run_stream(writer, available_now: bool = True):
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+# Parts of a stream's state for each core.  Every part writes files of its own in every batch,
+# so that many small parts cost more than the rows they hold.
+STATE_PARTS_PER_CORE = 2
+
+
+def run_stream(spark: SparkSession, writer, available_now: bool = True):
+    """Start a stream, and wait for it when it ends with the rows available now.
+
+    Its state gets as many parts as the session has shuffle partitions, or fewer where those
+    outnumber the cores by far.  A restarted stream keeps the parts it began with.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(partitions), STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism))
+    try:
+        query = (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:  # a started stream has its own copy of the settings
+        spark.conf.set(setting, partitions)
     if available_now:
         query.awaitTermination()
     return query
@@ -68,7 +84,7 @@ def append_typed_reports(spark: SparkSession, source: str, table: str, checkpoin
     stream = typed_reports(reader.parquet(source)).dropDuplicates(["sno"])
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", table).option("checkpointLocation", checkpoint))
-    return run_stream(writer, available_now)
+    return run_stream(spark, writer, available_now)
 
 
 def reports_per_day_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -88,7 +104,7 @@ def reports_per_day_stream(spark: SparkSession, source: str, table: str, checkpo
         F.max("ingested_at").alias("last_arrival"))
     writer = (per_day.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: write_version(batch, table, batch_id)))
-    return run_stream(writer, available_now)
+    return run_stream(spark, writer, available_now)
 
 
 def read_reports_per_day(spark: SparkSession, table: str) -> DataFrame:
@@ -127,7 +143,7 @@ def corrections_stream(spark: SparkSession, source: str, state: str, quarantine:
             batch.unpersist()
 
     writer = reader.parquet(source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    return run_stream(writer, available_now)
+    return run_stream(spark, writer, available_now)
 
 
 def merged_reports(spark: SparkSession, reports: DataFrame, state: str) -> DataFrame:

@@ -101,7 +101,7 @@ def keep_star(spark: SparkSession, source: str, root: str, checkpoint: str, dime
     reports = typed_reports(filter_rows(reader.parquet(source), where)).dropDuplicates(["sno"])
     writer = drop_columns(reports, drop).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda batch, batch_id: add_batch(batch, batch_id, root, dimensions))
-    return run_stream(writer, available_now)
+    return run_stream(spark, writer, available_now)
 
 
 def load_streamed(spark: SparkSession, root: str) -> Warehouse:

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from stellate.sources import storage
 from stellate.streaming import reports as streams
 
 DAY = dt.datetime(2021, 2, 1)
@@ -29,6 +30,21 @@ def test_reports_count_once_across_restarts(spark, workdir):
     assert [tuple(r) for r in streams.read_reports_per_day(spark, f"{workdir}/days").collect()] == [(day, 3, 3.0, DAY)]
 
 
+def test_state_has_few_parts_for_each_core(spark, workdir):
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 5 * cores)
+    try:
+        _land(spark, f"{workdir}/in", [_report("1", "1"), _report("1", "1")], streams.REPORT_SCHEMA)
+        streams.append_typed_reports(spark, f"{workdir}/in", f"{workdir}/typed", f"{workdir}/c")
+        assert spark.conf.get(setting) == str(5 * cores)
+    finally:
+        spark.conf.set(setting, before)
+    parts = [name for name, _ in storage.list_children(spark, f"{workdir}/c/state/0") if name.isdigit()]
+    assert len(parts) == 2 * cores
+    assert spark.read.parquet(f"{workdir}/typed").count() == 1
+
+
 @pytest.mark.parametrize("gather_every", [2, 20])
 def test_latest_correction_wins_in_any_order(spark, workdir, monkeypatch, gather_every):
     monkeypatch.setattr(streams, "GATHER_EVERY", gather_every)
