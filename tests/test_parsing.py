@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from stellate.functions.parsing import parse_date, parse_timestamp, to_double, to_integer, to_whole
+from stellate.functions.parsing import is_plain_date, parse_date, parse_timestamp, to_double, to_integer, to_whole
 from stellate.functions.text import clean
 from stellate.operators.inference import apply_types, auto_format, infer_types
 
@@ -116,3 +116,15 @@ def test_types_found_over_all_rows_are_not_tested_again(spark):
     assert [k for _, k in found.dtypes] == ["date", "timestamp_ntz", "double", "bigint", "string"]
     assert found.collect() == apply_types(df, found.dtypes, layouts=layouts).collect()
     assert "RLIKE" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_plain_dates_are_told_without_conversion_and_convert(spark):
+    days = {"1/28/2020": True, "12-01-2021": True, "2020/2/3": True, "2020-10-28": True, "2/29/2020": False,
+            "13/1/2020": False, "0/1/2020": False, "1/0/2020": False, "0999-1-1": False, "1-2/2020": False}
+    times = {" 7:05": True, "T23:59:59.5": True, " 24:00": False, "": False}
+    for values, parse, timed in ((days, parse_date, False), (
+            {d + t: plain and at for d, plain in days.items() for t, at in times.items()}, parse_timestamp, True)):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        rows = df.select("v", is_plain_date("v", timed=timed).alias("plain"), parse("v").isNotNull().alias("fits")).collect()
+        assert {r.v: r.plain for r in rows} == values
+        assert all(r.fits for r in rows if r.plain)
