@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,20 +44,32 @@ def _unrefuted(df: DataFrame, names: Sequence[str], share: int) -> dict[str, set
     return {x: holds.get(x, set(names)) - {x} for x in names}
 
 
-def determined_columns(df: DataFrame) -> dict[str, set[str]]:
+def _comparable(df: DataFrame) -> list[str]:
+    """The columns that may determine others: all but floating-point and nested ones."""
+    return [f.name for f in df.schema.fields
+            if not isinstance(f.dataType, (DoubleType, FloatType, ArrayType, MapType, StructType))]
+
+
+def column_summary(df: DataFrame) -> list[Column]:
+    """Aggregates that the search for determined columns starts from: the number of rows, and which columns vary."""
+    return [F.count(F.lit(1)).alias("rows"),
+            *[(~_one_value(c)).alias(f"varies{i}") for i, c in enumerate(_comparable(df))]]
+
+
+def determined_columns(df: DataFrame, summary: Mapping[str, Any] | None = None,
+                       copies: dict[str, DataFrame] | None = None) -> dict[str, set[str]]:
     """For every column the other columns it determines, NULL being a value.
 
     Floating-point and nested columns, and columns with a single value, are left out.
+    ``summary`` has the values of :func:`column_summary` when an earlier pass took them.
+    The distinct values in which a column was found to determine others are staged; they
+    are added to ``copies`` by their path, for callers that use them and then drop them.
     """
-    names = [f.name for f in df.schema.fields
-             if not isinstance(f.dataType, (DoubleType, FloatType, ArrayType, MapType, StructType))]
-    if not names:
-        return {}
-    rows, *varies = df.agg(F.count(F.lit(1)), *[(~_one_value(c)).alias(str(i)) for i, c in enumerate(names)]).first()
-    names = [c for c, more in zip(names, varies) if more]
+    summary = summary or df.agg(*column_summary(df)).first().asDict()
+    names = [c for i, c in enumerate(_comparable(df)) if summary[f"varies{i}"]]
     if not names:
         return {}
-    may = _unrefuted(df, names, max(1, rows // REFUTING_ROWS))
+    may = _unrefuted(df, names, max(1, summary["rows"] // REFUTING_ROWS))
     found: dict[str, set[str]] = {x: set() for x in names}
     open_heads = sorted((x for x in names if may[x]), key=lambda x: -len(may[x]))
     while open_heads:
@@ -75,7 +88,10 @@ def determined_columns(df: DataFrame) -> dict[str, set[str]]:
             for r in reduce(DataFrame.unionAll, parts).collect():  # one small row per column
                 found[r["x"]] = {names[i] for i in r["held"] if i is not None}
         finally:
-            drop_staged(df.sparkSession, path)
+            if copies is not None and any(found[x] for x in inside):
+                copies[path] = values
+            else:
+                drop_staged(df.sparkSession, path)
     return found
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.operators.build import build_star
-from stellate.operators.dependencies import choose_dimensions, determined_columns
+from stellate.operators.dependencies import choose_dimensions, column_summary, determined_columns
 from stellate.plans.common import fresh_root, load_table
 from stellate.sources.sizes import if_small
 from stellate.sources.storage import drop_staged, stage
@@ -32,11 +32,17 @@ def flat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_automatic_star(df: DataFrame, root: str) -> Warehouse:
     """Find the dimensions of ``df`` and store it as a star in ``root``."""
-    rows, path = stage(df, "flat_source")  # read once for each column
+    seen, copies = Observation(), {}
+    rows, path = stage(df.observe(seen, *column_summary(df)), "flat_source")
     try:
-        return build_star(rows, choose_dimensions(rows.columns, determined_columns(rows)), root)
+        dimensions = choose_dimensions(rows.columns, determined_columns(rows, seen.get, copies))
+        # The distinct values compared for a dimension's head hold all its members.
+        member_rows = {d.name: min((v for v in copies.values() if set(d.attrs) <= set(v.columns)),
+                                   key=lambda v: len(v.columns)) for d in dimensions}
+        return build_star(rows, dimensions, root, member_rows=member_rows)
     finally:
-        drop_staged(df.sparkSession, path)
+        for copy in (path, *copies):
+            drop_staged(df.sparkSession, copy)
 
 
 def auto_star_build(spark: SparkSession, data_dir: str) -> DataFrame:

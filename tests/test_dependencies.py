@@ -1,14 +1,16 @@
 """Dimensions found in flat tables, and type plans that grow, on rows made up for the test."""
 
 import datetime as dt
+import os
 import random
 from collections import Counter
 
-from stellate.operators import dependencies
+from stellate.operators import build, dependencies
 from stellate.operators.dependencies import choose_dimensions, determined_columns
-from stellate.operators.dimensions import Dimension
+from stellate.operators.dimensions import Dimension, extract_members
 from stellate.operators.type_state import add_new_deliveries, type_changes
 from stellate.plans.automatic import build_automatic_star
+from stellate.sources import storage
 
 SALES = "day string, shop int, town string, land string, item string, kind string, price double, unit string"
 
@@ -46,6 +48,26 @@ def test_star_restores_every_row(spark, workdir):
     assert Counter(map(tuple, back.collect())) == Counter(rows)
 
 
+def test_members_are_taken_from_the_values_compared(spark, workdir, monkeypatch):
+    monkeypatch.setattr(storage, "shared_dir", lambda _: f"{workdir}/shared")
+    read = []
+    monkeypatch.setattr(build, "extract_members",
+                        lambda df, attrs: read.append(df.inputFiles()) or extract_members(df, attrs))
+    wh = build_automatic_star(spark.createDataFrame(sales(), SALES), f"{workdir}/star")
+    assert {n: d.count() for n, d in wh.dimensions.items()} == {"shop": 12, "item": 4}
+    assert len(read) == 2 and all("/column_values/" in f for files in read for f in files)
+    assert [f for _, _, files in os.walk(f"{workdir}/shared") for f in files] == []
+
+
+def test_star_of_rows_without_dimensions(spark, workdir):
+    tables = [spark.createDataFrame(sales(), SALES).where("shop < 0"),
+              spark.createDataFrame([(None, None)] * 3, "a int, b string"),
+              spark.createDataFrame([(0.5,), (None,)], "a double")]
+    for i, df in enumerate(tables):
+        wh = build_automatic_star(df, f"{workdir}/star{i}")
+        assert wh.dimensions == {} and wh.fact.columns == df.columns and wh.fact.count() == df.count()
+
+
 def test_types_follow_new_files_only(spark, workdir):
     schema = spark.createDataFrame([], "file string, n string, at timestamp_ntz").schema
     files = [("b", ["1", None]), ("a", ["2", "3.5"]), ("c", ["x"]), ("d", ["4"])]
