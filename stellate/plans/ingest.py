@@ -6,11 +6,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stellate.operators.checks import multiset_difference
+from stellate.operators.checks import multiset_difference, sum_rows
 from stellate.operators.summaries import preview
 from stellate.plans.common import fresh_root, load_table
 from stellate.plans.jobs import StarJob
@@ -55,21 +55,26 @@ def multi_format_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write text copies as CSV, JSON lines, ORC and Parquet; compare what reads back.
 
     Each copy is removed once it is compared, so only one takes up room at a time.
+    The reports are summed up as they are written, so comparing reads a copy only.
     """
     text = src.as_text(load_table(spark, data_dir, "observations"))
     schema = StructType([StructField(c, StringType(), True) for c in text.columns])
-    parts = []
+    no_blanks = {c: F.when(F.col(c) != "", F.col(c)) for c in text.columns}
+    parts, sums = [], {}
     for fmt in src.TEXT_FORMATS:
         packed = {"compression": "gzip"} if fmt in ("csv", "json") else None
         copy = fresh_root(spark, f"{fmt}_roundtrip")
-        path = src.write_text_copy(text, copy, fmt, packed)
+        # CSV cannot tell an empty field from a missing one.
+        rule, changed = ("no blanks", no_blanks) if fmt == "csv" else ("exact", {})
+        if rule in sums:
+            path = src.write_text_copy(text, copy, fmt, packed)
+        else:
+            seen = Observation()
+            path = src.write_text_copy(sum_rows(text, seen, changed), copy, fmt, packed)
+            sums[rule] = seen.get
         back = src.read_source(spark, path, fmt, schema=schema if fmt == "json" else None,
                                options=MULTILINE if fmt == "csv" else None)
-        expected = text
-        if fmt == "csv":
-            # CSV cannot tell an empty field from a missing one.
-            expected = text.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in text.columns])
-        diff = multiset_difference(expected, back.select(*text.columns))
+        diff = multiset_difference(text.withColumns(changed), back.select(*text.columns), left_sums=sums[rule])
         drop_staged(spark, copy)
         parts.append(diff.select(F.lit(fmt).alias("fmt"), F.col("right_rows").alias("rows"),
                                  F.col("missing").alias("mismatched")))
