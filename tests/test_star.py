@@ -10,6 +10,7 @@ from stellate.sources.storage import ensure_checkpoint_dir
 from stellate import Dimension, SpecError, Warehouse, auto_format, build_star, read_source
 from stellate.operators.build import StarBuild
 from stellate.operators.keys import dense_keys
+from stellate.plans import stars
 from stellate.plans.jobs import StarJob, run_star_job
 from stellate.sources.warehouse import UnfinishedRootError
 
@@ -244,3 +245,15 @@ def test_dropped_columns_are_not_profiled(spark, workdir):
     assert dict(job.builder(spark).df.dtypes) == {"a": "int", "b": "string", "c": "int"}
     wh = job.builder(spark).run()
     assert dict(wh.fact.dtypes) == {"c": "int", "d_id": "bigint"}
+
+
+def test_spec_lists_are_checked_with_one_count_of_the_source(spark, workdir, monkeypatch):
+    columns = stars.SPEC_CASES["all"][0].attrs
+    rows = [columns, (None,) * len(columns)] * 2  # repeated, and without any value
+    source = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    source.write.parquet(f"{workdir}/observations.parquet")
+    counted, count = [], type(source).count
+    monkeypatch.setattr(type(source), "count", lambda df: counted.append(df.columns) or count(df))
+    found = {r["case_name"]: r["reason"] for r in stars.star_spec_validation(spark, workdir).collect()}
+    assert [name for name, reason in found.items() if reason == "ok"] == ["good", "all"] and len(found) == 8
+    assert counted.count(list(columns)) == 1
